@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators import cleaning as C
+from barlake.operators import hot as H
 from barlake.operators import indicators as I
 from barlake.operators import model as M
 from barlake.operators import quantiles as Q
 from barlake.operators import reports as R
 from barlake.functions.text import normalize_ticker_list
-from barlake.schemas import FEATURES, KEY, MODEL_FEATURES
-from barlake.session import run_time
+from barlake.schemas import KEY
+from barlake.plans import hot_ingest as hot_plan
+from barlake.session import run_time, scratch_path
 from barlake.sources import envelopes as E
 from barlake.sources import store as S
 from barlake.sources import tables as T
@@ -341,5 +343,64 @@ def S_cached(df: DataFrame) -> DataFrame:
     return df.persist()
 
 
+# ---------------------------------------------------------------- hot path
+
+
+def hot_validate(spark: SparkSession, base: str) -> DataFrame:
+    return H.validate_posts(T.hot_posts(spark, base))
+
+
+def hot_upsert(spark: SparkSession, base: str) -> DataFrame:
+    return H.upsert_winners(H.accepted_quotes(T.hot_posts(spark, base)))
+
+
+def hot_history_join(spark: SparkSession, base: str) -> DataFrame:
+    quotes = H.accepted_quotes(T.hot_posts(spark, base)).select("request_id", "position", "ticker")
+    return H.history_join(quotes, _curated(spark, base)).select(
+        "request_id", "position", "ticker", "n", "dates", "closes", "volumes"
+    )
+
+
+def _hot_vectors(spark: SparkSession, base: str) -> DataFrame:
+    quotes = H.accepted_quotes(T.hot_posts(spark, base))
+    return H.with_hot_vector(H.history_join(quotes, _curated(spark, base)))
+
+
+def hot_features(spark: SparkSession, base: str) -> DataFrame:
+    return _hot_vectors(spark, base).select("request_id", "position", "ticker", "quote_date", "x")
+
+
+def hot_documents(spark: SparkSession, base: str, version=None) -> DataFrame:
+    model = M.select_model(T.model_versions(spark, base), version)
+    vec = _hot_vectors(spark, base).where(F.col("x").isNotNull())
+    scored = M.score_with_model(vec, model).withColumn("threshold", F.lit(model.threshold))
+    return H.hot_documents(scored)
+
+
+def _hot_run(spark: SparkSession, base: str, rule: str):
+    model = M.select_model(T.model_versions(spark, base))
+    return hot_plan.ingest(T.hot_posts(spark, base), _curated(spark, base), model, rule)
+
+
+def hot_ingest_fast(spark: SparkSession, base: str) -> DataFrame:
+    """Every post as one snapshot batch, in request order; the 'ingest' rows after all posts."""
+    return _hot_run(spark, base, "snapshot").upserts
+
+
+def hot_ingest_sequential(spark: SparkSession, base: str) -> DataFrame:
+    """Every post quote by quote, in request order; the 'ingest' rows after all posts."""
+    return _hot_run(spark, base, "sequential").upserts
+
+
+def hot_summary(spark: SparkSession, base: str) -> DataFrame:
+    return _hot_run(spark, base, "snapshot").summary
+
+
+def hot_archive(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Archive accepted batches under ``root`` and read the archives back."""
+    root = root or scratch_path(spark, "hot-archive")
+    path = hot_plan.write_archives(T.hot_posts(spark, base), root)
+    return hot_plan.read_archives(spark, path)
+
+
 __all__ = [n for n in dir() if not n.startswith("_")]
-_ = (FEATURES, MODEL_FEATURES)

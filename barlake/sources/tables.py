@@ -40,7 +40,7 @@ def api_payloads(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hot_posts(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "hot_posts")
+    return spread(read_table(spark, base, "hot_posts"))
 
 
 def staged_quotes(spark: SparkSession, base: str) -> DataFrame:
