@@ -20,8 +20,11 @@ from barlake.operators import model as M
 from barlake.operators import quantiles as Q
 from barlake.operators import reports as R
 from barlake.functions.text import normalize_ticker_list
-from barlake.schemas import KEY
+from barlake.schemas import CURATED, KEY
+from barlake.operators import training as TR
 from barlake.plans import hot_ingest as hot_plan
+from barlake.plans import lake as lake_plan
+from barlake.plans import models as model_plan
 from barlake.session import run_time, scratch_path
 from barlake.sources import envelopes as E
 from barlake.sources import store as S
@@ -403,4 +406,147 @@ def hot_archive(spark: SparkSession, base: str, root: str | None = None) -> Data
     return hot_plan.read_archives(spark, path)
 
 
+# ---------------------------------------------------------------- lake jobs
+
+
+def _load(spark, base, root, sources="both", loaded_at=None):
+    return lake_plan.load_raw_to_staging(
+        T.csv_quotes(spark, base), T.api_payloads(spark, base), T.staged_quotes(spark, base), root, run_time(loaded_at), sources
+    )
+
+
+def load_raw_to_staging(spark, base, sources: str = "both", loaded_at=None, root=None) -> DataFrame:
+    """Clean both feeds and append unseen keys to staging; the inserted rows."""
+    return _load(spark, base, root or scratch_path(spark, "staging-load"), sources, loaded_at).output
+
+
+def staging_insert_new(spark, base, root=None) -> DataFrame:
+    """Per source: clean candidates, inserted and already staged; inserts appended."""
+    root = root or scratch_path(spark, "staging-insert")
+    load = _load(spark, base, root)
+    return lake_plan.staging_insert_counts(load.reports["cleaning"].clean, T.staged_quotes(spark, base))
+
+
+def late_arrivals(spark, base) -> DataFrame:
+    """Newly loaded rows dated before rows already staged in their series."""
+    load = lake_plan.load_raw_to_staging(
+        T.csv_quotes(spark, base), T.api_payloads(spark, base), T.staged_quotes(spark, base), None, run_time(None), write=False
+    )
+    return R.late_arrivals(load.output, T.staged_quotes(spark, base))
+
+
+def staging_to_curated(spark, base, computed_at=None, root=None) -> DataFrame:
+    """Curated documents added for keys not yet curated (all, on an empty curated table)."""
+    root = root or scratch_path(spark, "curated-load")
+    return lake_plan.staging_to_curated(T.staged_quotes(spark, base), None, root, run_time(computed_at)).output
+
+
+def curated_insert_new(spark, base, root=None) -> DataFrame:
+    """Per source: candidate documents after a staging load, inserted and duplicates."""
+    root = root or scratch_path(spark, "curated-insert")
+    staged = T.staged_quotes(spark, base)
+    load = _load(spark, base, root)
+    existing = S.curated_documents(_curated(spark, base), run_time(None))
+    candidates = I.technical_features(S.staging_table(spark, staged, root))
+    counts = lake_plan.curated_insert_counts(candidates, existing)
+    added = lake_plan.staging_to_curated(S.staging_table(spark, staged, root), existing, root, run_time(None))
+    _ = (load, added)
+    return counts
+
+
+def curated_read(spark, base, tickers=None, root=None) -> DataFrame:
+    """Curated documents stored, read back as key, close and the eight features."""
+    root = root or scratch_path(spark, "curated-read")
+    lake_plan.staging_to_curated(T.staged_quotes(spark, base), None, root, run_time(None))
+    docs = S.read_or_empty(spark, f"{root}/curated", CURATED)
+    return R.curated_read(S.flatten_documents(docs), tickers)
+
+
+def apply_anomaly_model(spark, base, tickers=None, scored_at=None, root=None) -> DataFrame:
+    root = root or scratch_path(spark, "scoring")
+    model = M.select_model(T.model_versions(spark, base))
+    docs = S.curated_documents(_curated(spark, base), run_time(None))
+    return lake_plan.apply_anomaly_model(docs, model, run_time(scored_at), root, tickers).output
+
+
+def lake_batch_refresh(spark, base, run_at=None, root=None) -> DataFrame:
+    root = root or scratch_path(spark, "lake-refresh")
+    model = M.select_model(T.model_versions(spark, base))
+    return lake_plan.lake_batch_refresh(
+        T.csv_quotes(spark, base), T.api_payloads(spark, base), T.staged_quotes(spark, base), model, root, run_time(run_at)
+    ).output
+
+
+# ---------------------------------------------------------------- model jobs
+
+
+def training_sample(spark, base, sample_size: int = 100_000, seed: int = 42) -> DataFrame:
+    return TR.training_sample(_curated(spark, base), sample_size, seed)
+
+
+def train_autoencoder(spark, base, sample_size: int = 100_000, seed: int = 42) -> DataFrame:
+    """Fit the network on the standardised training sample; weights, passes and holdout error."""
+    curated = _curated(spark, base)
+    sample = TR.training_sample(curated, sample_size, seed)
+    vectors = M.model_features(curated.join(sample.select(*KEY), KEY, "left_semi")).persist()
+    mean, scale = M.scaler_values(M.fit_scaler(vectors))
+    fit = TR.train(vectors, mean, scale, seed)
+    out = vectors.limit(1).select(
+        F.lit(fit.weights()).cast("array<array<array<double>>>").alias("weights"),
+        F.lit(fit.biases()).cast("array<array<double>>").alias("biases"),
+        F.lit(fit.epochs_run).cast("int").alias("epochs_run"),
+        F.lit(fit.holdout_error).cast("double").alias("holdout_error"),
+    )
+    return out
+
+
+def fit_anomaly_model(spark, base, sample_size=100_000, contamination=0.01, seed=42, trained_at=None, root=None) -> DataFrame:
+    root = root or scratch_path(spark, "model-fit")
+    result = model_plan.fit_anomaly_model(
+        _curated(spark, base), T.model_versions(spark, base), root, run_time(trained_at), sample_size, contamination, seed
+    )
+    return result.model_row
+
+
+def retrain_and_rescore(spark, base, sample_size=100_000, contamination=0.01, seed=42, run_at=None, root=None) -> DataFrame:
+    root = root or scratch_path(spark, "model-retrain")
+    out, _ = model_plan.retrain_and_rescore(
+        _curated(spark, base), T.model_versions(spark, base), root, run_time(run_at),
+        sample_size=sample_size, contamination=contamination, seed=seed,
+    )
+    return out
+
+
+def model_save_load(spark, base, version=None, root=None) -> DataFrame:
+    root = root or scratch_path(spark, "model-store")
+    return model_plan.save_and_reload(T.model_versions(spark, base), root, version)
+
+
+# ---------------------------------------------------------------- raw zone
+
+
+def raw_inventory(spark, base, prefix: str = "", limit: int = 50) -> DataFrame:
+    return R.raw_inventory(T.raw_objects(spark, base), prefix, limit)
+
+
+def raw_stats(spark, base) -> DataFrame:
+    return R.raw_stats(T.raw_objects(spark, base))
+
+
+def raw_reconcile(spark, base, prefix: str = "source_dataset/") -> DataFrame:
+    landed = T.csv_quotes(spark, base).select(F.col("file_key").alias("key"))
+    return R.raw_reconcile(landed, T.raw_objects(spark, base), prefix)
+
+
+def write_api_envelopes(spark, base, tickers=None, ingested_at=None, root=None) -> DataFrame:
+    """Clean API quotes wrapped into new envelopes, written, read back and flattened."""
+    root = root or scratch_path(spark, "envelopes")
+    records = E.records_layout(_cleaning(spark, base, "api").clean)
+    names = tickers or []
+    folder = E.write_envelopes(records, root, list(names), run_time(ingested_at))
+    if folder is None:
+        return spark.createDataFrame([], "Name string, date string, open double, high double, low double, close double, volume bigint, ingested_at string, record_count bigint")
+    return E.read_written_envelopes(spark, folder)
+
+
 __all__ = [n for n in dir() if not n.startswith("_")]
