@@ -29,6 +29,8 @@ from barlake.session import run_time, scratch_path
 from barlake.sources import envelopes as E
 from barlake.sources import store as S
 from barlake.sources import tables as T
+from barlake.streaming.api_refresh import ApiRefresh
+from barlake.streaming.hot_stream import HotStream
 
 # ---------------------------------------------------------------- inputs
 
@@ -522,6 +524,28 @@ def model_save_load(spark, base, version=None, root=None) -> DataFrame:
     return model_plan.save_and_reload(T.model_versions(spark, base), root, version)
 
 
+# ---------------------------------------------------------------- streams
+
+
+def api_refresh_stream(spark, base, root=None, max_files_per_trigger=None) -> DataFrame:
+    """Stream the API envelopes into staging and curated; the staging rows inserted."""
+    root = root or scratch_path(spark, "api-stream")
+    model = M.select_model(T.model_versions(spark, base))
+    job = ApiRefresh(spark, T.staged_quotes(spark, base), model, root)
+    job.run(f"{base.rstrip('/')}/api_payloads*.parquet", f"{root}/_checkpoint", max_files_per_trigger)
+    return job.inserted_rows()
+
+
+def hot_ingest_stream(spark, base, root=None, max_files_per_trigger=None) -> DataFrame:
+    """Stream pushed posts through the hot path; the 'ingest' rows after all posts."""
+    root = root or scratch_path(spark, "hot-stream")
+    model = M.select_model(T.model_versions(spark, base))
+    posts = T.read_table(spark, base, "hot_posts")
+    job = HotStream(spark, _curated(spark, base), model, root)
+    job.run(f"{base.rstrip('/')}/hot_posts*.parquet", posts.schema, f"{root}/_checkpoint", max_files_per_trigger)
+    return job.ingest_table()
+
+
 # ---------------------------------------------------------------- raw zone
 
 
