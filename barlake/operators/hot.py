@@ -13,9 +13,9 @@ Two ingest rules exist:
   the next quotes of its ticker, within the batch too.
 
 Across batches both are ordered by ``request_id``.  The ordered replay runs
-per ticker in ``applyInPandas`` with a state of at most 20 points, over
-rounds of request ids, so no group ever holds more than one round of one
-ticker's quotes.
+per ticker in ``mapInPandas`` over partitions hashed on the ticker and
+sorted, with a state of at most 20 points, over rounds of request ids, so
+no task ever holds more than one round of one ticker's quotes.
 """
 
 from __future__ import annotations
@@ -337,52 +337,88 @@ REPLAY_OUT = T.StructType(
 _REPLAY_COLS = [f.name for f in REPLAY_OUT.fields]
 
 
-def _replay_group(rule: str):
-    """Build the per-ticker replay: ``rule`` is 'snapshot', 'sequential' or 'endpoint'."""
+def _replay_rows(rows, rule: str):
+    """Replay the rows of one partition, sorted by ticker with state rows first.
 
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        state_rows = pdf[pdf["kind"] == "state"]
-        # (quote_date, source) -> (close, volume); only the 20 latest keys matter
-        state = {
-            (r.quote_date, r.source): (float(r.close), int(r.volume)) for r in state_rows.itertuples(index=False)
-        }
-
-        def trim():
-            if len(state) > HISTORY:
-                for k in sorted(state)[: len(state) - HISTORY]:
-                    del state[k]
-
-        trim()
-        quotes = pdf[pdf["kind"] == "quote"].sort_values(["request_id", "position"])
-        out = []
-        ticker = pdf["ticker"].iloc[0]
-        for rid, batch in quotes.groupby("request_id", sort=True):
-            snapshot = rule == "snapshot" or (rule == "endpoint" and batch["endpoint"].iloc[0] != "/ingest")
+    ``rows`` is a dict of column lists.  Yields output tuples in
+    ``REPLAY_OUT`` order: one per processed quote, then the final state.
+    """
+    n = len(rows["ticker"])
+    i = 0
+    while i < n:
+        ticker = rows["ticker"][i]
+        state = {}
+        while i < n and rows["ticker"][i] == ticker and rows["kind"][i] == "state":
+            state[(rows["quote_date"][i], rows["source"][i])] = (float(rows["close"][i]), int(rows["volume"][i]))
+            i += 1
+        _trim(state)
+        while i < n and rows["ticker"][i] == ticker:
+            rid = rows["request_id"][i]
+            snapshot = rule == "snapshot" or (rule == "endpoint" and rows["endpoint"][i] != "/ingest")
+            keys = sorted(state)
+            closes = [state[k][0] for k in keys]
+            volumes = [state[k][1] for k in keys]
             pending = []
-            for q in batch.itertuples(index=False):
-                keys = sorted(state)
-                closes = [state[k][0] for k in keys]
-                volumes = [state[k][1] for k in keys]
-                x = _np_vector(closes, volumes, q.open, q.high, q.low, q.close, q.volume)
-                if x is None:
-                    continue
-                out.append(
-                    ("quote", rid, q.position, q.endpoint, ticker, q.quote_date, "ingest",
-                     q.open, q.high, q.low, q.close, q.volume, x)
-                )
-                if snapshot:
-                    pending.append(q)
-                else:
-                    state[(q.quote_date, "ingest")] = (float(q.close), int(q.volume))
-                    trim()
-            for q in pending:
-                state[(q.quote_date, "ingest")] = (float(q.close), int(q.volume))
-            trim()
+            while i < n and rows["ticker"][i] == ticker and rows["request_id"][i] == rid:
+                if not snapshot:
+                    keys = sorted(state)
+                    closes = [state[k][0] for k in keys]
+                    volumes = [state[k][1] for k in keys]
+                o, h, lo, c, v = (rows[f][i] for f in ("open", "high", "low", "close", "volume"))
+                x = _np_vector(closes, volumes, o, h, lo, c, v)
+                if x is not None:
+                    d = rows["quote_date"][i]
+                    yield ("quote", rid, rows["position"][i], rows["endpoint"][i], ticker, d, "ingest", o, h, lo, c, v, x)
+                    if snapshot:
+                        pending.append((d, float(c), int(v)))
+                    else:
+                        state[(d, "ingest")] = (float(c), int(v))
+                        _trim(state)
+                i += 1
+            for d, c, v in pending:
+                state[(d, "ingest")] = (c, v)
+            _trim(state)
         for (d, src), (c, v) in sorted(state.items()):
-            out.append(("state", None, None, None, ticker, d, src, None, None, None, c, v, None))
-        return pd.DataFrame(out, columns=_REPLAY_COLS)
+            yield ("state", None, None, None, ticker, d, src, None, None, None, c, v, None)
+
 
-    return replay
+def _trim(state: dict) -> None:
+    """Keep only the 20 latest keys; older ones can never re-enter the history."""
+    if len(state) > HISTORY:
+        for k in sorted(state)[: len(state) - HISTORY]:
+            del state[k]
+
+
+def _replay_partitions(rule: str):
+    """``mapInPandas`` body: replay each ticker of a sorted partition.
+
+    Arrow batches may cut a ticker in two, so the last ticker of a batch is
+    carried into the next one; memory holds one batch plus one ticker.
+    """
+
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if not len(pdf):
+                continue
+            last = pdf["ticker"].iloc[-1]
+            tail = (pdf["ticker"] == last).to_numpy()
+            carry = pdf[tail]
+            done = pdf[~tail]
+            if len(done):
+                yield _to_frame(done, rule)
+        if carry is not None and len(carry):
+            yield _to_frame(carry, rule)
+
+    return run
+
+
+def _to_frame(pdf: pd.DataFrame, rule: str) -> pd.DataFrame:
+    rows = {c: pdf[c].tolist() for c in _REPLAY_COLS}
+    rows["quote_date"] = list(pdf["quote_date"])
+    return pd.DataFrame(list(_replay_rows(rows, rule)), columns=_REPLAY_COLS)
 
 
 def seed_state(curated: DataFrame) -> DataFrame:
@@ -427,7 +463,12 @@ def replay_round(quotes: DataFrame, state: DataFrame, rule: str) -> DataFrame:
     touched = q.select("ticker").distinct()
     st = state.join(touched, "ticker", "left_semi").select(*_REPLAY_COLS)
     untouched = state.join(touched, "ticker", "left_anti").select(*_REPLAY_COLS)
-    replayed = q.unionByName(st).groupBy("ticker").applyInPandas(_replay_group(rule), REPLAY_OUT)
+    ordered = (
+        q.unionByName(st)
+        .repartition("ticker")
+        .sortWithinPartitions("ticker", F.desc("kind"), "request_id", "position")
+    )
+    replayed = ordered.mapInPandas(_replay_partitions(rule), REPLAY_OUT)
     return replayed.unionByName(untouched)
 
 

@@ -167,13 +167,19 @@ _PASS_OUT = T.StructType(
         T.StructField("theta", T.ArrayType(T.DoubleType())),
         T.StructField("m", T.ArrayType(T.DoubleType())),
         T.StructField("v", T.ArrayType(T.DoubleType())),
+        T.StructField("hold_rows", T.LongType()),
+        T.StructField("hold_err", T.DoubleType()),
+        T.StructField("train_err", T.DoubleType()),
     ]
 )
 
-_EVAL_OUT = T.StructType([T.StructField("rows", T.LongType()), T.StructField("err", T.DoubleType())])
 
+def _local_pass(theta, m, v, t, seed, epoch, train: bool = True):
+    """One pass on every shard of a partition.
 
-def _local_pass(theta, m, v, t, seed, epoch):
+    Holdout rows are scored with the incoming weights (the previous pass's
+    average); training rows run one pass of mini-batch Adam from them.
+    """
     theta = np.asarray(theta)
     m = np.asarray(m)
     v = np.asarray(v)
@@ -185,45 +191,33 @@ def _local_pass(theta, m, v, t, seed, epoch):
         pdf = pd.concat(frames, ignore_index=True)
         for shard, part in pdf.groupby("shard", sort=True):
             part = part.sort_values("_order")
-            z = np.stack(part["z"].to_numpy())
-            rng = np.random.default_rng([int(seed), int(epoch), int(shard)])
-            th, mm, vv, tt = adam_pass(theta.copy(), m.copy(), v.copy(), int(t), z, rng)
+            hold = part["hold"].to_numpy()
+            zh = part.loc[hold, "z"]
+            herr = float(scores(theta, np.stack(zh.to_numpy())).sum()) if len(zh) else 0.0
+            zt = part.loc[~hold, "z"]
+            th, mm, vv, tt = theta, m, v, int(t)
+            z = np.stack(zt.to_numpy()) if len(zt) else None
+            terr = float(scores(theta, z).sum()) if z is not None else 0.0
+            if train and z is not None:
+                rng = np.random.default_rng([int(seed), int(epoch), int(shard)])
+                th, mm, vv, tt = adam_pass(theta.copy(), m.copy(), v.copy(), int(t), z, rng)
             yield pd.DataFrame(
                 {
                     "shard": [int(shard)],
-                    "rows": [len(part)],
+                    "rows": [int(len(zt))],
                     "steps": [tt - int(t)],
-                    "theta": [th.tolist()],
-                    "m": [mm.tolist()],
-                    "v": [vv.tolist()],
+                    "theta": [np.asarray(th).tolist()],
+                    "m": [np.asarray(mm).tolist()],
+                    "v": [np.asarray(vv).tolist()],
+                    "hold_rows": [int(len(zh))],
+                    "hold_err": [herr],
+                    "train_err": [terr],
                 }
             )
 
     return run
 
 
-def _local_eval(theta):
-    theta = np.asarray(theta)
-
-    def run(batches):
-        rows, err = 0, 0.0
-        for pdf in batches:
-            if len(pdf):
-                z = np.stack(pdf["z"].to_numpy())
-                err += float(scores(theta, z).sum())
-                rows += len(pdf)
-        yield pd.DataFrame({"rows": [rows], "err": [err]})
-
-    return run
-
-
-def holdout_error(holdout: DataFrame, theta: np.ndarray) -> float:
-    parts = holdout.select("z").mapInPandas(_local_eval(theta.tolist()), _EVAL_OUT).collect()
-    rows = sum(r["rows"] for r in parts)
-    err = sum(r["err"] for r in parts)
-    return err / rows if rows else float("nan")
-
-
 @dataclass
 class Fit:
     theta: np.ndarray
@@ -246,6 +240,15 @@ def standardized(vectors: DataFrame, mean: list[float], scale: list[float]) -> D
     )
 
 
+def _holdout_error(rows) -> float:
+    """Mean holdout score of the incoming weights; the training rows' when there is no holdout."""
+    n = sum(r["hold_rows"] for r in rows)
+    if n:
+        return sum(r["hold_err"] for r in rows) / n
+    n = sum(r["rows"] for r in rows)
+    return sum(r["train_err"] for r in rows) / n
+
+
 def train(
     vectors: DataFrame,
     mean: list[float],
@@ -254,51 +257,60 @@ def train(
     max_passes: int = MAX_PASSES,
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> Fit:
-    """Fit the autoencoder to standardised ``vectors`` (key and ``x``) across shards."""
+    """Fit the autoencoder to standardised ``vectors`` (key and ``x``) across shards.
+
+    One Spark job per pass: it scores the holdout with the weights of the
+    previous pass and trains every shard from them.  Early stopping keeps
+    the best holdout weights; a pass without improvement by more than the
+    tolerance counts toward the patience.
+    """
     spark = vectors.sparkSession
     ship_package(spark)
     key_hash = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in KEY])
     z = standardized(vectors, mean, scale).select(
-        *KEY, "z", F.pmod(key_hash, F.lit(1000)).alias("_bucket"), F.xxhash64(F.lit(int(seed) + 1), *KEY).alias("_order")
+        "z",
+        (F.pmod(key_hash, F.lit(1000)) < int(HOLDOUT_FRACTION * 1000)).alias("hold"),
+        F.xxhash64(F.lit(int(seed) + 1), *KEY).alias("_order"),
     )
-    holdout = z.where(F.col("_bucket") < int(HOLDOUT_FRACTION * 1000)).select("z").persist()
-    fit_rows = z.where(F.col("_bucket") >= int(HOLDOUT_FRACTION * 1000))
-    n_fit = fit_rows.count()
+    n_fit = z.where(~F.col("hold")).count()
     if n_fit == 0:
         raise ValueError("no rows to train on")
     shards = max(1, round(n_fit / rows_per_shard))
-    sharded = (
-        fit_rows.select("z", "_order", F.pmod(F.col("_order"), F.lit(shards)).cast("int").alias("shard"))
+    data = (
+        z.withColumn("shard", F.pmod(F.col("_order"), F.lit(shards)).cast("int"))
         .repartition(shards, "shard")
         .persist()
     )
-    sharded.count()
-    has_holdout = holdout.count() > 0
+    data.count()
     theta = glorot_init(seed)
     m = np.zeros_like(theta)
     v = np.zeros_like(theta)
     t = 0
     best, best_theta, stale, epochs = math.inf, theta.copy(), 0, 0
-    for epoch in range(1, max_passes + 1):
-        epochs = epoch
-        rows = sharded.mapInPandas(_local_pass(theta.tolist(), m.tolist(), v.tolist(), t, seed, epoch), _PASS_OUT).collect()
+    previous = None
+    for epoch in range(1, max_passes + 2):
+        train_now = epoch <= max_passes and stale <= PATIENCE
+        rows = data.mapInPandas(
+            _local_pass(theta.tolist(), m.tolist(), v.tolist(), t, seed, epoch, train_now), _PASS_OUT
+        ).collect()
         rows = sorted(rows, key=lambda r: r["shard"])
+        if previous is not None:
+            err = _holdout_error(rows)
+            if err < best - TOLERANCE:
+                best, best_theta, stale = err, previous.copy(), 0
+            else:
+                stale += 1
+                if err < best:
+                    best, best_theta = err, previous.copy()
+        if not train_now or stale > PATIENCE:
+            break
+        epochs = epoch
         weight = np.array([r["rows"] for r in rows], dtype=float)
         weight = weight / weight.sum()
         theta = sum(w * np.asarray(r["theta"]) for w, r in zip(weight, rows))
         m = sum(w * np.asarray(r["m"]) for w, r in zip(weight, rows))
         v = sum(w * np.asarray(r["v"]) for w, r in zip(weight, rows))
         t += int(round(sum(w * r["steps"] for w, r in zip(weight, rows))))
-        err = holdout_error(holdout if has_holdout else sharded.select("z"), theta)
-        if err < best - TOLERANCE:
-            best, best_theta, stale = err, theta.copy(), 0
-        else:
-            stale += 1
-            if err < best:
-                best, best_theta = err, theta.copy()
-            if stale > PATIENCE:
-                break
-    final_err = holdout_error(holdout if has_holdout else sharded.select("z"), best_theta)
-    holdout.unpersist()
-    sharded.unpersist()
-    return Fit(best_theta, epochs, final_err)
+        previous = theta.copy()
+    data.unpersist()
+    return Fit(best_theta, epochs, best)
