@@ -18,6 +18,9 @@ from barlake.schemas import API_ENVELOPE, RAW_FIELDS
 
 _CORRUPT = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
 
+# The bar layout inside an envelope's ``records``.
+RECORD_SCHEMA = "date string, open double, high double, low double, close double, volume bigint, Name string"
+
 
 def parse_envelope(body: Column) -> Column:
     """Parse a body into the envelope struct; ``_corrupt_record`` marks bad JSON."""
