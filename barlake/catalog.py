@@ -489,8 +489,8 @@ def training_sample(spark, base, sample_size: int = 100_000, seed: int = 42) ->
 def train_autoencoder(spark, base, sample_size: int = 100_000, seed: int = 42) -> DataFrame:
     """Fit the network on the standardised training sample; weights, passes and holdout error."""
     curated = _curated(spark, base)
-    sample = TR.training_sample(curated, sample_size, seed)
-    vectors = M.model_features(curated.join(sample.select(*KEY), KEY, "left_semi")).persist()
+    sample, _ = TR.sampled_rows(curated, sample_size, seed)
+    vectors = M.model_features(sample).persist()
     mean, scale = M.scaler_values(M.fit_scaler(vectors))
     fit = TR.train(vectors, mean, scale, seed)
     out = vectors.limit(1).select(

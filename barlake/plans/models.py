@@ -18,7 +18,7 @@ from barlake.sources import store as S
 class FitResult:
     model_row: DataFrame  # the saved version, read back
     error_profile: DataFrame
-    sample: DataFrame
+    sample: DataFrame  # the sampled curated rows
     fit: TR.Fit
 
 
@@ -69,10 +69,8 @@ def fit_anomaly_model(
     if not 0.0 < contamination < 1.0:
         raise ValueError("contamination must lie in (0, 1)")
     spark = curated.sparkSession
-    sample = TR.training_sample(curated, sample_size, seed).persist()
-    n_sample = sample.count()
-    rows = curated.join(sample.select(*KEY), KEY, "left_semi")
-    vectors = M.model_features(rows).persist()
+    sample, n_sample = TR.sampled_rows(curated, sample_size, seed)
+    vectors = M.model_features(sample).persist()
     mean, scale = M.scaler_values(M.fit_scaler(vectors))
     fit = TR.train(vectors, mean, scale, seed)
     weights, biases = fit.weights(), fit.biases()

@@ -120,3 +120,18 @@ def test_training_beats_the_mean_and_repeats(spark):
     assert fit.holdout_error < 1.0
     again = TR.train(v, mean, scale, seed=42, max_passes=25, rows_per_shard=1800)
     assert np.allclose(fit.theta, again.theta)
+
+
+@pytest.mark.parametrize("size", [1, 37, 400, 10_000])
+def test_sampled_rows_are_the_sampled_keys_with_their_copies(spark, size):
+    # Made up for the test: 300 keys, one of them present three times as copies.
+    rows = [("T%02d" % (i % 7), f"2024-01-{1 + i % 28:02d}", "dataset" if i % 2 else "api", float(i)) for i in range(300)]
+    rows += [rows[5], rows[5]]
+    curated = spark.createDataFrame(rows, "ticker string, quote_date string, source string, close double").withColumn(
+        "quote_date", F.to_timestamp("quote_date")
+    )
+    keys = ["ticker", "quote_date", "source"]
+    want = curated.join(TR.training_sample(curated, size, 7).select(*keys), keys, "left_semi")
+    got, n = TR.sampled_rows(curated, size, 7)
+    assert n == min(size, curated.count())
+    assert sorted(got.collect()) == sorted(want.collect())
