@@ -47,20 +47,23 @@ def _curated(spark: SparkSession, base: str) -> DataFrame:
     return I.technical_features(T.staged_quotes(spark, base))
 
 
-def _scored(spark: SparkSession, base: str, version=None, tickers=None) -> tuple[DataFrame, M.Model]:
-    """Reconstruction scores of curated rows (optionally some tickers) under a model."""
+def _scored(spark: SparkSession, base: str, version=None, tickers=None, keep=None) -> tuple[DataFrame, M.Model]:
+    """Reconstruction scores of curated rows (optionally some tickers) under a model.
+
+    ``keep`` names curated columns carried beside the score.
+    """
     model = M.select_model(T.model_versions(spark, base), version)
     curated = _curated(spark, base)
     wanted = normalize_ticker_list(tickers)
     if wanted is not None:
         curated = curated.where(F.col("ticker").isin(*wanted)) if wanted else curated.limit(0)
-    vectors = M.model_features(curated)
+    vectors = M.model_features(curated, keep)
     return M.score_with_model(vectors, model), model
 
 
-def _flags(spark, base, version=None, tickers=None, scored_at=None):
-    scored, model = _scored(spark, base, version, tickers)
-    return M.flag(scored.select(*KEY, "score"), model, run_time(scored_at)), model
+def _flags(spark, base, version=None, tickers=None, scored_at=None, keep=None):
+    scored, model = _scored(spark, base, version, tickers, keep)
+    return M.flag(scored.select(*KEY, *(keep or []), "score"), model, run_time(scored_at)), model
 
 
 # ---------------------------------------------------------------- cleaning
@@ -314,8 +317,8 @@ def scoring_summary(spark, base, version=None, tickers=None, scored_at=None) ->
 
 
 def top_anomalies(spark: SparkSession, base: str, k: int = 10, version=None) -> DataFrame:
-    flags, _ = _flags(spark, base, version)
-    return R.top_anomalies(flags, _curated(spark, base), k)
+    flags, _ = _flags(spark, base, version, keep=["daily_return", "volume_ratio"])
+    return R.top_anomalies(flags, k=k)
 
 
 def top_anomalous_tickers(spark: SparkSession, base: str, k: int = 10, version=None) -> DataFrame:
@@ -329,10 +332,7 @@ def curated_stats(spark: SparkSession, base: str, tickers_scored=None) -> DataFr
 
 
 def curated_page(spark, base, ticker=None, anomalies_only: bool = False, limit: int = 50) -> DataFrame:
-    scored, model = _scored(spark, base)
-    curated = _curated(spark, base).select(*KEY, "volume")
-    rows = M.flag(scored.select(*KEY, "score"), model, run_time(None)).join(curated, KEY)
-    rows = rows.join(_curated(spark, base).select(*KEY, "close"), KEY)
+    rows, _ = _flags(spark, base, tickers=None if ticker is None else [ticker], keep=["close", "volume"])
     return R.curated_page(rows, ticker, anomalies_only, limit)
 
 

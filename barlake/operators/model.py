@@ -190,6 +190,29 @@ def flag(scored: DataFrame, model: Model, scored_at) -> DataFrame:
     )
 
 
+def score_in_place(features: DataFrame, model: Model, scored_at, selected: Column | None = None) -> DataFrame:
+    """Add score, is_anomaly, threshold and scored_at to every row of ``features``.
+
+    A row is scored when ``selected`` holds and both averages are non-zero;
+    the four columns are null on other rows.  The rows are neither filtered
+    nor joined back, so tables keep their partitioning and no shuffle is
+    needed to put scores beside the rows they came from.
+    """
+    valid = (F.col("ma_5") != 0) & (F.col("ma_20") != 0)
+    if selected is not None:
+        valid = selected & valid
+    x = F.when(valid, model_vector(features))
+    scored = score_with_model(features.withColumn("_x", x), model, x="_x")
+    on = F.col("score").isNotNull()
+    return scored.select(
+        *features.columns,
+        "score",
+        F.when(on, F.col("score") > F.lit(model.threshold)).alias("is_anomaly"),
+        F.when(on, F.lit(model.threshold)).alias("threshold"),
+        F.when(on, F.lit(scored_at).cast("timestamp")).alias("scored_at"),
+    )
+
+
 def anomaly_struct() -> Column:
     return F.struct(
         F.col("score").alias("score"),

@@ -234,11 +234,18 @@ def curated_stats(features: DataFrame, flags: DataFrame) -> DataFrame:
     )
 
 
-def top_anomalies(flags: DataFrame, features: DataFrame, k: int = 10) -> DataFrame:
+def top_anomalies(flags: DataFrame, features: DataFrame | None = None, k: int = 10) -> DataFrame:
+    """The ``k`` highest-scoring flagged rows with their return and volume ratio.
+
+    The two features come from ``flags`` when it carries them, else from
+    ``features``, joined to the ``k`` chosen rows only.
+    """
     order = [F.desc("score"), F.asc("ticker"), F.asc("quote_date"), F.asc("source")]
-    top = flags.where(F.col("is_anomaly")).orderBy(*order).limit(k).select(*KEY, "score")
-    joined = top.join(features.select(*KEY, "daily_return", "volume_ratio"), KEY, "left")
-    return _ranked(joined, order).select("rank", *KEY, "score", "daily_return", "volume_ratio")
+    carried = [c for c in ["daily_return", "volume_ratio"] if c in flags.columns]
+    top = flags.where(F.col("is_anomaly")).orderBy(*order).limit(k).select(*KEY, "score", *carried)
+    if len(carried) < 2:
+        top = top.select(*KEY, "score").join(features.select(*KEY, "daily_return", "volume_ratio"), KEY, "left")
+    return _ranked(top, order).select("rank", *KEY, "score", "daily_return", "volume_ratio")
 
 
 def top_anomalous_tickers(flags: DataFrame, k: int = 10) -> DataFrame:

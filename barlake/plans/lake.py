@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.operators import cleaning as C
@@ -19,7 +19,7 @@ from barlake.operators import indicators as I
 from barlake.operators import model as M
 from barlake.operators import reports as R
 from barlake.functions.text import normalize_ticker_list
-from barlake.schemas import CURATED, FEATURES, KEY, STAGING
+from barlake.schemas import ANOMALY, CURATED, FEATURES, KEY, STAGING
 from barlake.sources import envelopes as E
 from barlake.sources import store as S
 
@@ -117,24 +117,36 @@ def curated_insert_counts(candidates: DataFrame, existing: DataFrame) -> DataFra
     )
 
 
+def _selected(tickers) -> Column | None:
+    wanted = normalize_ticker_list(tickers)
+    if wanted is None:
+        return None
+    return F.col("ticker").isin(*wanted) if wanted else F.lit(False)
+
+
 def score_documents(features: DataFrame, model: M.Model, scored_at, tickers=None) -> DataFrame:
     """Flags (key, score, is_anomaly, threshold, scored_at) for feature rows of chosen tickers."""
-    wanted = normalize_ticker_list(tickers)
-    if wanted is not None:
-        features = features.where(F.col("ticker").isin(*wanted)) if wanted else features.limit(0)
-    scored = M.score_with_model(M.model_features(features), model)
-    return M.flag(scored.select(*KEY, "score"), model, scored_at)
+    scored = M.score_in_place(features, model, scored_at, _selected(tickers))
+    return scored.where(F.col("score").isNotNull()).select(*KEY, "score", "is_anomaly", "threshold", "scored_at")
 
 
 def apply_anomaly_model(docs: DataFrame, model: M.Model, scored_at, root: str | None, tickers=None) -> JobResult:
     """Score curated documents, write their anomaly block, and report.
 
-    Documents of other tickers keep their block.  The patched table is
-    written as a new snapshot folder, never over the table being read.
+    Documents of other tickers, and those without a model vector, keep
+    their block.  Scores are computed beside each document, so patching
+    needs no join.  The patched table is written as a new snapshot folder,
+    never over the table being read.
     """
-    features = S.flatten_documents(docs)
-    flags = score_documents(features, model, scored_at, tickers).persist()
-    patched = S.set_anomaly(docs, flags)
+    scored = M.score_in_place(S.with_flat_columns(docs), model, scored_at, _selected(tickers))
+    flags = scored.where(F.col("score").isNotNull()).select(
+        *KEY, "score", "is_anomaly", "threshold", "scored_at", "daily_return", "volume_ratio"
+    ).persist()
+    block = F.struct("score", "is_anomaly", "threshold", "scored_at").cast(ANOMALY)
+    patched = scored.select(
+        *[c for c in CURATED.fieldNames() if c != "anomaly"],
+        F.when(F.col("score").isNotNull(), block).otherwise(F.col("anomaly")).alias("anomaly"),
+    )
     paths = {}
     if root:
         paths["curated_snapshot"] = S.write_snapshot(patched, root, "curated_scored")
@@ -142,7 +154,7 @@ def apply_anomaly_model(docs: DataFrame, model: M.Model, scored_at, root: str |
         flags.select(*KEY, "score", "is_anomaly", "threshold", "scored_at"),
         {
             "summary": R.scoring_summary(flags),
-            "top_anomalies": R.top_anomalies(flags, features, 10),
+            "top_anomalies": R.top_anomalies(flags, k=10),
             "top_tickers": R.top_anomalous_tickers(flags, 10),
             "patched": patched,
         },
@@ -179,10 +191,7 @@ def lake_batch_refresh(
     S.append(new_docs, curated_path, ["source"])
     docs = seed_docs.unionByName(S.unseen(S.read_or_empty(spark, curated_path, CURATED), seed_docs))
     scoring = apply_anomaly_model(docs, model, run_at, root)
-    features = S.flatten_documents(docs)
-    out = features.join(scoring.output.select(*KEY, "score", "is_anomaly", "threshold"), KEY, "left").select(
-        *REFRESH_COLUMNS
-    )
+    out = M.score_in_place(S.flatten_documents(docs), model, run_at).select(*REFRESH_COLUMNS)
     reports = dict(load.reports)
     reports.update({k: v for k, v in scoring.reports.items() if k != "patched"})
     paths = dict(load.paths)

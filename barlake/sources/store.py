@@ -96,13 +96,21 @@ def curated_documents(features: DataFrame, computed_at, origin: str = "mysql_sta
     )
 
 
-def flatten_documents(docs: DataFrame) -> DataFrame:
-    """Curated documents back as flat feature rows (key, ohlcv fields, eight features)."""
-    return docs.select(
-        *KEY,
+def _flat_columns():
+    return [
         *[F.col(f"ohlcv.{c}").alias(c) for c in ["open", "high", "low", "close", "volume"]],
         *[F.col(f"features.{f}").alias(f) for f in FEATURES],
-    )
+    ]
+
+
+def flatten_documents(docs: DataFrame) -> DataFrame:
+    """Curated documents back as flat feature rows (key, ohlcv fields, eight features)."""
+    return docs.select(*KEY, *_flat_columns())
+
+
+def with_flat_columns(docs: DataFrame) -> DataFrame:
+    """Curated documents with their ohlcv fields and features also as top-level columns."""
+    return docs.select("*", *_flat_columns())
 
 
 def set_anomaly(docs: DataFrame, flags: DataFrame) -> DataFrame:
