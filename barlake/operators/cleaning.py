@@ -218,27 +218,26 @@ class Cleaning:
         self.clean = first_arrivals(self.valid).select(*CLEAN_COLUMNS)
 
     def funnel(self) -> DataFrame:
-        """Per source: raw rows and rows left after each rule."""
+        """Per source: raw rows and rows left after each rule.
+
+        One pass: rows are counted per (source, ticker, quote_date) with
+        partial aggregation, then rolled up per source.  Deduplication keeps
+        exactly one row per key that has a valid row, so the rows left after
+        it are the keys with a valid count above zero; the raw feeds are
+        parsed once, not again for the clean table.
+        """
         r = F.col("rule")
-        counts = self.labelled.groupBy("source").agg(
+        per_key = self.labelled.groupBy("source", "ticker", "quote_date").agg(
             F.count(F.lit(1)).alias("raw_rows"),
             F.count_if(r.isNull() | (r != "missing")).alias("after_missing"),
             F.count_if(r.isNull() | ~r.isin("missing", "typing")).alias("after_typing"),
             F.count_if(r.isNull() | (r == "ohlc")).alias("after_price"),
             F.count_if(r.isNull()).alias("after_ohlc"),
         )
-        kept = self.clean.groupBy("source").agg(F.count(F.lit(1)).alias("after_duplicate"))
-        return (
-            counts.join(kept, "source", "left")
-            .select(
-                "source",
-                "raw_rows",
-                "after_missing",
-                "after_typing",
-                "after_price",
-                "after_ohlc",
-                F.coalesce("after_duplicate", F.lit(0)).cast("long").alias("after_duplicate"),
-            )
+        stages = ["raw_rows", "after_missing", "after_typing", "after_price", "after_ohlc"]
+        return per_key.groupBy("source").agg(
+            *[F.sum(c).cast("long").alias(c) for c in stages],
+            F.count_if(F.col("after_ohlc") > 0).cast("long").alias("after_duplicate"),
         )
 
     def duplicates(self) -> DataFrame:
