@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import decontamination, linededup, mixing, quality, simhash
+from barlake.llm import decontamination, language_model, linededup, mixing, neighbours, quality, rendering, repeats, simhash, toxicity
 
 #: Words in a shingle and largest number of differing bits for linked fingerprints.
 SIMHASH_SHINGLE, SIMHASH_RADIUS = 3, 3
@@ -66,3 +66,42 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     return rows.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
     )
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of the rows is held out of the counts."""
+    docs, held_out = table(spark, base, "documents").select("doc_id", "text"), F.coalesce(in_fold("doc_id", 7, 2), F.lit(False))
+    rows, names = language_model.score_texts(docs, training=~held_out)
+    return rows.select("doc_id", held_out.alias("held_out"), *(F.col(c).alias(n) for n, c in names.items()))
+
+
+def embedding_neighbours(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, by inner product."""
+    vectors = table(spark, base, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def toxicity_grades(spark: SparkSession, base: str) -> DataFrame:
+    """Expected severity of every document from 0 to 3, its chance of being toxic at all, and the verdict."""
+    docs = table(spark, base, "documents").select("doc_id", "text")
+    rows, found = toxicity.grade_toxicity(docs, table(spark, base, "labels"))
+    rows = rows.select("doc_id", F.col(found)["severity"].alias("severity"), F.col(found)["toxic"].alias("probability"))
+    return rows.withColumn("toxic", (F.col("probability") >= 0.5).cast("int"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Visible text of every page."""
+    return rendering.extract_text(table(spark, base, "pages")).select("page_id", "url", "text")
+
+
+def repeated_string_removal(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    rows, found = repeats.remove_repeats(table(spark, base, "documents").select("doc_id", "text"), length=200)
+    cut = F.col(found)
+    return rows.select(
+        "doc_id",
+        cut["n_bytes"].alias("n_bytes"),
+        cut["n_removed"].alias("n_removed"),
+        F.size(cut["spans"]).cast("long").alias("n_spans"),
+        F.sha2(cut["kept"], 256).alias("kept_sha256"),
+    )
