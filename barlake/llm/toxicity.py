@@ -21,7 +21,7 @@ from barlake.llm.storage import free_name
 from barlake.session import ship_package
 
 #: Labelled documents to learn from, at most, and documents that must share a word for it to count.
-SAMPLE, LEAST_DOCUMENTS = 8_000, 4
+SAMPLE, LEAST_DOCUMENTS = 20_000, 4
 
 
 @dataclass
@@ -44,7 +44,7 @@ def distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return hashes[new], doc[new]
 
 
-def fit_ordinal(columns: np.ndarray, rows: np.ndarray, grades: np.ndarray, width: int, penalty: float = 2e-4, rounds: int = 400) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(columns: np.ndarray, rows: np.ndarray, grades: np.ndarray, width: int, penalty: float = 5e-5, rounds: int = 400) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of the cumulative-link model; entry ``i`` says that text ``rows[i]`` has word ``columns[i]``."""
     n, top = len(grades), int(grades.max())
     share = np.array([(grades > k).mean() for k in range(top)])
