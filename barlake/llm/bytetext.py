@@ -8,7 +8,6 @@ a-z in all hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -64,21 +63,17 @@ def words(data: np.ndarray, offsets: np.ndarray, letters: np.ndarray) -> tuple[n
     return starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets)
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    def run(base: int) -> np.ndarray:
-        out = np.full(size, base, np.uint64)
-        out[0] = 1
-        return np.multiply.accumulate(out)
-
-    return run(_BASE), run(pow(_BASE, -1, 2**64))
+_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0 to ``count`` - 1 of the hash base, and of its inverse, modulo 2^64."""
-    size = 1 << max(20, int(count).bit_length())
-    up, down = _powers(size)
-    return up[:count], down[:count]
+    """Powers 0 to ``count`` - 1 of the hash base, and of its inverse, modulo 2^64; kept for the next call."""
+    if count > len(_powers[0]):
+        for k, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
+            run = np.full(count + SLICE_BYTES // 8, base, np.uint64)
+            run[0] = 1
+            _powers[k] = np.multiply.accumulate(run)
+    return _powers[0][:count], _powers[1][:count]
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -11,10 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.storage import free_name, stored
-
-#: Leading bits of a hash that a broadcast set may tell apart: it has at most 2^20 rows.
-PREFIX_BITS = 20
+from barlake.llm.storage import free_name, likely, prefix, stored
 
 #: Lines that decide whether a chunk begins, and one in how many line ends may be such a place.
 WINDOW, ONE_IN = 2, 2
@@ -25,15 +22,6 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _prefix(hashed: Column | str) -> Column:
-    return F.shiftrightunsigned(hashed, 64 - PREFIX_BITS).cast("int")
-
-
-def _likely(hashes: DataFrame, column: str) -> DataFrame:
-    """The hash prefixes that occur, to broadcast: rows with others need not be shuffled to be ruled out."""
-    return F.broadcast(hashes.select(_prefix(column).alias("_prefix")).distinct())
-
-
 def line_chunks(texts: DataFrame, window: int = WINDOW, one_in: int = ONE_IN) -> DataFrame:
     """Cut each ``text`` into chunks: the other columns, ``lines``, and ``begin``, ``end``, ``hash`` per chunk.
 
@@ -72,7 +60,7 @@ def repeated_chunks(docs: DataFrame, text: str = "text", key: str = "doc_id", wi
     chunks = line_chunks(rows.where("text IS NOT NULL"), window, one_in).where("end - begin > 1")
     again = stored(chunks.groupBy("hash").count().where("count > 1").select("hash"), "repeated-hashes")
     lines = F.slice("lines", F.col("begin") + 1, F.col("end") - F.col("begin"))
-    found = chunks.join(_likely(again, "hash"), _prefix("hash") == F.col("_prefix"), "left_semi")
+    found = chunks.join(likely(again, "hash"), prefix("hash") == F.col("_prefix"), "left_semi")
     found = found.select("key", "text_hash", "begin", "end", "hash", F.array_join(lines, "\n").alias("chunk"))
     found = found.join(again, "hash", "left_semi").drop("hash")
     found = stored(found.where(F.trim(F.regexp_replace("chunk", r"\s+", " ")) != ""), "repeated-chunks")
@@ -96,7 +84,7 @@ def dedup_lines(
     removed = repeated_chunks(docs, text, key, window, one_in)
     removed = removed.groupBy("key", "text_hash").agg(F.collect_set(F.struct("begin", "end")).alias("removed"))
     removed = stored(removed, "removed-lines")
-    maybe = _likely(removed, "text_hash"), _prefix(F.xxhash64(text)) == F.col("_prefix")
+    maybe = likely(removed, "text_hash"), prefix(F.xxhash64(text)) == F.col("_prefix")
     removed = removed.select(F.struct("*").alias(gone := free_name(docs, "gone")))
     same = F.col(key).eqNullSafe(F.col(gone)["key"]) & (F.xxhash64(text) == F.col(gone)["text_hash"])
     drop = F.flatten(F.transform(F.col(gone)["removed"], lambda r: F.sequence(r["begin"], r["end"] - 1)))

@@ -20,19 +20,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.bytetext import mix, powers, slices, text_bytes
-from barlake.llm.storage import free_name, stored
+from barlake.llm.storage import free_name, likely, prefix, stored
 from barlake.llm.suffixes import suffix_array
 from barlake.session import ship_package
 
 #: Bytes of an anchor, as a share of the strings' length.
-ANCHOR = 0.64
+ANCHOR = 0.5
 #: Different stretches of one anchor that are sorted together; beyond, their strings are counted one by one.
 GROUP = 1_000
 #: Bits of the broadcast table of anchors that may occur again: 16 MB at any size of the corpus.
 TABLE_BITS = 27
 _VALUES = np.random.default_rng(11).integers(1, 2**64, 256, dtype=np.uint64)
 _RANGE = "first:int,last:int"
-_STRETCH = f"struct<anchor:bigint,stretch:bigint,{_RANGE},at:int>"
+#: Bits for each of two distances inside a string, beside a position in a text.
+_NEAR = 12
 
 
 class RollingHash:
@@ -61,50 +62,62 @@ def least_places(values: np.ndarray, width: int) -> np.ndarray:
     return places
 
 
-def stretches(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Of one text: anchor hash, stretch hash, first and last string, and the anchor's place, per anchor."""
+def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Of all texts: anchor hash, stretch hash, first and last string and the anchor's place, per anchor.
+
+    The last item tells where each text's anchors begin.
+    """
     size = round(length * ANCHOR)
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 5
+        return (*(np.zeros(0, np.int64),) * 5, np.zeros(len(offsets), np.int64))
     rolling = RollingHash(data)
     hashes = rolling.all(size)
     places = least_places(hashes, length - size + 1)
-    first = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
-    last = np.append(first[1:], len(places)) - 1
+    inside = np.arange(len(places)) + length <= np.repeat(offsets[1:], np.diff(offsets))[: len(places)]
+    same = np.concatenate([[False], inside[1:] & inside[:-1] & (places[1:] == places[:-1]), [False]])
+    first, last = np.flatnonzero(inside & ~same[:-1]), np.flatnonzero(inside & ~same[1:])
     at = places[first]
     stretch = mix(rolling.of(first, last + length) ^ mix(((at - first) * length + last - first).astype(np.uint64)))
-    return hashes[at].view(np.int64), stretch.view(np.int64), first, last, at
+    return hashes[at].view(np.int64), stretch.view(np.int64), first, last, at, np.searchsorted(first, offsets)
 
 
 def _table_place(anchor: str) -> Column:
     return F.shiftrightunsigned(anchor, 64 - TABLE_BITS) + 1
 
 
+def _may_repeat(anchors: np.ndarray, table: np.ndarray) -> np.ndarray:
+    place = anchors.view(np.uint64) >> np.uint64(64 - TABLE_BITS)
+    return table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+
+def _lists(values: list[pa.Array], counts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
+    ends = np.concatenate([np.zeros(1, np.int64), *counts]).cumsum().astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.concat_arrays([pa.array([], kind), *values]))
+
+
 def _anchors_column(text: str, length: int) -> Column:
     def compute(texts: pa.Array) -> pa.Array:
-        data, offsets = text_bytes(texts)
-        found = [stretches(data[a:b], length)[0] for a, b in zip(offsets[:-1], offsets[1:])]
-        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
+        found = [stretches(data, offsets, length) for _, data, offsets in slices(texts)]
+        return _lists([pa.array(x[0]) for x in found], [np.diff(x[5]) for x in found], pa.int64())
 
     return F.arrow_udf(compute, "array<bigint>")(text)
 
 
 def _stretches_column(text: str, length: int, again) -> Column:
+    kind = pa.struct([(n, pa.int64()) for n in ("anchor", "stretch", "spot")])
+
     def compute(texts: pa.Array) -> pa.Array:
-        table, found = again.value, []
-        data, offsets = text_bytes(texts)
-        for a, b in zip(offsets[:-1], offsets[1:]):
-            parts = stretches(data[a:b], length)
-            place = parts[0].view(np.uint64) >> np.uint64(64 - TABLE_BITS)
-            chosen = table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
-            found.append([p[chosen] for p in parts])
-        ends = np.cumsum([0, *(len(x[0]) for x in found)]).astype(np.int32)
-        columns = [np.concatenate([np.zeros(0, np.int64), *(x[k] for x in found)]) for k in range(5)]
-        kinds, names = [pa.int64()] * 2 + [pa.int32()] * 3, ["anchor", "stretch", "first", "last", "at"]
-        return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names))
+        values, counts = [], []
+        for _, data, offsets in slices(texts):
+            anchor, stretch, first, last, at, begins = stretches(data, offsets, length)
+            start = np.repeat(offsets[:-1], np.diff(begins))
+            spot = (first - start << 2 * _NEAR) + (last - first << _NEAR) + at - first
+            chosen = _may_repeat(anchor, again.value)
+            values.append(pa.StructArray.from_arrays([pa.array(x[chosen]) for x in (anchor, stretch, spot)], fields=list(kind)))
+            counts.append(np.diff(np.concatenate([[0], np.cumsum(chosen)])[begins]))
+        return _lists(values, counts, kind)
 
-    return F.arrow_udf(compute, f"array<{_STRETCH}>")(text)
+    return F.arrow_udf(compute, "array<struct<anchor:bigint,stretch:bigint,spot:bigint>>")(text)
 
 
 def _pieces_column(text: str, wanted: str, length: int) -> Column:
@@ -163,10 +176,9 @@ def _sorted_column(group: str, length: int) -> Column:
             out.append([
                 {"key": r["key"], "first": r["first"] + a, "last": r["first"] + b} for r, marked in zip(rows, found) if r["n"] == 1 for a, b in _runs(marked)
             ])
-        key = groups.type.value_type.field("key").type
-        return pa.array(out, pa.list_(pa.struct([("key", key), ("first", pa.int32()), ("last", pa.int32())])))
+        return pa.array(out, pa.list_(pa.struct([("key", pa.int64()), ("first", pa.int32()), ("last", pa.int32())])))
 
-    return F.arrow_udf(compute, f"array<struct<key:struct<id:string,hash:bigint>,{_RANGE}>>")(group)
+    return F.arrow_udf(compute, f"array<struct<key:bigint,{_RANGE}>>")(group)
 
 
 def _strings_column(left: str, right: str, length: int) -> Column:
@@ -184,27 +196,36 @@ def _strings_column(left: str, right: str, length: int) -> Column:
     return F.arrow_udf(compute, "array<bigint>")(left, right)
 
 
-def _cut_column(text: str, ranges: str, length: int) -> Column:
-    kind = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())])
+def _cut_column(text: str, marks: str, length: int, again) -> Column:
+    """Cut out the strings of all stretches that may repeat, but for those marked unique (``last`` is -1), and of the marked ranges."""
+    span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+    kind = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("spans", pa.list_(span)), ("kept", pa.binary())])
 
     def compute(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        data, offsets = text_bytes(texts)
-        ends, flat = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()]), lists.flatten()
-        first, last = (flat.field(k).to_numpy() for k in (0, 1))
-        out = []
-        for k, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-            own, change = slice(ends[k], ends[k + 1]), np.zeros(b - a + 1, np.int32)
-            if own.start == own.stop:
-                out.append((b - a, 0, [], data[a:b].tobytes()))
-                continue
-            np.add.at(change, first[own], 1)
-            np.add.at(change, last[own] + length, -1)
-            gone = np.cumsum(change)[:-1] > 0
-            spans = [{"start": s, "end": e + 1} for s, e in _runs(gone)]
-            out.append((b - a, int(gone.sum()), spans, data[a:b][~gone].tobytes()))
-        return pa.StructArray.from_arrays([pa.array([r[i] for r in out], f.type) for i, f in enumerate(kind)], fields=list(kind))
-
-    return F.arrow_udf(compute, "struct<n_bytes:bigint,n_removed:bigint,spans:array<struct<start:bigint,end:bigint>>,kept:binary>")(text, ranges)
+        out = [pa.array([], kind)]
+        for row, data, offsets in slices(texts):
+            own, n = lists.slice(row, len(offsets) - 1), len(offsets) - 1
+            flat, start = own.flatten(), np.repeat(offsets[:-1], own.value_lengths().fill_null(0).to_numpy())
+            first, last = flat.field(0).to_numpy() + start, flat.field(1).to_numpy()
+            anchor, _, begin, end = stretches(data, offsets, length)[:4]
+            chosen = _may_repeat(anchor, again.value) & ~np.isin(begin, first[last < 0])
+            begin = np.concatenate([begin[chosen], first[last >= 0]])
+            end = np.concatenate([end[chosen], (last + start)[last >= 0]]) + length
+            size = len(data) + 1
+            gone = (np.bincount(begin, minlength=size) - np.bincount(end, minlength=size)).cumsum()[:-1] > 0
+            edge = np.zeros(size, bool)
+            edge[offsets] = True
+            opens = np.flatnonzero(gone & (edge[:-1] | ~np.concatenate([[False], gone[:-1]])[: len(gone)]))
+            closes = np.flatnonzero(gone & (edge[1:] | ~np.concatenate([gone[1:], [False]])[: len(gone)])) + 1
+            counts, removed = np.diff(np.searchsorted(opens, offsets)), np.diff(np.concatenate([[0], np.cumsum(gone)])[offsets])
+            shift = np.repeat(offsets[:-1], counts)
+            spans = pa.StructArray.from_arrays([pa.array(opens - shift), pa.array(closes - shift)], fields=list(span))
+            kept = np.concatenate([[0], np.cumsum(np.diff(offsets) - removed)]).astype(np.int32)
+            kept = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(kept), pa.py_buffer(data[~gone].tobytes())])
+            out.append(pa.StructArray.from_arrays([pa.array(np.diff(offsets)), pa.array(removed), _lists([spans], [counts], span), kept], fields=list(kind)))
+        return pa.concat_arrays(out)
+
+    return F.arrow_udf(compute, "struct<n_bytes:bigint,n_removed:bigint,spans:array<struct<start:bigint,end:bigint>>,kept:binary>")(text, marks)
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", key: str = "doc_id", group: int = GROUP) -> tuple[DataFrame, str]:
@@ -218,12 +239,15 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", key:
     repeat each other, so they lose what is long enough.
 
     Strings are told apart by 64-bit hashes where stretches are equal or
-    their anchors are, and by their bytes around the anchor elsewhere.
+    their anchors are, and by their bytes around the anchor elsewhere.  Texts
+    are told apart by a 64-bit hash of key and text.
     """
+    if not 2 <= length <= 2**_NEAR:
+        raise ValueError(f"length must be from 2 to {2**_NEAR}, not {length}")
     spark = docs.sparkSession
     ship_package(spark)
     name = free_name(docs, "repeats")
-    own = F.struct(F.col(key).cast("string").alias("id"), F.xxhash64(text).alias("hash"))
+    own = F.xxhash64(key, text)
     texts = docs.select(own.alias("key"), F.col(text).alias("text"))
 
     anchors = texts.select(F.explode(_anchors_column("text", length)).alias("anchor")).groupBy("anchor").count().where("count > 1")
@@ -235,16 +259,23 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", key:
         table[(r["part"] - 1) * 4096 : r["part"] * 4096] = np.frombuffer(r["bits"], np.uint8)
     again = spark.sparkContext.broadcast(table)
 
-    places = stored(texts.select("key", F.explode(_stretches_column("text", length, again)).alias("s")).select("key", "s.*"), "stretches")
-    one = F.min(F.struct("key", "first", "last", "at")).alias("one")
-    kinds = stored(places.groupBy("anchor", "stretch").agg(F.count("*").alias("n"), one), "stretch-counts")
-    equal = places.join(kinds.where("n > 1").select("anchor", "stretch"), ["anchor", "stretch"]).select("key", "first", "last")
+    # Both firsts come from the same row.  Only stretches that occur once are sent back to their texts.
+    places = texts.select("key", F.explode(_stretches_column("text", length, again)).alias("s")).select("key", "s.*")
+    kinds = places.groupBy("anchor", "stretch").agg(F.count("*").alias("n"), F.first("key").alias("key"), F.first("spot").alias("spot"))
+    kinds = stored(kinds.drop("stretch"), "stretches")
+    spot = {
+        "first": F.shiftright("spot", 2 * _NEAR).cast("int"),
+        "last": (F.shiftright("spot", 2 * _NEAR) + F.shiftright("spot", _NEAR).bitwiseAND(2**_NEAR - 1)).cast("int"),
+        "at": (F.shiftright("spot", 2 * _NEAR) + F.col("spot").bitwiseAND(2**_NEAR - 1)).cast("int"),
+    }
 
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 AND least = 1")
-    wanted = kinds.join(mixed.select("anchor", "kinds"), "anchor").select("anchor", "kinds", "n", "one.*")
-    lists = wanted.groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "last", "at", "n")).alias("wanted"))
-    pieces = texts.dropDuplicates(["key"]).join(lists, "key").select("key", F.explode(_pieces_column("text", "wanted", length)).alias("p")).select("key", "p.*")
-    pieces = stored(pieces.join(mixed.select("anchor", "kinds"), "anchor"), "pieces")
+    mixed = stored(mixed.select("anchor", "kinds"), "mixed-anchors")
+    lists = kinds.join(mixed, "anchor", "left_semi").withColumns(spot)
+    lists = stored(lists.groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "last", "at", "n")).alias("wanted")), "wanted")
+    pieces = texts.join(likely(lists, "key"), prefix("key") == F.col("_prefix"), "left_semi").join(lists, "key")
+    pieces = pieces.select("key", F.explode(_pieces_column("text", "wanted", length)).alias("p")).select("key", "p.*")
+    pieces = stored(pieces.join(mixed, "anchor"), "pieces")
     few = pieces.where(F.col("kinds") <= group).groupBy("anchor").agg(F.collect_list(F.struct("key", "first", "last", "n", "left", "right")).alias("g"))
     few = few.select(F.explode(_sorted_column("g", length)).alias("r")).select("r.*")
     many = pieces.where(F.col("kinds") > group)
@@ -252,6 +283,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", key:
     shared = many.groupBy("anchor", "string").count().where("count > 1").drop("count")
     many = many.where("n = 1").join(shared, ["anchor", "string"]).select("key", F.expr("first + i AS first"), F.expr("first + i AS last"))
 
-    ranges = stored(equal.unionByName(few).unionByName(many), "repeats").groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    ranges = ranges.select(F.struct("*").alias(late := free_name(docs, "late")))
-    return docs.join(ranges, own == F.col(late)["key"], "left").withColumn(name, _cut_column(text, f"{late}.ranges", length)).select(*docs.columns, name), name
+    unique = kinds.where("n = 1").select("key", spot["first"].alias("first"), F.lit(-1).alias("last"))
+    marks = unique.unionByName(few).unionByName(many).groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("marks"))
+    marks = marks.select(F.struct("*").alias(late := free_name(docs, "late")))
+    rows = docs.join(marks, own == F.col(late)["key"], "left")
+    return rows.withColumn(name, _cut_column(text, f"{late}.marks", length, again)).select(*docs.columns, name), name
