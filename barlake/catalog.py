@@ -426,7 +426,7 @@ def staging_insert_new(spark, base, root=None) -> DataFrame:
     """Per source: clean candidates, inserted and already staged; inserts appended."""
     root = root or scratch_path(spark, "staging-insert")
     load = _load(spark, base, root)
-    return lake_plan.staging_insert_counts(load.reports["cleaning"].clean, T.staged_quotes(spark, base))
+    return lake_plan.insert_counts(load.reports["cleaning"].clean, load.output, "already_present")
 
 
 def late_arrivals(spark, base) -> DataFrame:
@@ -447,13 +447,12 @@ def curated_insert_new(spark, base, root=None) -> DataFrame:
     """Per source: candidate documents after a staging load, inserted and duplicates."""
     root = root or scratch_path(spark, "curated-insert")
     staged = T.staged_quotes(spark, base)
-    load = _load(spark, base, root)
+    _load(spark, base, root)
     existing = S.curated_documents(_curated(spark, base), run_time(None))
+    existing = existing.unionByName(S.read_or_empty(spark, f"{root.rstrip('/')}/curated", CURATED))
     candidates = I.technical_features(S.staging_table(spark, staged, root))
-    counts = lake_plan.curated_insert_counts(candidates, existing)
     added = lake_plan.staging_to_curated(S.staging_table(spark, staged, root), existing, root, run_time(None))
-    _ = (load, added)
-    return counts
+    return lake_plan.insert_counts(candidates, added.output, "duplicates")
 
 
 def curated_read(spark, base, tickers=None, root=None) -> DataFrame:

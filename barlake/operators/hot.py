@@ -89,11 +89,12 @@ def _parsed_posts(posts: DataFrame) -> DataFrame:
     return posts.select(
         "request_id",
         "endpoint",
+        F.try_parse_json("body").isNull().alias("_bad_json"),
         F.from_json("body", _POST, {"columnNameOfCorruptRecord": "_corrupt_record"}).alias("p"),
     ).select(
         "request_id",
         "endpoint",
-        (F.col("p").isNull() | F.col("p._corrupt_record").isNotNull()).alias("_bad_json"),
+        F.col("_bad_json"),
         F.col("p.data.quotes").alias("quotes"),
     )
 
@@ -379,7 +380,7 @@ def _replay_rows(rows, rule: str):
                 state[(d, "ingest")] = (c, v)
             _trim(state)
         for (d, src), (c, v) in sorted(state.items()):
-            yield ("state", None, None, None, ticker, d, src, None, None, None, c, v, None)
+            yield ("state", -1, -1, None, ticker, d, src, None, None, None, c, v, None)
 
 
 def _trim(state: dict) -> None:
@@ -429,8 +430,9 @@ def seed_state(curated: DataFrame) -> DataFrame:
     )
     return top.select(
         F.lit("state").alias("kind"),
-        F.lit(None).cast("long").alias("request_id"),
-        F.lit(None).cast("int").alias("position"),
+        # Not null: pandas would turn a column of ids with gaps into floats.
+        F.lit(-1).cast("long").alias("request_id"),
+        F.lit(-1).alias("position"),
         F.lit(None).cast("string").alias("endpoint"),
         "ticker",
         "quote_date",

@@ -20,6 +20,7 @@ from barlake.operators import model as M
 from barlake.operators import reports as R
 from barlake.functions.text import normalize_ticker_list
 from barlake.schemas import ANOMALY, CURATED, FEATURES, KEY, STAGING
+from barlake.session import cut_lineage
 from barlake.sources import envelopes as E
 from barlake.sources import store as S
 
@@ -56,7 +57,8 @@ def load_raw_to_staging(
     csv, api = _feeds(csv_rows, api_payloads, sources)
     cleaning = C.Cleaning(csv, api)
     existing = S.staging_table(spark, staged_seed, root)
-    inserted = S.unseen(S.staging_rows(cleaning.clean, loaded_at), existing).persist()
+    # Fixed before the append: a plan that reads staging would then find every key present.
+    inserted = cut_lineage(S.unseen(S.staging_rows(cleaning.clean, loaded_at), existing))
     paths = {}
     if write:
         paths["staging"] = f"{root.rstrip('/')}/staging"
@@ -76,13 +78,13 @@ def load_raw_to_staging(
     )
 
 
-def staging_insert_counts(clean: DataFrame, existing: DataFrame) -> DataFrame:
-    """Per source: candidates, inserted (key not staged) and already present."""
-    marked = clean.select(*KEY).join(existing.select(*KEY).withColumn("_seen", F.lit(True)), KEY, "left")
+def insert_counts(candidates: DataFrame, inserted: DataFrame, rest: str) -> DataFrame:
+    """Per source: candidates, those just inserted, and the others under the name ``rest``."""
+    marked = candidates.select(*KEY).join(inserted.select(*KEY).withColumn("_new", F.lit(True)), KEY, "left")
     return marked.groupBy("source").agg(
         F.count(F.lit(1)).alias("candidates"),
-        F.count_if(F.col("_seen").isNull()).alias("inserted"),
-        F.count_if(F.col("_seen").isNotNull()).alias("already_present"),
+        F.count_if(F.col("_new").isNotNull()).alias("inserted"),
+        F.count_if(F.col("_new").isNull()).alias(rest),
     )
 
 
@@ -94,7 +96,7 @@ def staging_to_curated(staged: DataFrame, existing: DataFrame | None, root: str
     spark = staged.sparkSession
     docs = S.curated_documents(I.technical_features(staged), computed_at)
     stored = existing if existing is not None else S.read_or_empty(spark, f"{root.rstrip('/')}/curated" if root else None, CURATED)
-    added = S.unseen(docs, stored).persist()
+    added = cut_lineage(S.unseen(docs, stored))
     paths = {}
     if root:
         paths["curated"] = f"{root.rstrip('/')}/curated"
@@ -107,16 +109,6 @@ def staging_to_curated(staged: DataFrame, existing: DataFrame | None, root: str
     )
 
 
-def curated_insert_counts(candidates: DataFrame, existing: DataFrame) -> DataFrame:
-    """Per source: candidate documents, inserted (key not curated) and duplicates."""
-    marked = candidates.select(*KEY).join(existing.select(*KEY).withColumn("_seen", F.lit(True)), KEY, "left")
-    return marked.groupBy("source").agg(
-        F.count(F.lit(1)).alias("candidates"),
-        F.count_if(F.col("_seen").isNull()).alias("inserted"),
-        F.count_if(F.col("_seen").isNotNull()).alias("duplicates"),
-    )
-
-
 def _selected(tickers) -> Column | None:
     wanted = normalize_ticker_list(tickers)
     if wanted is None:

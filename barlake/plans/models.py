@@ -76,7 +76,8 @@ def fit_anomaly_model(
     weights, biases = fit.weights(), fit.biases()
     errors = M.with_score(vectors, mean, scale, weights, biases).select("score").persist()
     threshold = Q.interpolated_quantile(errors, "score", 1.0 - contamination)
-    last = models.agg(F.max("version")).first()[0]
+    saved = S.read_or_empty(spark, f"{root.rstrip('/')}/models", MODEL)
+    last = models.select("version").unionByName(saved.select("version")).agg(F.max("version")).first()[0]
     version = int(last or 0) + 1
     model = M.Model(
         version=version,

@@ -25,6 +25,7 @@ from barlake.operators import cleaning as C
 from barlake.operators import indicators as I
 from barlake.operators import model as M
 from barlake.schemas import ANOMALY, CURATED, KEY, SERIES, STAGING
+from barlake.session import cut_lineage
 from barlake.sources import envelopes as E
 from barlake.sources import store as S
 
@@ -52,22 +53,22 @@ class ApiRefresh:
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         loaded_at = dt.datetime.now(dt.timezone.utc)
         clean = C.Cleaning(None, E.flatten_envelopes(batch.select("object_key", "body"))).clean
-        inserted = S.unseen(S.staging_rows(clean, loaded_at), self.staging()).persist()
+        rows = cut_lineage(S.staging_rows(clean, loaded_at))
+        S.append(cut_lineage(S.unseen(rows, self.staging())), self.staging_path, ["source"])
+        # A batch that was stopped half-way finds its rows staged: all rows of the batch that the stream staged go on.
+        inserted = cut_lineage(rows.join(self.inserted_rows().select(*KEY), KEY, "left_semi"))
         if inserted.isEmpty():
-            inserted.unpersist()
             return
-        S.append(inserted, self.staging_path, ["source"])
         touched = inserted.select(*SERIES).distinct()
         series = self.staging().join(touched, SERIES, "left_semi")
         features = I.technical_features(series).join(inserted.select(*KEY), KEY, "left_semi")
-        docs = S.unseen(S.curated_documents(features, loaded_at), self.curated()).persist()
-        S.append(docs, self.curated_path, ["source"])
+        docs = cut_lineage(S.curated_documents(features, loaded_at))
+        S.append(cut_lineage(S.unseen(docs, self.curated())), self.curated_path, ["source"])
         scored = M.score_with_model(M.model_features(S.flatten_documents(docs)), self.model)
         flags = M.flag(scored.select(*KEY, "score"), self.model, loaded_at)
-        S.append(flags.select(*KEY, F.struct("score", "is_anomaly", "threshold", "scored_at").cast(ANOMALY).alias("anomaly")),
-                 self.flags_path)
-        docs.unpersist()
-        inserted.unpersist()
+        flags = flags.select(*KEY, F.struct("score", "is_anomaly", "threshold", "scored_at").cast(ANOMALY).alias("anomaly"))
+        known = S.read_or_empty(self.spark, self.flags_path, flags.schema)
+        S.append(cut_lineage(S.unseen(flags, known)), self.flags_path)
 
     def run(self, source_glob: str, checkpoint: str, max_files_per_trigger: int | None = None):
         """Process every available payload file, then stop (``availableNow``)."""

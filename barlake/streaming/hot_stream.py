@@ -17,6 +17,8 @@ The 'ingest' table is the last logged document per (ticker, quote_date).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +26,7 @@ from pyspark.sql import types as T
 from barlake.operators import hot as H
 from barlake.operators import model as M
 from barlake.plans import hot_ingest as P
-from barlake.session import ship_package
+from barlake.session import cut_lineage, ship_package
 
 LOG_COLUMNS = [*P.DOC_COLUMNS, "request_id", "position", "origin"]
 
@@ -48,7 +50,16 @@ class HotStream:
             raise
 
     def done(self) -> DataFrame:
-        return self._read(self.done_path, "request_id bigint")
+        """Finished posts, each with the attempt that processed it: the last thing that a micro-batch writes."""
+        return self._read(self.done_path, "request_id bigint, attempt string")
+
+    def _finished(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without what micro-batches wrote that were stopped before their end."""
+        return rows.join(self.done().select("attempt").distinct(), "attempt", "left_semi").drop("attempt")
+
+    def rejected(self) -> DataFrame:
+        """Verdicts on the rejected posts."""
+        return self._finished(self.spark.read.parquet(self.rejected_path))
 
     def log(self) -> DataFrame:
         schema = T.StructType(
@@ -57,10 +68,10 @@ class HotStream:
                 ("open", T.DoubleType()), ("high", T.DoubleType()), ("low", T.DoubleType()), ("close", T.DoubleType()),
                 ("volume", T.LongType()), *[(f, T.DoubleType()) for f in P.DOC_COLUMNS[8:16]],
                 ("score", T.DoubleType()), ("is_anomaly", T.BooleanType()), ("threshold", T.DoubleType()),
-                ("request_id", T.LongType()), ("position", T.IntegerType()), ("origin", T.StringType()),
+                ("request_id", T.LongType()), ("position", T.IntegerType()), ("origin", T.StringType()), ("attempt", T.StringType()),
             ]]
         )
-        return self._read(self.log_path, schema).dropDuplicates(["request_id", "position"])
+        return self._finished(self._read(self.log_path, schema))
 
     def ingest_table(self) -> DataFrame:
         """The 'ingest' rows: the last logged document per (ticker, quote_date)."""
@@ -70,13 +81,13 @@ class HotStream:
         )
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
-        posts = batch.join(self.done(), "request_id", "left_anti").persist()
+        posts = cut_lineage(batch.join(self.done(), "request_id", "left_anti"))
         if posts.isEmpty():
-            posts.unpersist()
             return
+        attempt = F.lit(uuid.uuid4().hex).alias("attempt")
         checked = H.checked_quotes(posts)
         verdicts = H.validate_posts(posts, checked).persist()
-        verdicts.where(~F.col("accepted")).write.mode("append").parquet(self.rejected_path)
+        verdicts.where(~F.col("accepted")).select("*", attempt).write.mode("append").parquet(self.rejected_path)
         P.write_archives(posts, self.root)
         quotes = H.accepted_quotes(posts, checked, verdicts)
         history = self.curated.select("ticker", "quote_date", "source", "close", "volume").unionByName(
@@ -87,10 +98,9 @@ class HotStream:
         processed = P.replay(quotes, history, "endpoint")
         scored = M.score_with_model(processed, self.model).withColumn("threshold", F.lit(self.model.threshold))
         docs = H.hot_documents(scored)
-        docs.select(*LOG_COLUMNS).write.mode("append").parquet(self.log_path)
-        posts.select("request_id").write.mode("append").parquet(self.done_path)
+        docs.select(*LOG_COLUMNS, attempt).write.mode("append").parquet(self.log_path)
+        posts.select("request_id", attempt).coalesce(1).write.mode("append").parquet(self.done_path)
         verdicts.unpersist()
-        posts.unpersist()
 
     def run(self, source_glob: str, schema, checkpoint: str, max_files_per_trigger: int | None = None):
         ship_package(self.spark)
