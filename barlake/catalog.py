@@ -382,23 +382,23 @@ def hot_documents(spark: SparkSession, base: str, version=None) -> DataFrame:
     return H.hot_documents(scored)
 
 
-def _hot_run(spark: SparkSession, base: str, rule: str):
+def _hot_run(spark: SparkSession, base: str, rule: str, root: str | None):
     model = M.select_model(T.model_versions(spark, base))
-    return hot_plan.ingest(T.hot_posts(spark, base), _curated(spark, base), model, rule)
+    return hot_plan.serve(T.hot_posts(spark, base), _curated(spark, base), model, rule, root or scratch_path(spark, "hot-ingest"))
 
 
-def hot_ingest_fast(spark: SparkSession, base: str) -> DataFrame:
+def hot_ingest_fast(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Every post as one snapshot batch, in request order; the 'ingest' rows after all posts."""
-    return _hot_run(spark, base, "snapshot").upserts
+    return _hot_run(spark, base, "snapshot", root).upserts
 
 
-def hot_ingest_sequential(spark: SparkSession, base: str) -> DataFrame:
+def hot_ingest_sequential(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Every post quote by quote, in request order; the 'ingest' rows after all posts."""
-    return _hot_run(spark, base, "sequential").upserts
+    return _hot_run(spark, base, "sequential", root).upserts
 
 
-def hot_summary(spark: SparkSession, base: str) -> DataFrame:
-    return _hot_run(spark, base, "snapshot").summary
+def hot_summary(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    return _hot_run(spark, base, "snapshot", root).summary
 
 
 def hot_archive(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:

@@ -12,10 +12,9 @@ Two ingest rules exist:
 * **sequential** (``/ingest``): each accepted quote enters the history of
   the next quotes of its ticker, within the batch too.
 
-Across batches both are ordered by ``request_id``.  The ordered replay runs
-per ticker in ``mapInPandas`` over partitions hashed on the ticker and
-sorted, with a state of at most 20 points, over rounds of request ids, so
-no task ever holds more than one round of one ticker's quotes.
+Across batches both are ordered by ``request_id``.  The ordered replay is one
+``mapInPandas`` pass over partitions hashed on the ticker and sorted, which
+keeps at most 20 points of the current ticker and 20 of the current request.
 """
 
 from __future__ import annotations
@@ -317,161 +316,98 @@ def _np_vector(closes, volumes, o, h, lo, c, v):
     return [c / c20 - 1, std_r, rsi / 100.0, vr, (h - lo) / c, o / c20 - 1, ma5 / ma20, c / ma20]
 
 
-REPLAY_OUT = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("request_id", T.LongType()),
-        T.StructField("position", T.IntegerType()),
-        T.StructField("endpoint", T.StringType()),
-        T.StructField("ticker", T.StringType()),
-        T.StructField("quote_date", T.TimestampNTZType()),
-        T.StructField("source", T.StringType()),
-        T.StructField("open", T.DoubleType()),
-        T.StructField("high", T.DoubleType()),
-        T.StructField("low", T.DoubleType()),
-        T.StructField("close", T.DoubleType()),
-        T.StructField("volume", T.LongType()),
-        T.StructField("x", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-_REPLAY_COLS = [f.name for f in REPLAY_OUT.fields]
+_REPLAY_FIELDS = [
+    T.StructField("request_id", T.LongType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("endpoint", T.StringType()),
+    T.StructField("ticker", T.StringType()),
+    T.StructField("quote_date", T.TimestampNTZType()),
+    *[T.StructField(c, T.DoubleType()) for c in ["open", "high", "low", "close"]],
+    T.StructField("volume", T.LongType()),
+]
+REPLAY_OUT = T.StructType([*_REPLAY_FIELDS, T.StructField("x", T.ArrayType(T.DoubleType()))])
 
 
-def _replay_rows(rows, rule: str):
-    """Replay the rows of one partition, sorted by ticker with state rows first.
-
-    ``rows`` is a dict of column lists.  Yields output tuples in
-    ``REPLAY_OUT`` order: one per processed quote, then the final state.
-    """
-    n = len(rows["ticker"])
-    i = 0
-    while i < n:
-        ticker = rows["ticker"][i]
-        state = {}
-        while i < n and rows["ticker"][i] == ticker and rows["kind"][i] == "state":
-            state[(rows["quote_date"][i], rows["source"][i])] = (float(rows["close"][i]), int(rows["volume"][i]))
-            i += 1
-        _trim(state)
-        while i < n and rows["ticker"][i] == ticker:
-            rid = rows["request_id"][i]
-            snapshot = rule == "snapshot" or (rule == "endpoint" and rows["endpoint"][i] != "/ingest")
-            keys = sorted(state)
-            closes = [state[k][0] for k in keys]
-            volumes = [state[k][1] for k in keys]
-            pending = []
-            while i < n and rows["ticker"][i] == ticker and rows["request_id"][i] == rid:
-                if not snapshot:
-                    keys = sorted(state)
-                    closes = [state[k][0] for k in keys]
-                    volumes = [state[k][1] for k in keys]
-                o, h, lo, c, v = (rows[f][i] for f in ("open", "high", "low", "close", "volume"))
-                x = _np_vector(closes, volumes, o, h, lo, c, v)
-                if x is not None:
-                    d = rows["quote_date"][i]
-                    yield ("quote", rid, rows["position"][i], rows["endpoint"][i], ticker, d, "ingest", o, h, lo, c, v, x)
-                    if snapshot:
-                        pending.append((d, float(c), int(v)))
-                    else:
-                        state[(d, "ingest")] = (float(c), int(v))
-                        _trim(state)
-                i += 1
-            for d, c, v in pending:
-                state[(d, "ingest")] = (c, v)
-            _trim(state)
-        for (d, src), (c, v) in sorted(state.items()):
-            yield ("state", -1, -1, None, ticker, d, src, None, None, None, c, v, None)
-
-
-def _trim(state: dict) -> None:
+def _trim(points: dict) -> None:
     """Keep only the 20 latest keys; older ones can never re-enter the history."""
-    if len(state) > HISTORY:
-        for k in sorted(state)[: len(state) - HISTORY]:
-            del state[k]
+    for key in sorted(points)[:-HISTORY]:
+        del points[key]
 
 
 def _replay_partitions(rule: str):
-    """``mapInPandas`` body: replay each ticker of a sorted partition.
+    """``mapInPandas`` body: replay the tickers of a partition sorted by ticker and request.
 
-    Arrow batches may cut a ticker in two, so the last ticker of a batch is
-    carried into the next one; memory holds one batch plus one ticker.
+    History points of a ticker (rows with a source) come before its quotes.
+    Between rows, and so between Arrow batches, only the current ticker's 20
+    latest points and those pending from the current request are kept.
     """
 
     def run(batches):
-        carry = None
+        ticker, request, points, pending = None, None, {}, {}
         for pdf in batches:
-            if carry is not None and len(carry):
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if not len(pdf):
-                continue
-            last = pdf["ticker"].iloc[-1]
-            tail = (pdf["ticker"] == last).to_numpy()
-            carry = pdf[tail]
-            done = pdf[~tail]
-            if len(done):
-                yield _to_frame(done, rule)
-        if carry is not None and len(carry):
-            yield _to_frame(carry, rule)
+            done = []
+            columns = [pdf[f.name].tolist() for f in _REPLAY_FIELDS]
+            for source, (rid, position, endpoint, name, day, o, h, lo, c, v) in zip(pdf["source"], zip(*columns)):
+                if name != ticker:
+                    ticker, request, points, pending = name, None, {}, {}
+                if source is not None:
+                    points[day, source] = (c, v)
+                    continue
+                if rid != request:
+                    points.update(pending)
+                    _trim(points)
+                    request, pending = rid, {}
+                history = [points[key] for key in sorted(points)]
+                x = _np_vector([p[0] for p in history], [p[1] for p in history], o, h, lo, c, v)
+                if x is None:
+                    continue
+                done.append((rid, position, endpoint, name, day, o, h, lo, c, v, x))
+                seen_at_once = rule == "sequential" or (rule == "endpoint" and endpoint == "/ingest")
+                changed = points if seen_at_once else pending
+                changed[day, "ingest"] = (c, v)
+                _trim(changed)
+            if done:
+                yield pd.DataFrame(done, columns=REPLAY_OUT.fieldNames())
 
     return run
 
 
-def _to_frame(pdf: pd.DataFrame, rule: str) -> pd.DataFrame:
-    rows = {c: pdf[c].tolist() for c in _REPLAY_COLS}
-    rows["quote_date"] = list(pdf["quote_date"])
-    return pd.DataFrame(list(_replay_rows(rows, rule)), columns=_REPLAY_COLS)
-
-
-def seed_state(curated: DataFrame) -> DataFrame:
-    """The 20 latest curated points of every ticker, as replay state rows."""
+def latest_points(curated: DataFrame) -> DataFrame:
+    """The 20 latest curated points of every ticker, in the layout of the replay."""
     w = Window.partitionBy("ticker").orderBy(F.desc("quote_date"), F.desc("source"))
     top = curated.select("ticker", "quote_date", "source", "close", "volume", F.row_number().over(w).alias("_r")).where(
         F.col("_r") <= HISTORY
     )
     return top.select(
-        F.lit("state").alias("kind"),
+        "source",
         # Not null: pandas would turn a column of ids with gaps into floats.
         F.lit(-1).cast("long").alias("request_id"),
         F.lit(-1).alias("position"),
         F.lit(None).cast("string").alias("endpoint"),
         "ticker",
         "quote_date",
-        "source",
         *[F.lit(None).cast("double").alias(c) for c in ["open", "high", "low"]],
         F.col("close").cast("double").alias("close"),
         F.col("volume").cast("long").alias("volume"),
-        F.lit(None).cast(T.ArrayType(T.DoubleType())).alias("x"),
     )
 
 
-def replay_round(quotes: DataFrame, state: DataFrame, rule: str) -> DataFrame:
-    """Replay one round of accepted quotes per ticker against the carried state.
+def replay(quotes: DataFrame, curated: DataFrame, rule: str) -> DataFrame:
+    """Quotes that have a model vector ``x`` after an ordered replay against ``curated``.
 
-    Returns processed quotes (kind 'quote', with vector ``x``) and the new
-    state (kind 'state', at most 20 points per ticker).
+    ``rule`` is 'snapshot', 'sequential' or 'endpoint' (each post by its own
+    endpoint's rule).  One pass over partitions hashed on the ticker; a
+    ticker's quotes depend on each other, so one task streams them in order.
     """
-    q = quotes.select(
-        F.lit("quote").alias("kind"),
-        F.col("request_id").cast("long"),
-        F.col("position").cast("int"),
-        "endpoint",
-        "ticker",
-        "quote_date",
-        F.lit("ingest").alias("source"),
-        *[F.col(c).cast("double") for c in ["open", "high", "low", "close"]],
-        F.col("volume").cast("long"),
-        F.lit(None).cast(T.ArrayType(T.DoubleType())).alias("x"),
+    pushed = quotes.select(
+        F.lit(None).cast("string").alias("source"), *[F.col(f.name).cast(f.dataType) for f in _REPLAY_FIELDS]
     )
-    touched = q.select("ticker").distinct()
-    st = state.join(touched, "ticker", "left_semi").select(*_REPLAY_COLS)
-    untouched = state.join(touched, "ticker", "left_anti").select(*_REPLAY_COLS)
     ordered = (
-        q.unionByName(st)
+        pushed.unionByName(latest_points(curated))
         .repartition("ticker")
-        .sortWithinPartitions("ticker", F.desc("kind"), "request_id", "position")
+        .sortWithinPartitions("ticker", F.col("source").isNull(), "request_id", "position")
     )
-    replayed = ordered.mapInPandas(_replay_partitions(rule), REPLAY_OUT)
-    return replayed.unionByName(untouched)
+    return ordered.mapInPandas(_replay_partitions(rule), REPLAY_OUT)
 
 
 def quote_key() -> list[str]:

@@ -10,7 +10,8 @@ Posts arrive as a file stream.  Each micro-batch, in ``foreachBatch``:
 4. replays accepted quotes per ticker in request order, each post by its own
    endpoint's rule, against the curated history plus the 'ingest' rows
    written so far, and scores the quotes that have a vector;
-5. appends the scored documents to the ingest log and marks the posts done.
+5. appends the scored documents to the ingest log and each batch's summary,
+   and marks the posts done.
 
 The 'ingest' table is the last logged document per (ticker, quote_date).
 """
@@ -40,6 +41,7 @@ class HotStream:
         self.log_path = f"{self.root}/ingest_log"
         self.done_path = f"{self.root}/posts_done"
         self.rejected_path = f"{self.root}/posts_rejected"
+        self.summary_path = f"{self.root}/batch_summary"
 
     def _read(self, path: str, schema: str) -> DataFrame:
         try:
@@ -61,6 +63,10 @@ class HotStream:
         """Verdicts on the rejected posts."""
         return self._finished(self.spark.read.parquet(self.rejected_path))
 
+    def summary(self) -> DataFrame:
+        """Per accepted batch: received, processed, skipped and anomalies."""
+        return self._finished(self.spark.read.parquet(self.summary_path))
+
     def log(self) -> DataFrame:
         schema = T.StructType(
             [T.StructField(c, t) for c, t in [
@@ -95,10 +101,11 @@ class HotStream:
         )
         touched = quotes.select("ticker").distinct()
         history = history.join(touched, "ticker", "left_semi")
-        processed = P.replay(quotes, history, "endpoint")
+        processed = cut_lineage(H.replay(quotes, history, "endpoint"))
         scored = M.score_with_model(processed, self.model).withColumn("threshold", F.lit(self.model.threshold))
         docs = H.hot_documents(scored)
         docs.select(*LOG_COLUMNS, attempt).write.mode("append").parquet(self.log_path)
+        H.batch_summary(quotes, docs).select("*", attempt).write.mode("append").parquet(self.summary_path)
         posts.select("request_id", attempt).coalesce(1).write.mode("append").parquet(self.done_path)
         verdicts.unpersist()
 

@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import random
 
 import pytest
 
@@ -122,3 +123,48 @@ def test_archive_keeps_every_quote(spark, tmp_path):
     rows = hot_ingest.read_archives(spark, path).collect()
     assert [(r["request_id"], r["quotes"]) for r in rows] == [(7, 2)]
     assert json.loads(rows[0]["body"]) == {"quotes": [quote("GLD", "2020-02-10"), quote("zzz", "2020-02-10")]}
+
+
+@pytest.mark.parametrize("rule", ["snapshot", "sequential", "endpoint"])
+def test_replay_of_a_long_ticker_matches_a_plain_one(spark, rule):
+    """One ticker over many small Arrow batches; request ids too large for floats."""
+    rng, first = random.Random(3), 2**53 + 1
+    start = dt.datetime(2020, 1, 1)
+    quotes = []
+    for rid in range(first, first + 40):
+        endpoint = rng.choice(["/ingest", "/ingest_fast"])
+        for position in range(rng.choice([1, 3, 30])):
+            close = 100 + rng.random()
+            day = start + dt.timedelta(days=rng.randrange(15, 80))
+            quotes.append((rid, position, endpoint, rng.choice(["GLD", "GLD", "NEW"]), day, close, close + 1, close - 1, close, rng.randrange(999)))
+    known = golden_history(spark)
+    points = {(r["quote_date"], r["source"]): r["close"] for r in known.collect()}
+    want, seen, request = [], dict(points), None
+    for rid, position, endpoint, ticker, day, *_, close, _volume in quotes:
+        if ticker != "GLD":
+            continue
+        if rid != request:
+            request, seen = rid, dict(points)
+        at_once = rule == "sequential" or (rule == "endpoint" and endpoint == "/ingest")
+        history = [c for _, c in sorted((points if at_once else seen).items())][-20:]
+        want.append((rid, position, close / history[-1] - 1, close / (sum(history[1:] + [close]) / 20)))
+        points[day, "ingest"] = close
+    schema = "request_id long, position int, endpoint string, ticker string, quote_date timestamp_ntz, open double, high double, low double, close double, volume long"
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        got = H.replay(spark.createDataFrame(quotes, schema).repartition(3), known, rule).orderBy("request_id", "position").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [(r["request_id"], r["position"]) for r in got] == [w[:2] for w in want]
+    assert [v for r in got for v in (r["x"][0], r["x"][7])] == pytest.approx([v for w in want for v in w[2:]])
+
+
+def test_served_batches_are_stored(spark, tmp_path):
+    posts = spark.createDataFrame([post(1, [quote("GLD", "2020-02-10"), quote("NEW", "2020-02-10")]), post(2, [])], POSTS)
+    root = str(tmp_path / "hot")
+    hot_ingest.serve(posts, golden_history(spark), _model(), "snapshot", root)
+    stored = {n: spark.read.parquet(f"{root}/{n}").collect() for n in ("ingest", "batch_summary", "posts_rejected")}
+    assert [(r["ticker"], r["request_id"]) for r in stored["ingest"]] == [("GLD", 1)]
+    assert [tuple(r)[:4] for r in stored["batch_summary"]] == [(1, 2, 1, 1)]
+    assert [(r["request_id"], r["reason"]) for r in stored["posts_rejected"]] == [(2, "empty_batch")]
+    assert [r["request_id"] for r in hot_ingest.read_archives(spark, f"{root}/source_api/ingest_archives").collect()] == [1]
