@@ -2,11 +2,11 @@
 
 ``percentile`` keeps every value of a group in one aggregation buffer, which
 does not hold for billions of scores.  :func:`order_statistics` instead
-narrows a band around the wanted ranks with ``percentile_approx`` (a merged
-Greenwald-Khanna summary of bounded size), counts exactly what lies below
-the band, and repeats until the band holds few enough distinct values to
-bring their counts to the driver.  Repeated values are pre-aggregated per
-value, so a value shared by a third of all rows is one row, not a hot task.
+encloses each wanted rank between estimates from ``percentile_approx`` (a
+merged summary of bounded size), counts exactly what lies below them, and
+repeats inside the enclosed band until an estimate is the value itself.  A
+pass is two aggregates without a shuffle of rows; only estimates and counts
+reach the driver, however often a value repeats.
 """
 
 from __future__ import annotations
@@ -16,89 +16,58 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Distinct values a band may hold before its value counts are collected.
-COLLECT_LIMIT = 50_000
-# Accuracy of each narrowing pass: rank error at most 1 / ACCURACY of the band.
+# Accuracy of each pass: rank error at most 1 / ACCURACY of the band.
 ACCURACY = 10_000
-MAX_PASSES = 12
 
 
-def order_statistics(values: DataFrame, column: str, ranks: list[int]) -> dict[int, float]:
+def order_statistics(values: DataFrame, column: str, ranks: list[int], n: int | None = None) -> dict[int, float]:
     """Values at the given 0-based ranks of ``column`` sorted ascending.
 
-    Nulls are ignored.  Ranks outside ``[0, n)`` raise ``ValueError``.  The
-    caller should pass a persisted or cheap input: each pass re-reads it.
+    Nulls are ignored; ``n`` is the number of other values, counted if not
+    given.  Ranks outside ``[0, n)`` raise ``ValueError``.  The caller should
+    pass a persisted or cheap input: each pass re-reads it.
     """
-    v = values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+    v = F.col(column).cast("double")
     wanted = sorted(set(int(r) for r in ranks))
-    if not wanted:
-        return {}
-    lo = hi = None  # inclusive band bounds; None means unbounded
-    below = 0  # values strictly below the band
-    for _ in range(MAX_PASSES):
-        band = v
-        if lo is not None:
-            band = band.where(F.col("v") >= F.lit(lo))
-        if hi is not None:
-            band = band.where(F.col("v") <= F.lit(hi))
-        counts = band.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-        small = counts.limit(COLLECT_LIMIT + 1).count() <= COLLECT_LIMIT
-        if small:
-            return _resolve(counts.orderBy("v").collect(), wanted, below)
-        m = band.count()
-        rel_lo = (wanted[0] - below) / max(m - 1, 1)
-        rel_hi = (wanted[-1] - below) / max(m - 1, 1)
-        margin = 3.0 / ACCURACY
-        q = [max(0.0, rel_lo - margin), min(1.0, rel_hi + margin)]
-        lo_new, hi_new = band.agg(
-            F.percentile_approx("v", F.array(*[F.lit(x) for x in q]), ACCURACY).alias("p")
-        ).first()["p"]
-        if q[0] == 0.0:
-            lo_new = None
-        if q[1] == 1.0:
-            hi_new = None
-        checks = band.agg(
-            F.count_if(F.col("v") < F.lit(lo_new)).alias("lt") if lo_new is not None else F.lit(0).alias("lt"),
-            F.count_if(F.col("v") <= F.lit(hi_new)).alias("le") if hi_new is not None else F.lit(m).alias("le"),
+    if n is None:
+        n = values.where(v.isNotNull()).count()
+    if wanted and not 0 <= wanted[0] <= wanted[-1] < n:
+        raise ValueError(f"ranks {wanted} are out of range (n = {n})")
+    found: dict[int, float] = {}
+    # Per rank: exclusive bounds of its band, and the values up to either end.
+    bands = {r: (None, None, 0, n) for r in wanted}
+    while bands:
+        estimates = []
+        for r, (low, high, below, upto) in bands.items():
+            inside = v.isNotNull()
+            if low is not None:
+                inside = inside & (v > F.lit(low))
+            if high is not None:
+                inside = inside & (v < F.lit(high))
+            place = (r - below + 0.5) / (upto - below)
+            around = [min(max(place + d / ACCURACY, 0.0), 1.0) for d in (-3, 0, 3)]
+            estimates.append(F.percentile_approx(F.when(inside, v), F.array(*map(F.lit, around)), ACCURACY))
+        pivots = [sorted(set(p)) for p in values.agg(*[e.alias(f"p{i}") for i, e in enumerate(estimates)]).first()]
+        distinct = sorted({p for ps in pivots for p in ps})
+        counts = values.agg(
+            *[F.count_if(v < F.lit(p)).alias(f"less{i}") for i, p in enumerate(distinct)],
+            *[F.count_if(v <= F.lit(p)).alias(f"upto{i}") for i, p in enumerate(distinct)],
         ).first()
-        lt, le = int(checks["lt"]), int(checks["le"])
-        # Keep a side only when it provably brackets the wanted ranks: fewer
-        # than the lowest wanted rank lie below ``lo_new`` and more than the
-        # highest lie at or below ``hi_new``.
-        keep_lo = lo_new is not None and below + lt <= wanted[0]
-        keep_hi = hi_new is not None and below + le > wanted[-1]
-        if not keep_lo and not keep_hi:
-            break
-        if keep_hi:
-            hi = hi_new
-        if keep_lo:
-            lo, below = lo_new, below + lt
-    # The band no longer narrows (a few values repeated very often): resolve
-    # from the value counts, which are few by construction.
-    band = v
-    if lo is not None:
-        band = band.where(F.col("v") >= F.lit(lo))
-    if hi is not None:
-        band = band.where(F.col("v") <= F.lit(hi))
-    counts = band.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    return _resolve(counts.orderBy("v").collect(), wanted, below)
-
-
-def _resolve(rows, wanted: list[int], below: int) -> dict[int, float]:
-    out: dict[int, float] = {}
-    cum = below
-    it = iter(wanted)
-    target = next(it, None)
-    for row in rows:
-        cum += int(row["c"])
-        while target is not None and target < cum:
-            if target < below:
-                raise ValueError(f"rank {target} is below the band")
-            out[target] = float(row["v"])
-            target = next(it, None)
-    if target is not None:
-        raise ValueError(f"rank {target} is out of range (n = {cum})")
-    return out
+        ends = dict(zip(distinct, zip(counts[: len(distinct)], counts[len(distinct) :])))
+        for (r, (low, high, below, upto)), ps in zip(list(bands.items()), pivots):
+            for p in ps:
+                less, reached = ends[p]
+                if less <= r < reached:
+                    found[r] = p
+                    del bands[r]
+                    break
+                if r < less:
+                    high, upto = p, less
+                    break
+                low, below = p, reached
+            if r in bands:
+                bands[r] = (low, high, below, upto)
+    return found
 
 
 def interpolated_quantile(values: DataFrame, column: str, q: float, n: int | None = None) -> float | None:
@@ -113,6 +82,6 @@ def interpolated_quantile(values: DataFrame, column: str, q: float, n: int | Non
         return None
     h = q * (n - 1)
     f, c = math.floor(h), math.ceil(h)
-    stats = order_statistics(values, column, [f, c])
+    stats = order_statistics(values, column, [f, c], n)
     a, b = stats[f], stats[c]
     return a + (h - f) * (b - a)

@@ -85,21 +85,15 @@ def training_sample(curated: DataFrame, sample_size: int = 100_000, seed: int =
     return ranked.where(F.col("rank") <= sample_size).select(*KEY, "rank")
 
 
-# Tied keys at the cut-off become a literal predicate up to this many;
-# beyond it they are ranked on the cluster and broadcast up to the second bound.
-MAX_LITERAL_TIES = 1_000
-MAX_BROADCAST_TIES = 1_000_000
-
-
 def sampled_rows(curated: DataFrame, sample_size: int = 100_000, seed: int = 42) -> tuple[DataFrame, int]:
     """The curated rows of :func:`training_sample`, with the sample size.
 
     Every row whose hash prefix lies below the cut-off is in the sample, so
     the rows are taken by a filter on the hash, not by joining the whole
     table with the sampled keys.  Only keys whose prefix equals the cut-off
-    need ranking; they are a handful (a 52-bit prefix rarely repeats), so
-    they normally join the filter as literals.  Copies of a sampled key all
-    come along, as with a join on the key.
+    need ranking; different keys rarely share a 52-bit prefix, so the filter
+    names them.  Copies of a sampled key all come along, as with a join on
+    the key.
     """
     if sample_size < 1:
         raise ValueError("sample_size must be positive")
@@ -110,21 +104,16 @@ def sampled_rows(curated: DataFrame, sample_size: int = 100_000, seed: int = 42)
         return curated, n
     cut = int(Q.order_statistics(hashed, "_p", [sample_size - 1])[sample_size - 1])
     below = hashed.where(F.col("_p") < F.lit(cut)).count()
-    ties = hashed.where(F.col("_p") == F.lit(cut)).select(*KEY, "_h")
+    ties = hashed.where(F.col("_p") == F.lit(cut)).groupBy("_h", *KEY).count().orderBy("_h", *KEY).collect()
+    types = {f.name: f.dataType for f in curated.schema.fields}
+    chosen = []
+    for tie in ties:
+        if below >= sample_size:
+            break
+        chosen.append(F.struct(*[F.lit(tie[k]).cast(types[k]).alias(k) for k in KEY]))
+        below += tie["count"]
     prefix = _hash_prefix(sample_hash(seed))
-    if ties.count() <= MAX_LITERAL_TIES:
-        tied = sorted(ties.collect(), key=lambda r: (r["_h"], *[r[k] for k in KEY]))[: sample_size - below]
-        types = {f.name: f.dataType for f in curated.schema.fields}
-        chosen = {tuple(r[k] for k in KEY) for r in tied}
-        literals = [F.struct(*[F.lit(v).cast(types[k]).alias(k) for k, v in zip(KEY, key)]) for key in sorted(chosen)]
-        in_tied = F.struct(*[F.col(k) for k in KEY]).isin(literals) if literals else F.lit(False)
-        rows = curated.where((prefix < F.lit(cut)) | ((prefix == F.lit(cut)) & in_tied))
-    else:
-        ranked = global_rank(ties, ["_h", *KEY]).where(F.col("rank") <= sample_size - below).select(*KEY).distinct()
-        ranked = F.broadcast(ranked) if ranked.count() <= MAX_BROADCAST_TIES else ranked
-        rows = curated.where(prefix < F.lit(cut)).unionByName(
-            curated.where(prefix == F.lit(cut)).join(ranked, KEY, "left_semi")
-        )
+    rows = curated.where((prefix < F.lit(cut)) | ((prefix == F.lit(cut)) & F.struct(*[F.col(k) for k in KEY]).isin(chosen)))
     hashed.unpersist()
     return rows, sample_size
 

@@ -56,7 +56,7 @@ def test_threshold_example(spark):
 
 
 def test_order_statistics_match_numpy_with_repeats(spark, monkeypatch):
-    monkeypatch.setattr(Q, "COLLECT_LIMIT", 50)
+    monkeypatch.setattr(Q, "ACCURACY", 50)
     rng = np.random.default_rng(11)
     vals = np.concatenate([rng.normal(size=3000), np.full(2000, 0.25), rng.exponential(size=1000)])
     df = spark.createDataFrame([(float(v),) for v in vals], "v double").repartition(5)
