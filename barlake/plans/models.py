@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barlake.operators import model as M
 from barlake.operators import quantiles as Q
 from barlake.operators import training as TR
+from barlake.plans.lake import apply_anomaly_model
 from barlake.schemas import KEY, MODEL, MODEL_FEATURES
 from barlake.sources import store as S
 
@@ -105,9 +106,15 @@ def save_and_reload(models: DataFrame, root: str, version: int | None = None) ->
 
 
 def retrain_and_rescore(curated: DataFrame, models: DataFrame, root: str, run_at, **fit_args) -> tuple[DataFrame, FitResult]:
-    """Fit a new version, then score every curated row with it."""
+    """Fit a new version, then score every curated row with it.
+
+    Stores under ``root`` the curated documents with their new anomaly block,
+    the error profile of the fit and the scoring summary, each as a new snapshot.
+    """
     result = fit_anomaly_model(curated, models, root, run_at, **fit_args)
     model = M.Model.from_row(result.model_row.first())
-    scored = M.score_with_model(M.model_features(curated), model)
-    flags = M.flag(scored.select(*KEY, "score"), model, run_at)
-    return flags.select(*KEY, "score", "is_anomaly", "threshold", F.lit(model.version).cast("long").alias("version")), result
+    scoring = apply_anomaly_model(S.curated_documents(curated, run_at), model, run_at, root)
+    S.write_snapshot(result.error_profile, root, "error_profile")
+    S.write_snapshot(scoring.reports["summary"], root, "scoring_summary")
+    flags = scoring.output.select(*KEY, "score", "is_anomaly", "threshold", F.lit(model.version).cast("long").alias("version"))
+    return flags, result

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from barlake import catalog
 from barlake.operators import hot as H
 from barlake.operators import model as M
+from barlake.operators import training as TR
 from barlake.operators.indicators import technical_features
 from barlake.plans import lake
 from barlake.schemas import KEY
@@ -88,3 +89,19 @@ def test_posts_of_other_json_types_have_no_quotes(spark):
     posts = spark.createDataFrame([(i, "/ingest", b) for i, b in enumerate(bodies)], "request_id long, endpoint string, body string")
     reasons = {r["request_id"]: r["reason"] for r in H.validate_posts(posts).collect()}
     assert [reasons[i] for i in range(5)] == ["no_quotes"] * 3 + ["empty_batch", "invalid_json"]
+
+
+def test_each_retraining_stores_its_version_and_rescored_documents(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(TR, "PATIENCE", 0)
+    monkeypatch.setattr(TR, "TOLERANCE", 10.0)
+    root = str(tmp_path / "models")
+    last = T.model_versions(spark, sf0001).agg(F.max("version")).first()[0]
+    for k in (1, 2):
+        rows = catalog.retrain_and_rescore(spark, sf0001, sample_size=500, root=root).collect()
+        assert {r["version"] for r in rows} == {last + k}
+    for name in ("curated_scored", "error_profile", "scoring_summary"):
+        assert spark.read.parquet(f"{root}/{name}").select("snapshot").distinct().count() == 2
+    newest = {(r["score"], r["threshold"]) for r in rows}
+    stored = spark.read.parquet(f"{root}/curated_scored").where("anomaly IS NOT NULL").select("anomaly.*")
+    assert stored.count() == 2 * len(rows)
+    assert newest <= {(r["score"], r["threshold"]) for r in stored.collect()}
