@@ -19,12 +19,15 @@ from barlake.operators import indicators as I
 from barlake.operators import model as M
 from barlake.operators import quantiles as Q
 from barlake.operators import reports as R
+from barlake.operators import studies as ST
 from barlake.functions.text import normalize_ticker_list
 from barlake.schemas import CURATED, KEY
 from barlake.operators import training as TR
 from barlake.plans import hot_ingest as hot_plan
+from barlake.plans import hourly as hourly_plan
 from barlake.plans import lake as lake_plan
 from barlake.plans import models as model_plan
+from barlake.plans import restatement as restatement_plan
 from barlake.session import run_time, scratch_path
 from barlake.sources import envelopes as E
 from barlake.sources import store as S
@@ -121,6 +124,16 @@ def rejected_rows_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return _cleaning(spark, base).quarantine()
 
 
+def staging_quarantine_profile(spark: SparkSession, base: str, profiled_at=None, root=None) -> DataFrame:
+    """Every distinct text at fault among the rejected rows, counted, and kept under ``root`` for later loads."""
+    cleaning = C.Cleaning(T.csv_quotes(spark, base), E.flatten_envelopes(T.api_payloads(spark, base)), parse_once=True)
+    profile = cleaning.fault_profile().select(
+        "source", "rule", "field", "text", "rows", "rule_rows", F.lit(run_time(profiled_at)).cast("timestamp").alias("profiled_at")
+    )
+    path = S.write_snapshot(profile, root or scratch_path(spark, "quarantine"), "quarantine_profile")
+    return spark.read.schema(profile.schema).parquet(path)
+
+
 def csv_file_audit(spark: SparkSession, base: str) -> DataFrame:
     c = _cleaning(spark, base, "dataset")
     per = c.per_origin().where(F.col("source") == "dataset")
@@ -343,6 +356,28 @@ def curated_set_anomaly(spark, base, tickers=None, scored_at=None) -> DataFrame:
     return S.set_anomaly(docs, flags).select(*KEY, "anomaly")
 
 
+def market_stress_days(spark: SparkSession, base: str) -> DataFrame:
+    """How many shares were flagged on each trading day, and how the market moved."""
+    flags, _ = _flags(spark, base, keep=["daily_return"])
+    return ST.market_stress_days(flags)
+
+
+def anomaly_event_study(spark: SparkSession, base: str) -> DataFrame:
+    """Mean returns over the next 1 to 20 trading days after flagged and after ordinary days."""
+    return ST.anomaly_event_study(T.staged_quotes(spark, base), M.select_model(T.model_versions(spark, base)))
+
+
+def model_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Scores and flags of every saved model version by month, compared with the version before."""
+    return ST.model_drift(_curated(spark, base), [M.Model.from_row(r) for r in T.model_versions(spark, base).collect()])
+
+
+def split_adjusted_refresh(spark: SparkSession, base: str, scored_at=None) -> DataFrame:
+    """Features and flags of the price history adjusted for share splits."""
+    model = M.select_model(T.model_versions(spark, base))
+    return ST.split_adjusted(T.staged_quotes(spark, base), model, run_time(scored_at))
+
+
 def S_cached(df: DataFrame) -> DataFrame:
     """Persist an intermediate that several passes read (recomputed on executor loss)."""
     return df.persist()
@@ -375,6 +410,11 @@ def hot_features(spark: SparkSession, base: str) -> DataFrame:
     return _hot_vectors(spark, base).select("request_id", "position", "ticker", "quote_date", "x")
 
 
+def hot_batch_skew(spark: SparkSession, base: str) -> DataFrame:
+    """Pushed quotes whose flag depends on how RSI and volume ratio are computed."""
+    return ST.hot_batch_skew(_hot_vectors(spark, base), M.select_model(T.model_versions(spark, base)))
+
+
 def hot_documents(spark: SparkSession, base: str, version=None) -> DataFrame:
     model = M.select_model(T.model_versions(spark, base), version)
     vec = _hot_vectors(spark, base).where(F.col("x").isNotNull())
@@ -437,6 +477,13 @@ def late_arrivals(spark, base) -> DataFrame:
     return R.late_arrivals(load.output, T.staged_quotes(spark, base))
 
 
+def backfill_plan(spark, base) -> DataFrame:
+    """Date ranges missing from each series after a load, to be fetched again."""
+    staged = T.staged_quotes(spark, base)
+    load = lake_plan.load_raw_to_staging(T.csv_quotes(spark, base), T.api_payloads(spark, base), staged, None, run_time(None), write=False)
+    return ST.missing_ranges(staged.select(*KEY).unionByName(load.output.select(*KEY)))
+
+
 def staging_to_curated(spark, base, computed_at=None, root=None) -> DataFrame:
     """Curated documents added for keys not yet curated (all, on an empty curated table)."""
     root = root or scratch_path(spark, "curated-load")
@@ -464,18 +511,45 @@ def curated_read(spark, base, tickers=None, root=None) -> DataFrame:
 
 
 def apply_anomaly_model(spark, base, tickers=None, scored_at=None, root=None) -> DataFrame:
+    """Score the curated documents with the newest model, those saved under ``root`` included."""
     root = root or scratch_path(spark, "scoring")
-    model = M.select_model(T.model_versions(spark, base))
+    model = S.current_model(T.model_versions(spark, base), root)
     docs = S.curated_documents(_curated(spark, base), run_time(None))
     return lake_plan.apply_anomaly_model(docs, model, run_time(scored_at), root, tickers).output
 
 
+def _refresh(spark, base, root, run_at):
+    model = S.current_model(T.model_versions(spark, base), root)
+    staged = T.staged_quotes(spark, base)
+    run = lake_plan.lake_batch_refresh(T.csv_quotes(spark, base), T.api_payloads(spark, base), staged, model, root, run_time(run_at))
+    return run, staged, model
+
+
 def lake_batch_refresh(spark, base, run_at=None, root=None) -> DataFrame:
-    root = root or scratch_path(spark, "lake-refresh")
-    model = M.select_model(T.model_versions(spark, base))
-    return lake_plan.lake_batch_refresh(
-        T.csv_quotes(spark, base), T.api_payloads(spark, base), T.staged_quotes(spark, base), model, root, run_time(run_at)
-    ).output
+    """Clean, stage, curate and score everything that is new; every curated row with its score."""
+    return _refresh(spark, base, root or scratch_path(spark, "lake-refresh"), run_at)[0].output
+
+
+def lake_refresh_report(spark, base, run_at=None, root=None) -> DataFrame:
+    """A full refresh in numbers, per source; the report is stored with the others of the run."""
+    root = root or scratch_path(spark, "lake-report")
+    run, staged, _ = _refresh(spark, base, root, run_at)
+    report = lake_plan.refresh_report(run, S.staging_table(spark, staged, root))
+    return lake_plan.keep_reports({"refresh": report}, root, ["refresh"])["refresh"]
+
+
+def lake_restatement(spark, base, run_at=None, root=None) -> DataFrame:
+    """A full refresh, then final API bars in place of interim ones and curated rebuilt from them."""
+    root = root or scratch_path(spark, "lake-restatement")
+    run, staged, model = _refresh(spark, base, root, run_at)
+    return restatement_plan.restate(run, staged, model, root, run_time(run_at))
+
+
+def hourly_api_refresh(spark, base, run_at=None, root=None) -> DataFrame:
+    """The API envelopes as the hourly loads they came from; the scored curated rows each load added."""
+    root = root or scratch_path(spark, "hourly-refresh")
+    model = S.current_model(T.model_versions(spark, base), root)
+    return hourly_plan.hourly_refresh(T.api_payloads(spark, base), T.staged_quotes(spark, base), model, root, run_time(run_at))
 
 
 # ---------------------------------------------------------------- model jobs
@@ -518,6 +592,15 @@ def retrain_and_rescore(spark, base, sample_size=100_000, contamination=0.01, se
     return out
 
 
+def retrain_and_serve(spark, base, sample_size=100_000, contamination=0.01, seed=42, run_at=None, root=None) -> DataFrame:
+    """Train a version, rescore curated with it, then ingest the pushed quotes with it; curated afterwards."""
+    root = root or scratch_path(spark, "model-rollout")
+    return model_plan.retrain_and_serve(
+        _curated(spark, base), T.model_versions(spark, base), T.hot_posts(spark, base), root, run_time(run_at),
+        sample_size=sample_size, contamination=contamination, seed=seed,
+    )
+
+
 def model_save_load(spark, base, version=None, root=None) -> DataFrame:
     root = root or scratch_path(spark, "model-store")
     return model_plan.save_and_reload(T.model_versions(spark, base), root, version)

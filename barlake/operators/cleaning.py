@@ -17,7 +17,7 @@ shuffle instead of landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions.text import (
@@ -29,6 +29,7 @@ from barlake.functions.text import (
     truncate_to_long,
 )
 from barlake.schemas import PRICES, QUOTE_FIELDS, RAW_FIELDS
+from barlake.session import cut_lineage, stored
 
 RULES = ["missing", "typing", "price", "ohlc", "duplicate"]
 SOURCES = ["dataset", "api"]
@@ -165,6 +166,7 @@ def _arrival_order():
 def first_arrivals(valid: DataFrame) -> DataFrame:
     """The earliest arriving valid row per (source, ticker, quote_date).
 
+    ``arrival`` is its envelope's ingestion instant, null where there is none.
     A grouped ``min`` of (arrival order, values): partial aggregation
     collapses repeated days map-side, so a hot key never reaches one task
     whole.
@@ -185,6 +187,7 @@ def first_arrivals(valid: DataFrame) -> DataFrame:
         F.col("w.volume").alias("volume"),
         F.col("w.o.k").alias("origin_key"),
         F.col("w.o.p").alias("position"),
+        F.nullif(F.col("w.o.a"), F.lit(_FAR_FUTURE).cast("timestamp")).alias("arrival"),
     )
 
 
@@ -208,12 +211,15 @@ class Cleaning:
     ``labelled`` holds every conformed row with typed values and its first
     failed rule among rules 1-4; ``clean`` the surviving quotes.  The audit
     views (funnel, quarantine, per-file counts) derive from these two plans,
-    so no rule is evaluated twice in different ways.
+    so no rule is evaluated twice in different ways.  With ``parse_once``
+    the labelled rows are stored first: jobs that take several views then
+    parse the raw feeds a single time.
     """
 
-    def __init__(self, csv_rows: DataFrame | None, api_records: DataFrame | None):
+    def __init__(self, csv_rows: DataFrame | None, api_records: DataFrame | None, parse_once: bool = False):
         self.conformed = conformed(csv_rows, api_records)
-        self.labelled = label_rows(self.conformed)
+        labelled = label_rows(self.conformed)
+        self.labelled = stored(labelled, "labelled-rows") if parse_once else labelled
         self.valid = valid_rows(self.labelled)
         self.clean = first_arrivals(self.valid).select(*CLEAN_COLUMNS)
 
@@ -274,6 +280,35 @@ class Cleaning:
         ]
         return early.select(*cols).unionByName(self.duplicates().select(*cols))
 
+    def fault_profile(self) -> DataFrame:
+        """Per source and rule: every distinct text at fault in a field, its rows, and all rows of the rule.
+
+        At fault are the missing cells, those that do not parse, prices not
+        above zero, a high below or a low above another price, and the key of
+        a duplicate.  A null cell has a null text.
+        """
+        h, lo, o, c = F.col("high"), F.col("low"), F.col("open"), F.col("close")
+        wrong = {f: {"missing": _missing(f"{f}_text"), "typing": F.col(f).isNull()} for f in QUOTE_FIELDS}
+        wrong["ticker"]["typing"] = F.col("ticker").isNull() | (F.length("ticker") > MAX_TICKER_LENGTH)
+        for p in PRICES:
+            wrong[p]["price"] = F.col(p) <= 0
+        wrong["high"]["ohlc"] = (h < lo) | (h < o) | (h < c)
+        wrong["low"]["ohlc"] = (lo > o) | (lo > c)
+
+        def cells(faults: dict) -> Column:
+            # The cell without a field stands for the row itself.
+            row = F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("text"))
+            found = [F.when(at, F.struct(F.lit(f).alias("field"), F.col(f"{f}_text").alias("text"))) for f, at in faults.items()]
+            return F.explode(F.array_compact(F.array(row, *found))).alias("cell")
+
+        early = self.labelled.where(F.col("rule").isNotNull())
+        at_fault = {f: F.coalesce(F.element_at(F.create_map(*[x for r, c in by.items() for x in (F.lit(r), c)]), F.col("rule")), F.lit(False)) for f, by in wrong.items()}
+        key = {"ticker": F.lit(True), "quote_date": F.lit(True)}
+        rows = early.select("source", "rule", cells(at_fault)).unionByName(self.duplicates().select("source", "rule", cells(key)))
+        counts = cut_lineage(rows.groupBy("source", "rule", "cell.field", "cell.text").agg(F.count(F.lit(1)).alias("rows")))
+        whole = counts.where(F.col("field").isNull()).select("source", "rule", F.col("rows").alias("rule_rows"))
+        return counts.where(F.col("field").isNotNull()).join(F.broadcast(whole), ["source", "rule"])
+
     def per_origin(self) -> DataFrame:
         """Per origin (file or object): rows read, kept, and lost to each rule.
 

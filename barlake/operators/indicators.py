@@ -39,12 +39,13 @@ def _full_mean(c: Column, n: int) -> Column:
     return F.when(F.count(c).over(w) == n, F.avg(c).over(w))
 
 
-def as_doubles(staged: DataFrame) -> DataFrame:
-    """Staging rows with prices as doubles (stored decimals are exact to 4 places)."""
+def as_doubles(staged: DataFrame, *keep: str) -> DataFrame:
+    """Staging rows with prices as doubles (stored decimals are exact to 4 places), and the columns to ``keep``."""
     return staged.select(
         *KEY,
         *[F.col(p).cast("double").alias(p) for p in ["open", "high", "low", "close"]],
         F.col("volume").cast("long").alias("volume"),
+        *keep,
     )
 
 

@@ -77,6 +77,11 @@ def select_model(models: DataFrame, version: int | None = None) -> Model:
     return Model.from_row(rows[0])
 
 
+def has_vector() -> Column:
+    """Whether a feature row has a model vector: both averages are non-zero."""
+    return (F.col("ma_5") != 0) & (F.col("ma_20") != 0)
+
+
 def model_vector(df: DataFrame) -> Column:
     """The scale-free eight-value vector, in the model's feature order."""
     ma20 = F.col("ma_20")
@@ -95,7 +100,7 @@ def model_vector(df: DataFrame) -> Column:
 def model_features(features: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Key and vector ``x`` for every feature row whose two averages are non-zero."""
     keep = keep or []
-    return features.where((F.col("ma_5") != 0) & (F.col("ma_20") != 0)).select(
+    return features.where(has_vector()).select(
         *KEY, *[c for c in keep if c not in KEY], model_vector(features).alias("x")
     )
 
@@ -198,9 +203,7 @@ def score_in_place(features: DataFrame, model: Model, scored_at, selected: Colum
     nor joined back, so tables keep their partitioning and no shuffle is
     needed to put scores beside the rows they came from.
     """
-    valid = (F.col("ma_5") != 0) & (F.col("ma_20") != 0)
-    if selected is not None:
-        valid = selected & valid
+    valid = has_vector() if selected is None else selected & has_vector()
     x = F.when(valid, model_vector(features))
     scored = score_with_model(features.withColumn("_x", x), model, x="_x")
     on = F.col("score").isNotNull()

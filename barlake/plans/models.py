@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barlake.operators import model as M
 from barlake.operators import quantiles as Q
 from barlake.operators import training as TR
+from barlake.plans.hot_ingest import serve
 from barlake.plans.lake import apply_anomaly_model
 from barlake.schemas import KEY, MODEL, MODEL_FEATURES
 from barlake.sources import store as S
@@ -21,6 +22,7 @@ class FitResult:
     error_profile: DataFrame
     sample: DataFrame  # the sampled curated rows
     fit: TR.Fit
+    curated: DataFrame | None = None  # the documents rescored with it
 
 
 def model_row(spark, model: M.Model) -> DataFrame:
@@ -70,15 +72,15 @@ def fit_anomaly_model(
     if not 0.0 < contamination < 1.0:
         raise ValueError("contamination must lie in (0, 1)")
     spark = curated.sparkSession
-    sample, n_sample = TR.sampled_rows(curated, sample_size, seed)
+    sample, _ = TR.sampled_rows(curated, sample_size, seed)
     vectors = M.model_features(sample).persist()
     mean, scale = M.scaler_values(M.fit_scaler(vectors))
     fit = TR.train(vectors, mean, scale, seed)
     weights, biases = fit.weights(), fit.biases()
     errors = M.with_score(vectors, mean, scale, weights, biases).select("score").persist()
-    threshold = Q.interpolated_quantile(errors, "score", 1.0 - contamination)
-    saved = S.read_or_empty(spark, f"{root.rstrip('/')}/models", MODEL)
-    last = models.select("version").unionByName(saved.select("version")).agg(F.max("version")).first()[0]
+    fitted = errors.count()
+    threshold = Q.interpolated_quantile(errors, "score", 1.0 - contamination, fitted)
+    last = S.known_models(models, root).agg(F.max("version")).first()[0]
     version = int(last or 0) + 1
     model = M.Model(
         version=version,
@@ -90,7 +92,7 @@ def fit_anomaly_model(
         threshold=float(threshold),
         contamination=float(contamination),
         trained_at=trained_at,
-        training_size=int(n_sample),
+        training_size=fitted,
     ).validate()
     S.save_model(model_row(spark, model), root)
     saved = S.load_models(spark, root).where(F.col("version") == version)
@@ -116,5 +118,23 @@ def retrain_and_rescore(curated: DataFrame, models: DataFrame, root: str, run_at
     scoring = apply_anomaly_model(S.curated_documents(curated, run_at), model, run_at, root)
     S.write_snapshot(result.error_profile, root, "error_profile")
     S.write_snapshot(scoring.reports["summary"], root, "scoring_summary")
+    result.curated = scoring.reports["patched"]
     flags = scoring.output.select(*KEY, "score", "is_anomaly", "threshold", F.lit(model.version).cast("long").alias("version"))
     return flags, result
+
+
+def retrain_and_serve(curated: DataFrame, models: DataFrame, posts: DataFrame, root: str, run_at, **fit_args) -> DataFrame:
+    """Roll out a new version: fit, rescore curated, ingest ``posts``; the curated table as stored afterwards.
+
+    Each run keeps its archives, rejects and 'ingest' rows in a folder named
+    by the version.  Rows without a model vector have null scores and version.
+    """
+    flags, result = retrain_and_rescore(curated, models, root, run_at, **fit_args)
+    model = M.Model.from_row(result.model_row.first())
+    scores = ["score", "is_anomaly", "threshold"]
+    pushed = serve(posts, curated, model, "snapshot", f"{root.rstrip('/')}/serving/version={model.version}").upserts
+    rows = S.with_flat_columns(result.curated).select("*", "anomaly.*").select(*KEY, "close", "volume", *scores)
+    rows = S.unseen(rows, pushed).unionByName(pushed.select(*rows.columns))
+    rows = rows.withColumn("version", F.when(F.col("score").isNotNull(), F.lit(model.version).cast("long")))
+    path = S.write_snapshot(rows, root, "curated_served")
+    return curated.sparkSession.read.schema(rows.schema).parquet(path)

@@ -45,6 +45,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared folder and return it read back.
+
+    For intermediates that several later steps read with different columns:
+    each reads only what it needs, and none computes ``df`` again.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 DEFAULT_RUN_TIME = dt.datetime(2025, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 

@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.operators.model import Model, select_model
 from barlake.schemas import ANOMALY, CURATED, FEATURES, KEY, MODEL, STAGING
 
 PRICE_TYPE = "decimal(14,4)"
@@ -48,11 +50,17 @@ def read_or_empty(spark: SparkSession, path: str | None, schema) -> DataFrame:
     """The Parquet table at ``path``, or an empty one with ``schema``."""
     if path is None:
         return spark.createDataFrame([], schema)
+    found = read_if_any(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
+def read_if_any(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when it was never written."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception as err:  # a table never written yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
         raise
 
 
@@ -72,18 +80,35 @@ def write_snapshot(df: DataFrame, root: str, name: str) -> str:
 
 
 def staging_table(spark: SparkSession, seed: DataFrame | None, root: str | None) -> DataFrame:
-    """Staging as it stands: the seed rows plus everything appended under ``root``."""
-    appended = read_or_empty(spark, f"{root.rstrip('/')}/staging" if root else None, STAGING)
-    if seed is None:
-        return appended
-    return seed.select(*STAGING.fieldNames()).unionByName(appended)
+    """Staging as it stands: the seed rows plus everything appended under ``root``.
+
+    Rows restated by a later correction replace the first stored ones.
+    """
+    rows = read_or_empty(spark, f"{root.rstrip('/')}/staging" if root else None, STAGING).select(*STAGING.fieldNames())
+    if seed is not None:
+        rows = seed.select(*STAGING.fieldNames()).unionByName(rows)
+    restated = read_if_any(spark, restated_path(root), STAGING) if root else None
+    if restated is None:
+        return rows
+    values = [c for c in STAGING.fieldNames() if c not in KEY]
+    last = restated.groupBy(*KEY).agg(F.max_by(F.struct(*values), "loaded_at").alias("_last"))
+    # The columns keep their places: the restated values where there are any.
+    return rows.join(last, KEY, "left").select(
+        *[c if c in KEY else F.coalesce(F.col("_last")[c], F.col(c)).alias(c) for c in STAGING.fieldNames()]
+    )
+
+
+def restated_path(root: str) -> str:
+    return f"{root.rstrip('/')}/staging_restated"
 
 
 # ---------------------------------------------------------------- curated
 
 
-def curated_documents(features: DataFrame, computed_at, origin: str = "mysql_staging") -> DataFrame:
-    """Nest feature rows into curated documents with an empty (null) anomaly block."""
+def curated_documents(
+    features: DataFrame, computed_at, origin: str = "mysql_staging", anomaly: Column | None = None
+) -> DataFrame:
+    """Nest feature rows into curated documents; the anomaly block is empty (null) unless given."""
     return features.select(
         *KEY,
         F.struct(*[F.col(c) for c in ["open", "high", "low", "close", "volume"]]).alias("ohlcv"),
@@ -92,7 +117,7 @@ def curated_documents(features: DataFrame, computed_at, origin: str = "mysql_sta
             F.lit(origin).alias("origin"),
             F.lit(computed_at).cast("timestamp").alias("computed_at"),
         ).alias("metadata"),
-        F.lit(None).cast(ANOMALY).alias("anomaly"),
+        (F.lit(None) if anomaly is None else anomaly).cast(ANOMALY).alias("anomaly"),
     )
 
 
@@ -149,3 +174,15 @@ def load_models(spark: SparkSession, root: str) -> DataFrame:
     path = f"{root.rstrip('/')}/models"
     df = spark.read.parquet(path)
     return df.select(*MODEL.fieldNames())
+
+
+def known_models(given: DataFrame, root: str | None) -> DataFrame:
+    """The given model versions and those saved under ``root``."""
+    saved = read_if_any(given.sparkSession, f"{root.rstrip('/')}/models", MODEL) if root else None
+    given = given.select(*MODEL.fieldNames())
+    return given if saved is None else given.unionByName(saved.select(*MODEL.fieldNames()))
+
+
+def current_model(given: DataFrame, root: str | None) -> Model:
+    """The newest of the given versions and those saved under ``root``."""
+    return select_model(known_models(given, root))

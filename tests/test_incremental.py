@@ -105,3 +105,18 @@ def test_each_retraining_stores_its_version_and_rescored_documents(spark, sf0001
     stored = spark.read.parquet(f"{root}/curated_scored").where("anomaly IS NOT NULL").select("anomaly.*")
     assert stored.count() == 2 * len(rows)
     assert newest <= {(r["score"], r["threshold"]) for r in stored.collect()}
+
+
+def test_rollout_scores_curated_and_pushed_rows_with_the_new_version(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(TR, "PATIENCE", 0)
+    monkeypatch.setattr(TR, "TOLERANCE", 10.0)
+    root = str(tmp_path / "rollout")
+    last = T.model_versions(spark, sf0001).agg(F.max("version")).first()[0]
+    for k in (1, 2):
+        rows = catalog.retrain_and_serve(spark, sf0001, sample_size=500, root=root)
+        assert {r["version"] for r in rows.where("score IS NOT NULL").collect()} == {last + k}
+        assert rows.count() == rows.select(*KEY).distinct().count()
+    pushed = catalog.hot_ingest_fast(spark, sf0001)
+    assert keys(rows) == sorted(keys(technical_features(T.staged_quotes(spark, sf0001))) + keys(pushed))
+    threshold = {r["threshold"] for r in catalog.apply_anomaly_model(spark, sf0001, root=root).collect()}
+    assert threshold == {r["threshold"] for r in rows.where("score IS NOT NULL").collect()}
