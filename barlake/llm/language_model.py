@@ -29,7 +29,7 @@ ENTRY_BITS, SEGMENT = 12, 1 << 16
 FREQUENT = 1_000_000
 #: Shares of the word pair in a probability; each text is scored with all, and these scores are averaged.
 PAIR_WEIGHTS = (0.0, 0.1, 0.3, 0.6, 0.9)
-SLICE = 2 << 20
+SLICE = 1 << 20
 _START, _END, _STEP, _PAIR = (np.uint64(x) for x in (0x1F83D9ABFB41BD6B, 0x5BE0CD19137E2179, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))
 _ONE = np.uint64(1)
 
