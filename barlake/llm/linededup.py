@@ -1,9 +1,11 @@
-"""Line deduplication by content-defined chunks of several lines.
-
-A rolling hash runs over the hashes of a text's lines.  Where it meets a
-condition, a chunk begins; since that depends on the lines just before only,
-a passage is cut alike wherever it stands.  A chunk that occurs more than
-once keeps its first occurrence.  Everything is DataFrame operations.
+"""Removal of passages of several lines that occur earlier.
+
+Texts are cut into chunks of lines.  Whether a chunk begins at a line depends
+on that line and the next only, so a passage is cut alike wherever it stands.
+A chunk that occurs more than once keeps its first occurrence.  What chunks
+miss, short passages and the ends of long ones, is found by pairs of
+neighbouring lines: every line of a repeated passage is in such a pair.
+Everything is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -13,81 +15,121 @@ from pyspark.sql import functions as F
 
 from barlake.llm.storage import free_name, likely, prefix, stored
 
-#: Lines that decide whether a chunk begins, and one in how many line ends may be such a place.
-WINDOW, ONE_IN = 2, 2
-
 
 def _once(value: Column) -> Column:
     """Compute ``value`` once per row: as a generator's output it is never copied into later expressions."""
     return F.explode(F.array(value))
 
 
-def line_chunks(texts: DataFrame, window: int = WINDOW, one_in: int = ONE_IN) -> DataFrame:
-    """Cut each ``text`` into chunks: the other columns, ``lines``, and ``begin``, ``end``, ``hash`` per chunk.
+def _same(left: DataFrame, right: DataFrame) -> Column:
+    """The rows of one document: equal keys (null too) and texts."""
+    return left["key"].eqNullSafe(right["key"]) & (left["text_hash"] == right["text_hash"])
 
-    Two chunks never begin at neighbouring lines, nor does one begin at the
-    last line, so every chunk of a text of several lines has at least two.
-    """
-    kept = [c for c in texts.columns if c != "text"]
-    rows = texts.select(*kept, _once(F.split("text", "\n")).alias("lines"))
-    rows = rows.select("*", _once(F.transform("lines", lambda x: F.xxhash64(x))).alias("hashes"))
-
-    def rolled(i: Column) -> Column:
-        mixed = F.lit(0).cast("long")
-        for k in range(1, window + 1):
-            h = F.get("hashes", i - k)
-            turned = F.shiftleft(h, k - 1).bitwiseOR(F.shiftrightunsigned(h, 65 - k)) if k > 1 else h
-            mixed = mixed.bitwiseXOR(turned)
-        return (i >= window) & (F.pmod(F.xxhash64(mixed), F.lit(one_in)) == 0)
 
+def line_chunks(rows: DataFrame) -> DataFrame:
+    """Cut texts given as ``lines`` and their ``hashes`` into chunks: adds ``begin``, ``end`` and ``hash``.
+
+    A chunk begins at a line of even hash before one of odd hash, but not at a
+    text's second line, so every chunk of a text of several lines has at least two.
+    """
     last = F.size("hashes") - 1
-    begins = F.filter(F.sequence(F.lit(0), last), lambda i: (i == 0) | (rolled(i) & ~rolled(i - 1) & (i > 1) & (i < last)))
+    begins = F.filter(
+        F.sequence(F.lit(0), last),
+        lambda i: (i == 0) | ((i > 1) & (i < last) & (F.get("hashes", i) % 2 == 0) & (F.get("hashes", i + 1) % 2 != 0)),
+    )
+    kept = rows.columns
     rows = rows.select("*", _once(begins).alias("begins"))
     ranges = F.transform("begins", lambda b, k: F.struct(b.alias("begin"), F.coalesce(F.get("begins", k + 1), F.size("hashes")).alias("end")))
-    rows = rows.select(*kept, "lines", "hashes", F.explode(ranges).alias("c"))
+    rows = rows.select(*kept, F.explode(ranges).alias("c"))
     chunk = F.slice("hashes", F.col("c.begin") + 1, F.col("c.end") - F.col("c.begin"))
-    return rows.select(*kept, "lines", "c.begin", "c.end", F.xxhash64(chunk).alias("hash"))
+    return rows.select(*kept, "c.begin", "c.end", F.xxhash64(chunk).alias("hash"))
 
 
-def repeated_chunks(docs: DataFrame, text: str = "text", key: str = "doc_id", window: int = WINDOW, one_in: int = ONE_IN) -> DataFrame:
-    """Chunks to remove: ``key``, ``text_hash`` and the ``begin`` and ``end`` line of each.
+def _later(found: DataFrame, name: str) -> DataFrame:
+    """Of runs of lines (``passage``) that are not all blank, those that occur earlier: ``removed`` by document."""
+    found = stored(found.where(F.trim(F.regexp_replace("passage", r"\s+", " ")) != ""), name)
+    place = F.struct("key", "text_hash", "begin")
+    first = found.groupBy("passage").agg(F.min(place).alias("first"))
+    later = found.join(first, "passage").where(place > F.col("first"))
+    return later.groupBy("key", "text_hash").agg(F.collect_set(F.struct("begin", "end")).alias("removed"))
 
-    A chunk of two or more lines that are not all blank is removed where the
-    same lines occur earlier: in a document of a smaller key (null first), or
-    further up in the same one.
-    """
-    rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    chunks = line_chunks(rows.where("text IS NOT NULL"), window, one_in).where("end - begin > 1")
+
+def _passage(begin: Column | str, length: Column | int) -> Column:
+    return F.array_join(F.slice("lines", begin + 1, length), "\n").alias("passage")
+
+
+def repeated_chunks(rows: DataFrame) -> DataFrame:
+    """Chunks of two or more lines that occur earlier: ``removed`` (``begin``, ``end``) by ``key`` and ``text_hash``."""
+    chunks = line_chunks(rows).where("end - begin > 1")
     again = stored(chunks.groupBy("hash").count().where("count > 1").select("hash"), "repeated-hashes")
-    lines = F.slice("lines", F.col("begin") + 1, F.col("end") - F.col("begin"))
     found = chunks.join(likely(again, "hash"), prefix("hash") == F.col("_prefix"), "left_semi")
-    found = found.select("key", "text_hash", "begin", "end", "hash", F.array_join(lines, "\n").alias("chunk"))
-    found = found.join(again, "hash", "left_semi").drop("hash")
-    found = stored(found.where(F.trim(F.regexp_replace("chunk", r"\s+", " ")) != ""), "repeated-chunks")
+    found = found.select("key", "text_hash", "begin", "end", "hash", _passage(F.col("begin"), F.col("end") - F.col("begin")))
+    return _later(found.join(again, "hash", "left_semi").drop("hash"), "repeated-chunks")
+
+
+def repeated_pairs(rows: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Pairs of neighbouring lines that occur earlier, without those inside the repeated ``chunks``; same columns.
+
+    A pair inside a repeated chunk goes with it, and is never the first of
+    its kind, since the chunk's first occurrence has it too.  One between two
+    repeated chunks may be the first, but need not be removed itself: texts
+    are compared only where another pair of that hash comes later.
+    """
+    inside = F.flatten(F.transform("removed", lambda r: F.sequence(r["begin"], r["end"] - 2)))
+    between = F.transform(F.array_intersect("removed.begin", "removed.end"), lambda i: i - 1)
+    none = F.array().cast("array<int>")
+    lined = rows.select("key", "text_hash", "hashes").where(F.size("hashes") > 1)
+    lined = lined.join(chunks, _same(lined, chunks), "left").select(
+        lined["key"], lined["text_hash"], "hashes", F.coalesce(inside, none).alias("inside"), F.coalesce(between, none).alias("between")
+    )
+    begins = F.array_except(F.array_except(F.sequence(F.lit(0), F.size("hashes") - 2), "inside"), "between")
+    kept = F.transform(begins, lambda i: F.struct(i.alias("begin"), F.lit(False).alias("gone")))
+    gone = F.transform("between", lambda i: F.struct(i.alias("begin"), F.lit(True).alias("gone")))
+    pairs = lined.select("key", "text_hash", "hashes", F.explode(F.concat(kept, gone)).alias("p")).select("key", "text_hash", "hashes", "p.*")
+    pair = F.xxhash64(F.get("hashes", F.col("begin")), F.get("hashes", F.col("begin") + 1))
+    pairs = stored(pairs.select("key", "text_hash", "begin", "gone", pair.alias("hash")), "line-pairs")
+    again = pairs.join(pairs.groupBy("hash").count().where("count > 1").select("hash"), "hash", "left_semi")
     place = F.struct("key", "text_hash", "begin")
-    first = found.groupBy("chunk").agg(F.min(place).alias("first"))
-    return found.join(first, "chunk").where(place > F.col("first")).select("key", "text_hash", "begin", "end")
+    open_ = again.groupBy("hash").agg(F.min(place).alias("first"), F.max(F.when(~F.col("gone"), place)).alias("last")).where("last > first")
+    places = again.join(open_.select("hash"), "hash", "left_semi").groupBy("key", "text_hash").agg(F.collect_set("begin").alias("begins"))
+    places = stored(places, "repeated-pair-places")
+    texts = rows.select("key", "text_hash", "text").join(likely(places, "text_hash"), prefix("text_hash") == F.col("_prefix"), "left_semi")
+    found = texts.join(places, _same(texts, places)).select(texts["key"], texts["text_hash"], _once(F.split("text", "\n")).alias("lines"), "begins")
+    found = found.select("key", "text_hash", "lines", F.explode("begins").alias("begin"))
+    return _later(found.select("key", "text_hash", "begin", (F.col("begin") + 2).alias("end"), _passage(F.col("begin"), 2)), "repeated-pairs")
+
+
+def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """Lines to remove: ``removed`` (ranges of ``begin`` and ``end``, which may overlap) by ``key`` and ``text_hash``.
+
+    A run of two or more lines that are not all blank is removed where the
+    same lines occur earlier: in a document of a smaller key (null first), or
+    further up in the same one.  The first occurrence of a line always stays.
+    Of three or more blank lines in a row, inner ones may stay.
+    """
+    rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text")).where("text IS NOT NULL")
+    lined = rows.select("*", _once(F.split("text", "\n")).alias("lines"))
+    lined = lined.select("*", _once(F.transform("lines", lambda x: F.xxhash64(x))).alias("hashes"))
+    chunks = stored(repeated_chunks(lined.drop("text")), "removed-chunks")
+    both = chunks.unionByName(repeated_pairs(lined, chunks))
+    return both.groupBy("key", "text_hash").agg(F.flatten(F.collect_list("removed")).alias("removed"))
 
 
-def dedup_lines(
-    docs: DataFrame, text: str = "text", key: str = "doc_id", window: int = WINDOW, one_in: int = ONE_IN
-) -> tuple[DataFrame, dict[str, str]]:
-    """Remove repeated chunks from the texts; adds ``n_lines`` (before) and ``n_removed``, also returns their names.
+def dedup_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> tuple[DataFrame, dict[str, str]]:
+    """Remove repeated passages from the texts; adds ``n_lines`` (before) and ``n_removed``, also returns their names.
 
     The remaining lines are joined again as they were; a text of which
     nothing remains is empty.  A null text stays null and has no lines; an
     empty one has one empty line.  Rows with the same key and text are one
     document listed twice and get the same result.  Hashes only choose
-    candidates: chunks are compared by their full text.
+    candidates: passages are compared by their full text.
     """
     names = {n: free_name(docs, n) for n in ("n_lines", "n_removed")}
-    removed = repeated_chunks(docs, text, key, window, one_in)
-    removed = removed.groupBy("key", "text_hash").agg(F.collect_set(F.struct("begin", "end")).alias("removed"))
-    removed = stored(removed, "removed-lines")
+    removed = stored(repeated_passages(docs, text, key), "removed-lines")
     maybe = likely(removed, "text_hash"), prefix(F.xxhash64(text)) == F.col("_prefix")
     removed = removed.select(F.struct("*").alias(gone := free_name(docs, "gone")))
     same = F.col(key).eqNullSafe(F.col(gone)["key"]) & (F.xxhash64(text) == F.col(gone)["text_hash"])
-    drop = F.flatten(F.transform(F.col(gone)["removed"], lambda r: F.sequence(r["begin"], r["end"] - 1)))
+    drop = F.array_distinct(F.flatten(F.transform(F.col(gone)["removed"], lambda r: F.sequence(r["begin"], r["end"] - 1))))
     whole = docs.join(*maybe, "left_anti").withColumn(gone, F.lit(None).cast(removed.schema[gone].dataType))
     rows = docs.join(*maybe, "left_semi").join(removed, same, "left").unionByName(whole).withColumn(all_lines := free_name(docs, "all_lines"), _once(F.split(text, "\n")))
     keep = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), drop)

@@ -42,7 +42,7 @@ def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, base: str) -> DataFrame:
-    """Every document without the multi-line chunks that occur earlier, with counts of its lines."""
+    """Every document without the runs of lines that occur earlier, with counts of its lines."""
     rows, names = linededup.dedup_lines(table(spark, base, "documents").select("doc_id", "text"))
     return rows.select("doc_id", "text", F.col(names["n_lines"]).alias("n_lines"), F.col(names["n_removed"]).alias("n_removed"))
 

@@ -22,7 +22,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove multi-line chunks that occur earlier, and documents of which nothing is left."""
+    """Remove runs of lines that occur earlier, and documents of which nothing is left."""
     rows, names = linededup.dedup_lines(docs)
     rows = rows.where((F.col(names["n_removed"]) == 0) | (F.col("text") != ""))
     return rows.withColumn("n_chars", F.when(F.col(names["n_removed"]) > 0, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)

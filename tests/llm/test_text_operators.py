@@ -135,6 +135,29 @@ def test_repeated_chunks_go_and_the_first_stays(spark):
     assert L.dedup_lines(docs.limit(0))[0].count() == 0
 
 
+def test_short_passages_go_whole(spark):
+    rng = random.Random(6)
+    fresh = (f"line {i}" for i in range(100_000))
+    passages = [[next(fresh) for _ in range(rng.choice([2, 2, 3, 4, 7, 12]))] for _ in range(60)]
+    texts = []
+    for _ in range(300):
+        lines = [next(fresh) for _ in range(rng.randint(0, 3))]
+        for p in rng.choices(passages, k=rng.randint(0, 3)):
+            begin = rng.randint(0, len(p) - 2)
+            lines += p[begin : rng.randint(begin + 2, len(p))] + rng.choice([[], [""], [next(fresh)]])
+        texts.append(lines or [""])
+    seen, want = set(), {}
+    for i, lines in enumerate(texts):
+        drop = set()
+        for k, pair in enumerate(zip(lines, lines[1:])):
+            if pair in seen and any(pair):
+                drop |= {k, k + 1}
+            seen.add(pair)
+        want[i] = ("\n".join(x for k, x in enumerate(lines) if k not in drop), len(drop))
+    out, names = L.dedup_lines(frame(spark, [(i, "\n".join(x), "s") for i, x in enumerate(texts)]))
+    assert {r["doc_id"]: (r["text"], r[names["n_removed"]]) for r in out.collect()} == want
+
+
 def test_quality_is_learnt_from_good_and_unlabelled_texts(spark):
     rng = random.Random(4)
     good = [(i, " ".join(rng.choice(["apple", "river", "stone", "walks", "over,", "the"]) for _ in range(rng.randint(20, 200))) + ".", "s") for i in range(400)]
