@@ -2,9 +2,9 @@
 
 The filter holds each n-gram once for every step of its quantised count:
 ``level`` entries for a count from 2^(level - 1) on.  A count is read back by
-asking for step after step until one is missing.  The filter is built in
-segments by the cluster, joined on the driver up to ``FILTER_BYTES`` and
-broadcast.  A word's probability mixes its share after the word before with
+asking for step after step until one is missing.  The filter has as many
+segments as the counts need.  The cluster builds them; up to ``FILTER_BYTES``
+at a time are broadcast, and each such group takes one pass over the texts.  A word's probability mixes its share after the word before with
 its share among all words.
 """
 
@@ -16,12 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from barlake.llm.bytetext import NOT_SPACE, mix, slices, word_hashes, words
 from barlake.llm.storage import free_name, stored
 from barlake.session import ship_package
 
-#: Largest filter; if all n-grams need more, the rarest are left out of it (never of the counts).
+#: Largest part of the filter that is broadcast at once.
 FILTER_BYTES = 256 << 20
 #: Bits per entry, and 64-bit words in a segment.
 ENTRY_BITS, SEGMENT = 12, 1 << 16
@@ -67,10 +68,13 @@ def _level(n: str) -> Column:
 
 
 class CountFilter:
-    """Quantised counts by key; a missing n-gram has count 0, or rarely more."""
+    """Quantised counts by key; a missing n-gram has count 0, or rarely more.
 
-    def __init__(self, bits: np.ndarray):
-        self.bits, self.segments = bits, np.uint64(len(bits) // SEGMENT)
+    Holds some of all ``segments``, from ``first`` on.
+    """
+
+    def __init__(self, bits: np.ndarray, segments: int, first: int = 0):
+        self.bits, self.segments, self.first = bits, segments, first
 
     @staticmethod
     def entry(keys: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,28 +85,37 @@ class CountFilter:
             bits |= _ONE << (x >> np.uint64(k) & np.uint64(63))
         return (x >> np.uint64(48)).astype(np.int64), bits
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        level, open_ = np.zeros(len(keys), np.int8), np.arange(len(keys))
-        base = ((keys >> _ONE) % self.segments).astype(np.int64) * SEGMENT
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each key, 0 for those of segments that are not held."""
+        level = np.zeros(len(keys), np.int8)
+        base = (((keys >> _ONE) % np.uint64(self.segments)).astype(np.int64) - self.first) * SEGMENT
+        open_ = np.flatnonzero((base >= 0) & (base < len(self.bits)))
         step = 1
         while len(open_) and step < 64:
             place, bits = self.entry(keys[open_], step)
             open_ = open_[self.bits[base[open_] + place] & bits == bits]
             level[open_] = step
             step += 1
-        # Counts within a level lean towards its lower end.
-        return np.where(level < 2, level, 1.35 * 2.0 ** (level.astype(float) - 1))
+        return level
 
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        return level_counts(self.levels(keys))
 
-def build_filter(counts: DataFrame, limit: int = FILTER_BYTES) -> CountFilter:
-    """Put the counts (``key``, ``n``) into a filter of at most ``limit`` bytes."""
-    sizes = {r["level"]: r["count"] for r in counts.groupBy(_level("n").alias("level")).count().collect()}
-    room, entries, least = max(limit // (SEGMENT * 8), 1) * SEGMENT * 64 // ENTRY_BITS, 0, 65
-    for level in sorted(sizes, reverse=True):
-        if entries + level * sizes[level] > room:
-            break
-        entries, least = entries + level * sizes[level], level
-    segments = max(1, -(-entries * ENTRY_BITS // (SEGMENT * 64)))
+
+def level_counts(level: np.ndarray) -> np.ndarray:
+    """Counts within a level lean towards its lower end."""
+    return np.where(level < 2, level, 1.35 * 2.0 ** (level.astype(float) - 1))
+
+
+def segments_needed(counts: DataFrame) -> int:
+    entries = counts.agg(F.sum(_level("n").cast("long"))).first()[0] or 0
+    return max(1, -(-entries * ENTRY_BITS // (SEGMENT * 64)))
+
+
+def build_filter(counts: DataFrame, segments: int | None = None, first: int = 0) -> CountFilter:
+    """Put the counts (``key``, ``n``) into a filter: its segments from ``first`` on, up to ``FILTER_BYTES``."""
+    segments = segments or segments_needed(counts)
+    held = min(segments_at_once(), segments - first)
 
     def fill(rows: pa.Table) -> pa.Table:
         keys, levels = rows["key"].to_numpy().view(np.uint64), rows["level"].to_numpy()
@@ -111,13 +124,42 @@ def build_filter(counts: DataFrame, limit: int = FILTER_BYTES) -> CountFilter:
             np.bitwise_or.at(bits, *CountFilter.entry(keys[levels >= step], step))
         return pa.table({"segment": rows["segment"][:1], "bits": pa.array([bits.tobytes()], pa.binary())})
 
-    rows = counts.withColumn("level", _level("n")).where(F.col("level") >= least)
-    rows = rows.select("key", "level", (F.shiftrightunsigned("key", 1) % segments).cast("int").alias("segment"))
-    parts = rows.groupBy("segment").applyInArrow(fill, "segment int, bits binary")
-    whole = np.zeros(segments * SEGMENT, np.uint64)
+    rows = counts.select("key", _level("n").alias("level"), (F.shiftrightunsigned("key", 1) % segments).cast("int").alias("segment"))
+    parts = rows.where(F.col("segment").between(first, first + held - 1)).groupBy("segment").applyInArrow(fill, "segment int, bits binary")
+    whole = np.zeros(held * SEGMENT, np.uint64)
     for r in parts.toLocalIterator():
-        whole[r["segment"] * SEGMENT : (r["segment"] + 1) * SEGMENT] = np.frombuffer(r["bits"], np.uint64)
-    return CountFilter(whole)
+        at = (r["segment"] - first) * SEGMENT
+        whole[at : at + SEGMENT] = np.frombuffer(r["bits"], np.uint64)
+    return CountFilter(whole, segments, first)
+
+
+def segments_at_once() -> int:
+    return max(FILTER_BYTES // (SEGMENT * 8), 1)
+
+
+def find_levels(model: CountFilter, tokens: np.ndarray, pairs: np.ndarray, earlier: pa.Array) -> np.ndarray:
+    """Levels of each token and of the pair it ends, side by side; ``earlier`` has those of other segments by text."""
+    different, back = np.unique(tokens, return_inverse=True)
+    levels = np.stack([model.levels(different)[back], model.levels(pairs)], 1)
+    if earlier.null_count < len(earlier):
+        levels = np.maximum(levels, np.frombuffer(b"".join(earlier.to_pylist()), np.int8).reshape(-1, 2))
+    return levels
+
+
+def add_levels(rows: DataFrame, text: str, levels: str, model: CountFilter) -> DataFrame:
+    """Note in column ``levels`` what one group of segments knows about each text."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def probe(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        out = []
+        for row, data, offsets in slices(texts, SLICE):
+            tokens, pairs, begins = token_stream(data, offsets)
+            found = find_levels(shared.value, tokens, pairs, earlier[row : row + len(offsets) - 1])
+            ends = pa.py_buffer((begins * 2).astype(np.int32).tobytes())
+            out.append(pa.Array.from_buffers(pa.binary(), len(begins) - 1, [None, ends, pa.py_buffer(found.tobytes())]))
+        return pa.concat_arrays(out) if out else pa.array([], pa.binary())
+
+    return rows.withColumn(levels, F.arrow_udf(probe, "binary")(text, levels))
 
 
 def score_texts(docs: DataFrame, training: Column | None = None, text: str = "text") -> tuple[DataFrame, dict[str, str]]:
@@ -134,8 +176,7 @@ def score_texts(docs: DataFrame, training: Column | None = None, text: str = "te
     ship_package(spark)
     names = {n: free_name(docs, n) for n in ("n_tokens", "n_known", "train_tokens", "base_score", "score")}
     counts = count_ngrams(docs if training is None else docs.where(training), text)
-    # Pairs seen once say nothing that the single tokens don't.
-    counts = stored(counts.where("n > 1 OR key & 1 = 0"), "ngram-counts")
+    counts = stored(counts, "ngram-counts")
     single = counts.where("key & 1 = 0")
     levels = {r["level"]: r for r in single.groupBy(_level("n").alias("level")).agg(F.count("*").alias("v"), F.sum("n").alias("n")).collect()}
     total, distinct = sum(r["n"] for r in levels.values()), sum(r["v"] for r in levels.values())
@@ -148,17 +189,24 @@ def score_texts(docs: DataFrame, training: Column | None = None, text: str = "te
     keys = frequent["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     known = spark.sparkContext.broadcast((keys[order], frequent["n"].to_numpy()[order]))
-    shared, smooth = spark.sparkContext.broadcast(build_filter(counts)), total + distinct + 1
-
-    def score(texts: pa.Array) -> pa.Array:
+    smooth, segments, levels_ = total + distinct + 1, segments_needed(counts), free_name(docs, "levels")
+    noted = docs.withColumn(levels_, F.lit(None).cast("binary"))
+    *groups, last = range(0, segments, segments_at_once())
+    for first in groups:
+        before, noted = noted, add_levels(noted, text, levels_, build_filter(counts, segments, first)).persist(StorageLevel.DISK_ONLY)
+        noted.count()
+        before.unpersist()
+    shared = spark.sparkContext.broadcast(build_filter(counts, segments, last))
+
+    def score(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         (common, common_n), model, out = known.value, shared.value, []
-        for _, data, offsets in slices(texts, SLICE):
+        for row, data, offsets in slices(texts, SLICE):
             tokens, pairs, begins = token_stream(data, offsets)
+            found = level_counts(find_levels(model, tokens, pairs, earlier[row : row + len(offsets) - 1]))
             different, back = np.unique(tokens, return_inverse=True)
-            n = model.counts(different)
-            own, before = n[back], np.roll(n[back], 1)
-            before[begins[:-1]] = model.counts(np.array([_END & ~_ONE]))[0]
-            share, alone = np.minimum(model.counts(pairs) / np.maximum(before, 1), 1), (own + 1) / smooth
+            # Before a text's first token stands the end of another text, as frequent as beginnings.
+            own, before = found[:, 0], np.roll(found[:, 0], 1)
+            share, alone = np.minimum(found[:, 1] / np.maximum(before, 1), 1), (own + 1) / smooth
             sums = np.stack([np.add.reduceat(np.log10(w * share + (1 - w) * alone), begins[:-1]) for w in PAIR_WEIGHTS])
             best = sums.max(0)
             scores = best + np.log10((10 ** (sums - best)).mean(0))
@@ -175,7 +223,9 @@ def score_texts(docs: DataFrame, training: Column | None = None, text: str = "te
 
     found, row = free_name(docs, "found"), free_name(docs, "row_number")
     kind = "struct<n:bigint,known:bigint,base:double,score:double,rare:array<bigint>>"
-    rows = stored(docs.withColumns({found: F.arrow_udf(score, kind)(text), row: F.monotonically_increasing_id()}), "scores")
+    scored = noted.withColumns({found: F.arrow_udf(score, kind)(text, levels_), row: F.monotonically_increasing_id()})
+    rows = stored(scored.drop(levels_), "scores")
+    noted.unpersist()
     rare = rows.select(F.col(row).alias("row"), F.explode(F.col(found)["rare"]).alias("key"))
     rare = rare.join(single.where(_level("n") < least), "key", "left")
     base = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(smooth)))

@@ -48,6 +48,23 @@ def test_filter_returns_quantised_counts(spark):
     assert (model.counts(np.arange(1, 40_001, dtype=np.uint64) * np.uint64(7919) + np.uint64(3)) > 0).mean() < 0.1
 
 
+def test_all_counts_are_used_at_every_size(spark, monkeypatch):
+    rng = random.Random(9)
+    texts = [" ".join(f"w{rng.randint(0, 60_000)}" for _ in range(600)) for _ in range(400)]
+    docs = spark.createDataFrame([*enumerate(texts), (400, texts[0]), (401, None)], "doc_id long, text string")
+
+    def scores():
+        rows, names = L.score_texts(docs, training=F.col("doc_id") < 400)
+        return {r["doc_id"]: (r[names["score"]], r[names["base_score"]]) for r in rows.collect()}
+
+    whole = scores()
+    # Pairs seen once tell a copy of a training text from chance.
+    assert whole[400][0] > 0.5 * whole[400][1]
+    monkeypatch.setattr(L, "FILTER_BYTES", 1)
+    assert L.segments_needed(L.count_ngrams(docs)) > 1
+    assert scores() == whole
+
+
 def test_neighbours_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(N, "BLOCK_VECTORS", 50)
     monkeypatch.setattr(N, "BLOCK_QUERIES", 7)
