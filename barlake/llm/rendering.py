@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from barlake.session import ship_package
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not shown as text.
-UNSEEN = frozenset("audio canvas datalist head iframe noscript object script style svg template textarea title video".split())
+UNSEEN = frozenset("audio canvas datalist head iframe noscript object script style svg template title video".split())
 HEAD_ONLY = frozenset("base link meta noscript script style template title".split())
 #: Elements on lines of their own; those in SPACED have an empty line around them.
 BLOCKS = frozenset(
@@ -21,6 +22,9 @@ BLOCKS = frozenset(
     " header hr html legend main menu nav ol option p pre section summary table ul".split()
 )
 SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 hr ol p pre table ul".split())
+#: Elements whose spaces and line breaks stand as they are.
+AS_TYPED = frozenset("pre textarea".split())
+SECTIONS = frozenset("thead tbody tfoot".split())
 #: What a start tag closes, and the elements beyond which it does not look.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -76,20 +80,21 @@ class Box:
 
 
 class Element:
-    __slots__ = ("tag", "box", "hidden", "rows", "number")
+    __slots__ = ("tag", "box", "hidden", "rows", "number", "down", "spans")
 
     def __init__(self, tag: str, box: Box, hidden: bool) -> None:
         self.tag, self.box, self.hidden = tag, box, hidden
         self.rows: list[list[str]] = []
         self.number = 0
+        #: Rows below that a cell reaches into; of a table, the last row that each column is taken in from above.
+        self.down, self.spans = 0, dict[int, int]()
 
 
 def aligned(rows: list[list[str]]) -> str:
-    """Rows of cells in columns two spaces apart; cells of several lines make every cell a block of its own."""
-    if any("\n" in cell for row in rows for cell in row):
-        return "\n\n".join(cell for row in rows for cell in row if cell)
-    widths = [max(len(row[i]) for row in rows if i < len(row)) for i in range(max(map(len, rows), default=0))]
-    return "\n".join("  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip() for row in rows)
+    """Rows of cells in columns two spaces apart; cells of several lines go on below within their row."""
+    lines = [line for row in rows for line in zip_longest(*(cell.split("\n") for cell in row), fillvalue="")]
+    widths = [max(len(line[i]) for line in lines if i < len(line)) for i in range(max(map(len, lines), default=0))]
+    return "\n".join("  ".join(c.ljust(w) for c, w in zip(line, widths)).rstrip() for line in lines)
 
 
 class Renderer(HTMLParser):
@@ -127,11 +132,16 @@ class Renderer(HTMLParser):
             parent.box.pieces.append(2 if tag in SPACED and not (tag in ("ul", "ol") and self.inside("li")) else 1)
         if tag in VOID:
             return
-        element = Element(tag, Box() if hidden or tag in ("li", "td", "th", "pre") else parent.box, hidden)
+        element = Element(tag, Box() if hidden or tag in AS_TYPED | {"li", "td", "th"} else parent.box, hidden)
         if tag == "ol" and re.fullmatch(r"-?\d{1,9}", given.get("start") or ""):
             element.number = int(given["start"]) - 1
         if tag in ("td", "th") and re.fullmatch(r"\d{1,3}", given.get("colspan") or ""):
             element.number = max(int(given["colspan"]) - 1, 0)
+        if tag in ("td", "th") and re.fullmatch(r"\d{1,5}", given.get("rowspan") or ""):
+            # 0 stands for all rows of the section.
+            element.down = (int(given["rowspan"]) or 1 << 16) - 1
+        if tag in SECTIONS and (table := self.nearest("table")):
+            table.spans.clear()
         if tag == "tr" and not hidden and (table := self.nearest("table")):
             table.rows.append([])
         self.open.append(element)
@@ -143,7 +153,7 @@ class Renderer(HTMLParser):
         if self.open[-1].tag == "head" and data.strip():
             self.close_to(len(self.open) - 1)
         if not self.open[-1].hidden:
-            self.open[-1].box.pieces.append(Verbatim(data) if self.open[-1].tag == "pre" else data)
+            self.open[-1].box.pieces.append(Verbatim(data) if self.open[-1].tag in AS_TYPED else data)
 
     def nearest(self, *tags: str) -> Element | None:
         return next((e for e in reversed(self.open) if e.tag in tags), None)
@@ -167,10 +177,17 @@ class Renderer(HTMLParser):
             else:
                 if not table.rows:
                     table.rows.append([])
-                table.rows[-1] += [element.box.text(), *[""] * element.number]
+                row, at = table.rows[-1], len(table.rows) - 1
+                while table.spans.get(len(row), -1) >= at:
+                    row.append("")
+                if element.down:
+                    table.spans |= dict.fromkeys(range(len(row), len(row) + element.number + 1), at + element.down)
+                row += [element.box.text(), *[""] * element.number]
         elif tag == "table":
             around.pieces.append(Verbatim(aligned([r for r in element.rows if any(r)])))
-        elif tag == "pre":
+        elif tag in SECTIONS and (table := self.nearest("table")):
+            table.spans.clear()
+        elif tag in AS_TYPED:
             around.pieces.append(Verbatim("".join(p if isinstance(p, str) else "\n" for p in element.box.pieces)))
         if tag in BLOCKS:
             around.pieces.append(2 if tag in SPACED and not (tag in ("ul", "ol") and self.inside("li")) else 1)

@@ -20,11 +20,19 @@ def test_blocks_lists_tables_and_hidden_parts():
     )
 
 
+def test_tables_keep_rows_and_columns():
+    page = "<table><tr><th rowspan=2>Ann<td>10<br>11<td>x<tr><td>12<td>y<tr><td>Bo<td>13<td>z</table>"
+    assert R.render(page) == "Ann  10  x\n     11\n     12  y\nBo   13  z"
+    page = "<table><thead><tr><td rowspan=0>a<td>b<tbody><tr><td>c<td>d</table>"
+    assert R.render(page) == "a  b\nc  d"
+    assert R.render("Note: <textarea>one &amp;\n  two</textarea> end") == "Note:\none &\n  two\nend"
+
+
 def test_odd_markup():
     assert R.render(None) == R.render("") == R.render("<!-- only -->") == ""
     assert R.render("</div>a</p><td>b</td> c") == "a b c"
     assert R.render("<div>" * 20_000 + "deep") == "deep"
-    assert R.render("<table><tr><td><p>a<p>b<td>c</table>") == "a\n\nb\n\nc"
+    assert R.render("<table><tr><td><p>a<p>b<td>c</table>") == "a  c\n\nb"
     assert R.render("a<script>never closed <p>") == "a"
 
 
