@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import decontamination, language_model, linededup, mixing, neighbours, quality, rendering, repeats, simhash, toxicity
+from barlake.llm import (
+    decontamination,
+    language_model,
+    linededup,
+    mixing,
+    negatives,
+    neighbours,
+    quality,
+    rendering,
+    repeats,
+    resampling,
+    simhash,
+    toxicity,
+)
 
 #: Words in a shingle and largest number of differing bits for linked fingerprints.
 SIMHASH_SHINGLE, SIMHASH_RADIUS = 3, 3
@@ -105,3 +118,18 @@ def repeated_string_removal(spark: SparkSession, base: str) -> DataFrame:
         F.size(cut["spans"]).cast("long").alias("n_spans"),
         F.sha2(cut["kept"], 256).alias("kept_sha256"),
     )
+
+
+def benchmark_like_sample(spark: SparkSession, base: str) -> DataFrame:
+    """Importance of every document for the benchmark's distribution, and the place of those drawn: a quarter of the longer ones."""
+    docs = table(spark, base, "documents").select("doc_id", "text")
+    rows, names = resampling.resample(docs, table(spark, base, "benchmark"), percent=25, least_words=20)
+    rows, rank = resampling.draw_order(rows, names)
+    return rows.select("doc_id", *(F.col(names[n]).alias(n) for n in ("n_features", "weight", "score")), F.col(rank).alias("rank"))
+
+
+def hard_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Ten hard negatives for each of five positives of every hundredth embedding; every seventh label is moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, base, "embeddings").withColumn("label", moved)
+    return negatives.mine_negatives(vectors, F.col("vec_id") % 100 == 0, positives=5, negatives=10, window=(30, 90))
