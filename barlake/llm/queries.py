@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.llm import (
     decontamination,
+    language,
     language_model,
     linededup,
     mixing,
@@ -133,3 +134,17 @@ def hard_negatives(spark: SparkSession, base: str) -> DataFrame:
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     vectors = table(spark, base, "embeddings").withColumn("label", moved)
     return negatives.mine_negatives(vectors, F.col("vec_id") % 100 == 0, positives=5, negatives=10, window=(30, 90))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of every document as its text shows it; a quarter of the rows is held out of the training."""
+    docs, held_out = table(spark, base, "documents").select("doc_id", "text", "lang"), F.coalesce(in_fold("doc_id", 4, 2), F.lit(False))
+    rows, found = language.identify_language(docs, training=~held_out)
+    of = F.col(found)
+    return rows.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.coalesce(of["language"], F.lit("und")).alias("lang_pred"),
+        of["score"].alias("score"),
+        of["accepted"].alias("accepted"),
+    )
