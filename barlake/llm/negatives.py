@@ -165,10 +165,8 @@ def mine_negatives(
     near = _meet(asked, rows, sizes, ["label"], _search(positives, _nearest(positives)))
     near = near.withColumn("place", F.row_number().over(Window.partitionBy("anchor_id").orderBy(*fall))).where(F.col("place") <= positives)
     # Integer limits: a score s is in the window of p when low * p <= 100 * s <= high * p.
-    near = near.where("score >= 0").withColumns({
-        "high": F.floor(F.col("score") * window[1] / F.lit(100).cast("decimal(3,0)")).cast("long"),
-        "low": F.ceil(F.col("score") * window[0] / F.lit(100).cast("decimal(3,0)")).cast("long"),
-    })
+    exact = F.col("score").cast("decimal(20,0)")
+    near = near.where("score >= 0").withColumns({"high": F.floor(exact * window[1] / 100).cast("long"), "low": F.ceil(exact * window[0] / 100).cast("long")})
     found = near.groupBy("anchor_id").agg(F.sort_array(F.collect_list(F.struct("high", "low", "score", "id")), asc=False).alias("windows"))
     found = stored(found, "positives")
 

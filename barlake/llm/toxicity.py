@@ -44,9 +44,14 @@ def distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return hashes[new], doc[new]
 
 
-def fit_ordinal(columns: np.ndarray, rows: np.ndarray, grades: np.ndarray, width: int, penalty: float = 5e-5, rounds: int = 400) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds of the cumulative-link model; entry ``i`` says that text ``rows[i]`` has word ``columns[i]``."""
+def fit_ordinal(columns: np.ndarray, rows: np.ndarray, grades: np.ndarray, width: int, penalty: float = 7e-3, rounds: int = 400) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and thresholds of the cumulative-link model; entry ``i`` says that text ``rows[i]`` has word ``columns[i]``.
+
+    The weight of the L1 penalty is ``penalty / sqrt(texts)``, as chance
+    differences between words shrink with the number of texts.
+    """
     n, top = len(grades), int(grades.max())
+    penalty /= np.sqrt(n)
     share = np.array([(grades > k).mean() for k in range(top)])
     params = np.zeros(width + top)
     edges = np.log((1 - share) / share)
