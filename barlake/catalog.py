@@ -28,7 +28,7 @@ from barlake.plans import hourly as hourly_plan
 from barlake.plans import lake as lake_plan
 from barlake.plans import models as model_plan
 from barlake.plans import restatement as restatement_plan
-from barlake.session import run_time, scratch_path
+from barlake.session import run_time, scratch_path, stored
 from barlake.sources import envelopes as E
 from barlake.sources import store as S
 from barlake.sources import tables as T
@@ -386,8 +386,13 @@ def S_cached(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- hot path
 
 
-def hot_validate(spark: SparkSession, base: str) -> DataFrame:
-    return H.validate_posts(T.hot_posts(spark, base))
+def hot_validate(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The verdict on every post; rejected posts are set aside under ``root`` with their reason and body."""
+    posts = T.hot_posts(spark, base)
+    verdicts = stored(H.validate_posts(posts), "verdicts")
+    rejected = verdicts.where(~F.col("accepted")).join(posts.select("request_id", "received_at", "endpoint", "body"), "request_id")
+    rejected.write.parquet(f"{(root or scratch_path(spark, 'hot-validate')).rstrip('/')}/posts_rejected")
+    return verdicts
 
 
 def hot_upsert(spark: SparkSession, base: str) -> DataFrame:
@@ -444,7 +449,7 @@ def hot_summary(spark: SparkSession, base: str, root: str | None = None) -> Data
 def hot_archive(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Archive accepted batches under ``root`` and read the archives back."""
     root = root or scratch_path(spark, "hot-archive")
-    path = hot_plan.write_archives(T.hot_posts(spark, base), root)
+    path = hot_plan.write_archives(H.judge_posts(T.hot_posts(spark, base)), root)
     return hot_plan.read_archives(spark, path)
 
 
@@ -624,7 +629,7 @@ def hot_ingest_stream(spark, base, root=None, max_files_per_trigger=None) -> Dat
     model = M.select_model(T.model_versions(spark, base))
     posts = T.read_table(spark, base, "hot_posts")
     job = HotStream(spark, _curated(spark, base), model, root)
-    job.run(f"{base.rstrip('/')}/hot_posts*.parquet", posts.schema, f"{root}/_checkpoint", max_files_per_trigger)
+    job.run(f"{base.rstrip('/')}/hot_posts*.parquet", posts.schema, max_files_per_trigger)
     return job.ingest_table()
 
 

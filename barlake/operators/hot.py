@@ -39,7 +39,8 @@ _POST = T.StructType(
     ]
 )
 
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?$"
+_TIME = r"([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,6})?)?"
+_DATE_TEXT = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T]{_TIME})?$"
 _LONG_LIMIT = 9.223372036854775808e18
 
 
@@ -60,6 +61,8 @@ def quote_checks(q: Column) -> tuple[Column, dict[str, Column]]:
     date = F.try_variant_get(q, "$.date", "string")
     prices = {p: F.try_variant_get(q, f"$.{p}", "double") for p in ["open", "high", "low", "close"]}
     vol = F.try_variant_get(q, "$.volume", "double")
+    # Doubles show fractions of any length, decimals keep whole numbers above 2^53 as they are.
+    whole = F.try_variant_get(q, "$.volume", "decimal(38,9)")
     ok = (
         F.startswith(F.schema_of_variant(q), F.lit("OBJECT"))
         & (t_ticker == "STRING")
@@ -70,101 +73,89 @@ def quote_checks(q: Column) -> tuple[Column, dict[str, Column]]:
         & (vol >= 0)
         & (vol < F.lit(_LONG_LIMIT))
         & (vol == F.floor(vol))
+        & whole.try_cast("long").isNotNull()
         & _is_number(_vtype(q, "volume"))
     )
     for p, v in prices.items():
         ok = ok & _is_number(_vtype(q, p)) & (v > 0) & ~F.isnan(v)
     values = {
         "ticker": ticker,
-        "date": date,
-        "quote_date": F.to_timestamp_ntz(F.substring(date, 1, 10), F.lit("yyyy-MM-dd")),
+        "quote_date": F.try_to_date(F.substring(date, 1, 10), "yyyy-MM-dd").cast("timestamp_ntz"),
         **prices,
-        "volume": vol.cast("long"),
+        "volume": whole.try_cast("long"),
     }
     return F.coalesce(ok, F.lit(False)), values
 
 
-def _parsed_posts(posts: DataFrame) -> DataFrame:
-    return posts.select(
-        "request_id",
-        "endpoint",
-        F.try_parse_json("body").isNull().alias("_bad_json"),
-        F.from_json("body", _POST, {"columnNameOfCorruptRecord": "_corrupt_record"}).alias("p"),
-    ).select(
+VERDICT = ["request_id", "accepted", "reason", "quotes", "bad_position"]
+
+
+def judge_posts(posts: DataFrame) -> DataFrame:
+    """One row per post: its verdict, and its quotes as received (``texts``) and as typed values (``checked``).
+
+    ``reason`` is the first that holds: 'invalid_json', 'no_quotes' (no data
+    object holding a quotes array), 'empty_batch', 'invalid_quote'.  A post is
+    judged from its own row alone, in batches and streams alike.
+    """
+
+    def check(text: Column) -> Column:
+        return F.struct(F.try_parse_json(text).alias("q"))
+
+    def typed(c: Column) -> Column:
+        valid, values = quote_checks(c["q"])
+        return F.struct(valid.alias("valid"), *[v.alias(n) for n, v in values.items()])
+
+    parsed = posts.select(
         "request_id",
         "endpoint",
-        F.col("_bad_json"),
-        F.col("p.data.quotes").alias("quotes"),
+        F.try_parse_json("body").isNull().alias("bad_json"),
+        F.from_json("body", _POST, {"columnNameOfCorruptRecord": "_corrupt_record"})["data"]["quotes"].alias("texts"),
     )
-
-
-def checked_quotes(posts: DataFrame) -> DataFrame:
-    """Every quote of every post that has a quotes array, with its validity and typed values."""
-    exploded = _parsed_posts(posts).where(~F.col("_bad_json")).select(
-        "request_id", "endpoint", F.posexplode("quotes").alias("position", "_t")
+    checked = parsed.withColumn("parsed", F.transform("texts", check)).withColumn("checked", F.transform("parsed", typed))
+    size, bad = F.size("texts"), F.array_position(F.transform("checked", lambda c: c["valid"]), F.lit(False))
+    reason = (
+        F.when(F.col("bad_json"), F.lit("invalid_json"))
+        .when(F.col("texts").isNull(), F.lit("no_quotes"))
+        .when(size == 0, F.lit("empty_batch"))
+        .when(bad > 0, F.lit("invalid_quote"))
     )
-    ok, vals = quote_checks(F.col("_q"))
-    parsed = exploded.select("request_id", "endpoint", "position", F.try_parse_json("_t").alias("_q"))
-    return parsed.select(
+    return checked.withColumn("reason", reason).select(
         "request_id",
-        F.col("position").cast("int").alias("position"),
         "endpoint",
-        ok.alias("valid"),
-        vals["ticker"].alias("ticker"),
-        vals["quote_date"].alias("quote_date"),
-        *[vals[p].alias(p) for p in ["open", "high", "low", "close"]],
-        vals["volume"].alias("volume"),
+        F.col("reason").isNull().alias("accepted"),
+        "reason",
+        F.when(~F.col("bad_json") & F.col("texts").isNotNull(), size).cast("int").alias("quotes"),
+        F.when(F.col("reason") == "invalid_quote", bad - 1).cast("int").alias("bad_position"),
+        "texts",
+        "checked",
     )
 
 
-def validate_posts(posts: DataFrame, checked: DataFrame | None = None) -> DataFrame:
-    """One row per post: accepted, reason, quote count and the first bad position.
+def validate_posts(posts: DataFrame) -> DataFrame:
+    """The verdict on every post: accepted, reason, quote count and the first bad position."""
+    return judge_posts(posts).select(*VERDICT)
 
-    Reasons, checked in order: 'invalid_json', 'no_quotes' (no data object
-    holding a quotes array), 'empty_batch', 'invalid_quote'.
-    """
-    checked = checked if checked is not None else checked_quotes(posts)
-    first_bad = checked.groupBy("request_id").agg(
-        F.min(F.when(~F.col("valid"), F.col("position"))).alias("bad_position")
-    )
-    heads = _parsed_posts(posts).select("request_id", "_bad_json", F.size("quotes").alias("_n"))
-    j = heads.join(first_bad, "request_id", "left")
-    reason = (
-        F.when(F.col("_bad_json"), F.lit("invalid_json"))
-        .when(F.col("_n").isNull() | (F.col("_n") < 0), F.lit("no_quotes"))
-        .when(F.col("_n") == 0, F.lit("empty_batch"))
-        .when(F.col("bad_position").isNotNull(), F.lit("invalid_quote"))
-    )
-    return j.select(
-        "request_id",
-        reason.isNull().alias("accepted"),
-        reason.alias("reason"),
-        F.when(~F.col("_bad_json") & (F.col("_n") >= 0), F.col("_n")).cast("int").alias("quotes"),
-        F.when(reason == "invalid_quote", F.col("bad_position")).cast("int").alias("bad_position"),
+
+def judged_quotes(judged: DataFrame) -> DataFrame:
+    """Every quote of every accepted post of :func:`judge_posts`: request_id, position, endpoint and typed values."""
+    return judged.where("accepted").select("request_id", "endpoint", F.posexplode("checked").alias("position", "q")).select(
+        "request_id", "position", "endpoint", *[F.col("q")[c].alias(c) for c in ["ticker", "quote_date", "open", "high", "low", "close", "volume"]]
     )
 
 
-def accepted_quotes(posts: DataFrame, checked: DataFrame | None = None, verdicts: DataFrame | None = None) -> DataFrame:
+def accepted_quotes(posts: DataFrame) -> DataFrame:
     """Every quote of every accepted batch: request_id, position, endpoint and typed values."""
-    checked = checked if checked is not None else checked_quotes(posts)
-    verdicts = verdicts if verdicts is not None else validate_posts(posts, checked)
-    ok = verdicts.where("accepted").select("request_id")
-    return checked.join(ok, "request_id", "left_semi").drop("valid")
+    return judged_quotes(judge_posts(posts))
 
 
-def quotes_archive(posts: DataFrame) -> DataFrame:
+def quotes_archive(judged: DataFrame) -> DataFrame:
     """The archive document of each accepted batch: ``{"quotes": Q}`` with Q as received.
 
     Q is rebuilt from the JSON text of each quote, so every quote is kept,
     including those later skipped for short history.
     """
-    verdict = validate_posts(posts).where("accepted").select("request_id", "quotes")
-    elements = F.from_json(F.col("body"), _POST)["data"]["quotes"]
-    return posts.join(verdict, "request_id").select(
-        "request_id",
-        "quotes",
-        F.concat(F.lit('{"quotes": ['), F.array_join(elements, ", "), F.lit("]}")).alias("body"),
-    )
+    body = F.concat(F.lit('{"quotes": ['), F.array_join("texts", ", "), F.lit("]}"))
+    return judged.where("accepted").select("request_id", "quotes", body.alias("body"))
 
 
 def upsert_winners(quotes: DataFrame) -> DataFrame:
@@ -277,13 +268,12 @@ def hot_documents(scored: DataFrame) -> DataFrame:
     )
 
 
-def batch_summary(quotes: DataFrame, processed: DataFrame) -> DataFrame:
+def batch_summary(judged: DataFrame, processed: DataFrame) -> DataFrame:
     """Per accepted batch: received, processed, skipped and anomalies."""
-    received = quotes.groupBy("request_id").agg(F.count(F.lit(1)).alias("received"))
     done = processed.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("processed"), F.count_if(F.col("is_anomaly")).alias("anomalies")
     )
-    j = received.join(done, "request_id", "left")
+    j = judged.where("accepted").select("request_id", F.col("quotes").alias("received")).join(done, "request_id", "left")
     return j.select(
         "request_id",
         F.col("received").cast("int").alias("received"),
@@ -328,44 +318,62 @@ _REPLAY_FIELDS = [
 REPLAY_OUT = T.StructType([*_REPLAY_FIELDS, T.StructField("x", T.ArrayType(T.DoubleType()))])
 
 
-def _trim(points: dict) -> None:
-    """Keep only the 20 latest keys; older ones can never re-enter the history."""
-    for key in sorted(points)[:-HISTORY]:
-        del points[key]
+class TickerHistory:
+    """The 20 latest points of one ticker, which its quotes enter in order of request."""
+
+    def __init__(self, rule: str, points: dict | None = None):
+        self.rule, self.points = rule, points or {}
+        self.request, self.pending = None, {}
+
+    @staticmethod
+    def trim(points: dict) -> None:
+        """Keep only the latest keys; older ones can never re-enter the history."""
+        for key in sorted(points)[:-HISTORY]:
+            del points[key]
+
+    def settle(self) -> None:
+        """Let the quotes that waited for the end of their request enter the history."""
+        self.points.update(self.pending)
+        self.trim(self.points)
+        self.pending = {}
+
+    def vector(self, request, endpoint, day, o, h, lo, c, v) -> list[float] | None:
+        """The model vector of the next quote, which then joins the history by its rule; None without one."""
+        if request != self.request:
+            self.settle()
+            self.request = request
+        history = [self.points[key] for key in sorted(self.points)]
+        x = _np_vector([p[0] for p in history], [p[1] for p in history], o, h, lo, c, v)
+        if x is not None:
+            seen_at_once = self.rule == "sequential" or (self.rule == "endpoint" and endpoint == "/ingest")
+            changed = self.points if seen_at_once else self.pending
+            changed[day, "ingest"] = (c, v)
+            self.trim(changed)
+        return x
 
 
 def _replay_partitions(rule: str):
     """``mapInPandas`` body: replay the tickers of a partition sorted by ticker and request.
 
     History points of a ticker (rows with a source) come before its quotes.
-    Between rows, and so between Arrow batches, only the current ticker's 20
-    latest points and those pending from the current request are kept.
+    Between rows, and so between Arrow batches, only the history of the
+    current ticker is kept.
     """
 
     def run(batches):
-        ticker, request, points, pending = None, None, {}, {}
+        ticker, history = None, TickerHistory(rule)
         for pdf in batches:
             done = []
             columns = [pdf[f.name].tolist() for f in _REPLAY_FIELDS]
             for source, (rid, position, endpoint, name, day, o, h, lo, c, v) in zip(pdf["source"], zip(*columns)):
                 if name != ticker:
-                    ticker, request, points, pending = name, None, {}, {}
+                    ticker, history = name, TickerHistory(rule)
                 if source is not None:
-                    points[day, source] = (c, v)
-                    continue
-                if rid != request:
-                    points.update(pending)
-                    _trim(points)
-                    request, pending = rid, {}
-                history = [points[key] for key in sorted(points)]
-                x = _np_vector([p[0] for p in history], [p[1] for p in history], o, h, lo, c, v)
-                if x is None:
+                    history.points[day, source] = (c, v)
                     continue
-                done.append((rid, position, endpoint, name, day, o, h, lo, c, v, x))
-                seen_at_once = rule == "sequential" or (rule == "endpoint" and endpoint == "/ingest")
-                changed = points if seen_at_once else pending
-                changed[day, "ingest"] = (c, v)
-                _trim(changed)
+                x = history.vector(rid, endpoint, day, o, h, lo, c, v)
+                if x is not None:
+                    done.append((rid, position, endpoint, name, day, o, h, lo, c, v, x))
             if done:
                 yield pd.DataFrame(done, columns=REPLAY_OUT.fieldNames())
 

@@ -73,6 +73,10 @@ def test_validation_reasons(spark):
         post(8, [bad_date]),
         post(9, [string_price]),
         post(10, [dict(quote("A", "2025-01-02"), volume=12.0)]),
+        post(11, [quote("A", "2025-01-02T99:99")]),
+        post(12, [quote("A", "2025-01-02 24:00")]),
+        post(13, [quote("A", "2025-01-02T23:59:59.5"), dict(quote("A", "2025-01-02"), volume=2**53 + 1)]),
+        post(14, [dict(quote("A", "2025-01-02"), volume=2**63)]),
     ]
     v = {r["request_id"]: (r["reason"], r["bad_position"], r["quotes"]) for r in H.validate_posts(spark.createDataFrame(rows, POSTS)).collect()}
     assert v[1] == (None, None, 2)
@@ -82,6 +86,9 @@ def test_validation_reasons(spark):
     assert v[5] == ("invalid_quote", 1, 2)
     assert v[6][0] == v[7][0] == v[8][0] == v[9][0] == "invalid_quote"
     assert v[10][0] is None
+    assert [v[i][0] for i in (11, 12, 13, 14)] == ["invalid_quote", "invalid_quote", None, "invalid_quote"]
+    volumes = H.accepted_quotes(spark.createDataFrame(rows, POSTS)).where("request_id = 13").orderBy("position")
+    assert [r["volume"] for r in volumes.collect()][1] == 2**53 + 1
 
 
 def test_upsert_last_quote_wins(spark):
@@ -119,7 +126,7 @@ def test_snapshot_and_sequential_differ_only_on_repeats(spark):
 
 def test_archive_keeps_every_quote(spark, tmp_path):
     posts = spark.createDataFrame([post(7, [quote("GLD", "2020-02-10"), quote("zzz", "2020-02-10")]), post(8, [])], POSTS)
-    path = hot_ingest.write_archives(posts, str(tmp_path))
+    path = hot_ingest.write_archives(H.judge_posts(posts), str(tmp_path))
     rows = hot_ingest.read_archives(spark, path).collect()
     assert [(r["request_id"], r["quotes"]) for r in rows] == [(7, 2)]
     assert json.loads(rows[0]["body"]) == {"quotes": [quote("GLD", "2020-02-10"), quote("zzz", "2020-02-10")]}

@@ -13,6 +13,7 @@ from barlake.plans import lake
 from barlake.schemas import KEY
 from barlake.session import run_time
 from barlake.sources import tables as T
+from barlake.streaming import hot_stream
 from barlake.streaming.api_refresh import ApiRefresh
 from barlake.streaming.hot_stream import HotStream
 
@@ -63,20 +64,24 @@ def test_every_micro_batch_is_curated_and_scored(spark, sf0001, tmp_path):
 
 
 @pytest.mark.parametrize("stopped_at", ["log_path", "done_path"])
-def test_hot_stream_stopped_between_writes_gives_the_same_rows(spark, sf0001, tmp_path, stopped_at):
+def test_hot_stream_stopped_between_writes_gives_the_same_rows(spark, sf0001, tmp_path, monkeypatch, stopped_at):
     posts = T.read_table(spark, sf0001, "hot_posts").withColumn("request_id", F.col("request_id") + 2**53 + 1)
+    posts.coalesce(1).write.parquet(str(tmp_path / "posts"))
+    source = str(tmp_path / "posts/*.parquet")
     curated = technical_features(T.staged_quotes(spark, sf0001))
     model = M.select_model(T.model_versions(spark, sf0001))
     jobs = [HotStream(spark, curated, model, str(tmp_path / n)) for n in ("whole", "stopped")]
-    jobs[0].process(posts, 0)
+    jobs[0].run(source, posts.schema)
     path = getattr(jobs[1], stopped_at)
+    # The mark of the micro-batch is looked up as missing, and one of the writes fails.
+    monkeypatch.setattr(hot_stream, "read_if_any", lambda *_: None)
     setattr(jobs[1], stopped_at, "nowhere://fails")
-    jobs[1].done = lambda: HotStream._read(jobs[0], str(tmp_path / "none"), "request_id bigint, attempt string")
-    with pytest.raises(Exception):
-        jobs[1].process(posts, 0)
+    with pytest.raises(Exception, match="nowhere"):
+        jobs[1].run(source, posts.schema)
+    monkeypatch.undo()
     again = HotStream(spark, curated, model, str(tmp_path / "stopped"))
-    assert getattr(again, stopped_at) == path
-    again.process(posts, 0)
+    assert getattr(again, stopped_at) == path and again.log().count() == 0
+    again.run(source, posts.schema)
     rows = [sorted(map(str, j.log().select(*sorted(j.log().columns)).collect())) for j in (jobs[0], again)]
     assert rows[0] == rows[1] and rows[0]
     ids = {r["request_id"] for r in posts.collect()}

@@ -1,4 +1,6 @@
+import glob
 import os
+import shutil
 import time
 
 from pyspark.sql import functions as F
@@ -58,7 +60,7 @@ def test_hot_stream_equals_batch_replay_and_restarts(spark, sf001, tmp_path):
     model = M.select_model(T.model_versions(spark, sf001))
     root = str(tmp_path / "hot")
     job = HotStream(spark, curated, model, root)
-    job.run(glob, posts.schema, str(tmp_path / "ck"), max_files_per_trigger=1)
+    job.run(glob, posts.schema, max_files_per_trigger=1)
     got = {(r["ticker"], r["quote_date"]): (r["request_id"], r["score"]) for r in job.ingest_table().collect()}
     batch = hot_ingest.ingest(posts, curated, model, "endpoint").upserts
     want = {(r["ticker"], r["quote_date"]): (r["request_id"], r["score"]) for r in batch.collect()}
@@ -66,9 +68,28 @@ def test_hot_stream_equals_batch_replay_and_restarts(spark, sf001, tmp_path):
     for k in want:
         assert got[k][0] == want[k][0]
         assert abs(got[k][1] - want[k][1]) < 1e-9
-    rejected = spark.read.parquet(f"{root}/posts_rejected")
-    assert rejected.count() == hot_ingest.H.validate_posts(posts).where(~F.col("accepted")).count()
-    HotStream(spark, curated, model, root).run(glob, posts.schema, str(tmp_path / "ck"), max_files_per_trigger=1)
+    assert job.rejected().count() == hot_ingest.H.validate_posts(posts).where(~F.col("accepted")).count()
+    HotStream(spark, curated, model, root).run(glob, posts.schema, max_files_per_trigger=1)
     again = {(r["ticker"], r["quote_date"]): (r["request_id"], r["score"]) for r in job.ingest_table().collect()}
     assert again == got
     assert os.path.isdir(f"{root}/source_api/ingest_archives")
+
+
+def test_hot_stream_reads_curated_rows_only_before_the_first_post(spark, sf0001, tmp_path):
+    posts = T.read_table(spark, sf0001, "hot_posts")
+    _split(posts, str(tmp_path / "all"), 2, "request_id")
+    first, second = sorted(glob.glob(str(tmp_path / "all/*.parquet")), key=os.path.getmtime)
+    curated, model = technical_features(T.staged_quotes(spark, sf0001)), M.select_model(T.model_versions(spark, sf0001))
+    os.mkdir(tmp_path / "arrived")
+    shutil.copy(first, tmp_path / "arrived")
+    source, root = str(tmp_path / "arrived/*.parquet"), str(tmp_path / "hot")
+    HotStream(spark, curated, model, root).run(source, posts.schema)
+    shutil.copy(second, tmp_path / "arrived")
+    # Any later read of curated would fail.
+    broken = curated.withColumn("ticker", F.raise_error(F.lit("curated was read")).cast("string"))
+    later = HotStream(spark, broken, model, root)
+    later.run(source, posts.schema)
+    want = hot_ingest.ingest(posts, curated, model, "endpoint")
+    got = later.ingest_table().select("ticker", "quote_date", "request_id", "close")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.upserts.select(*got.columns).collect()))
+    assert sorted(map(tuple, later.summary().collect())) == sorted(map(tuple, want.summary.collect()))
