@@ -567,10 +567,10 @@ def training_sample(spark, base, sample_size: int = 100_000, seed: int = 42) ->
 def train_autoencoder(spark, base, sample_size: int = 100_000, seed: int = 42) -> DataFrame:
     """Fit the network on the standardised training sample; weights, passes and holdout error."""
     curated = _curated(spark, base)
-    sample, _ = TR.sampled_rows(curated, sample_size, seed)
-    vectors = M.model_features(sample).persist()
+    sample, rows = TR.sampled_rows(curated, sample_size, seed)
+    vectors = stored(M.model_features(sample), "training-vectors")
     mean, scale = M.scaler_values(M.fit_scaler(vectors))
-    fit = TR.train(vectors, mean, scale, seed)
+    fit = TR.train(vectors, mean, scale, seed, rows=rows)
     out = vectors.limit(1).select(
         F.lit(fit.weights()).cast("array<array<array<double>>>").alias("weights"),
         F.lit(fit.biases()).cast("array<array<double>>").alias("biases"),

@@ -3,25 +3,25 @@
 The training sample is drawn by a seeded hash of the key.  The network is
 8-6-3-6-8 (ReLU hidden layers, linear output), fitted to reproduce its
 standardised input with squared loss and an L2 penalty.  Spark ML has no
-multilayer regressor, so training is federated averaging: each pass ships
-the current weights and Adam moments to every shard, each shard runs
-mini-batch Adam over its own rows in ``mapInPandas``, and the driver
-averages the results weighted by row count (McMahan et al., 2017; Kingma
-and Ba, 2015).  Only the 155 weights and a few counts per shard travel; the
-rows stay in their cached partitions.  Early stopping watches the mean
+multilayer regressor, so training is federated averaging: in each round every
+shard runs mini-batch Adam over its own rows for a few passes, and the results
+are averaged weighted by row count (McMahan et al., 2017; Kingma and Ba, 2015).  All passes
+run in one barrier stage, whose tasks keep their rows and hand each other the
+155 weights, their moments and a few counts.  Early stopping watches the mean
 reconstruction error of a 10% holdout chosen by key hash.
 """
 
 from __future__ import annotations
 
+import base64
 import math
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import BarrierTaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from barlake.operators import quantiles as Q
 from barlake.operators.ranking import global_rank
@@ -34,6 +34,8 @@ BATCH = 200
 MAX_PASSES = 60
 TOLERANCE = 1e-4
 PATIENCE = 10
+# Tasks of a barrier stage take about a second to hand each other their weights, far longer than a pass.
+PASSES_PER_ROUND = 10
 HOLDOUT_FRACTION = 0.1
 ROWS_PER_SHARD = 20_000
 BETA1, BETA2, EPS = 0.9, 0.999, 1e-8
@@ -197,63 +199,92 @@ def adam_pass(theta, m, v, t, z, rng):
     return theta, m, v, t
 
 
-# ---------------------------------------------------------------- distributed passes
+# ---------------------------------------------------------------- training in one barrier stage
 
-_PASS_OUT = T.StructType(
-    [
-        T.StructField("shard", T.IntegerType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("steps", T.LongType()),
-        T.StructField("theta", T.ArrayType(T.DoubleType())),
-        T.StructField("m", T.ArrayType(T.DoubleType())),
-        T.StructField("v", T.ArrayType(T.DoubleType())),
-        T.StructField("hold_rows", T.LongType()),
-        T.StructField("hold_err", T.DoubleType()),
-        T.StructField("train_err", T.DoubleType()),
-    ]
-)
 
+@dataclass
+class Round:
+    """What one shard brings to a round: counts and errors, then the weights and Adam moments it ended with."""
+
+    shard: int
+    rows: int
+    steps: int
+    hold_rows: int
+    hold_error: float
+    train_error: float
+    values: np.ndarray
+
+    def pack(self) -> str:
+        head = [self.shard, self.rows, self.steps, self.hold_rows, self.hold_error, self.train_error]
+        return base64.b64encode(np.concatenate([head, self.values.ravel()]).tobytes()).decode()
+
+    @classmethod
+    def unpack(cls, text: str) -> Round:
+        x = np.frombuffer(base64.b64decode(text))
+        return cls(*(int(v) for v in x[:4]), *(float(v) for v in x[4:6]), x[6:].reshape(3, -1))
+
+
+def _shard_round(shard: int, hold: np.ndarray, fit: np.ndarray, state: np.ndarray, t: int, passes: int, rng) -> Round:
+    """Score a shard's holdout with the incoming weights, then train from them for some passes."""
+    theta, m, v = state
+    hold_error, train_error = (float(scores(theta, z).sum()) if len(z) else 0.0 for z in (hold, fit))
+    end = t
+    for _ in range(passes if len(fit) else 0):
+        theta, m, v, end = adam_pass(theta, m, v, end, fit, rng)
+    return Round(shard, len(fit), end - t, len(hold), hold_error, train_error, np.stack([theta, m, v]))
+
+
+def _holdout_error(rounds: list[Round]) -> float:
+    """Mean holdout score of the incoming weights; the training rows' when there is no holdout."""
+    n = sum(r.hold_rows for r in rounds)
+    if n:
+        return sum(r.hold_error for r in rounds) / n
+    return sum(r.train_error for r in rounds) / sum(r.rows for r in rounds)
 
-def _local_pass(theta, m, v, t, seed, epoch, train: bool = True):
-    """One pass on every shard of a partition.
 
-    Holdout rows are scored with the incoming weights (the previous pass's
-    average); training rows run one pass of mini-batch Adam from them.
+def fit_together(shards: dict[int, tuple[np.ndarray, np.ndarray]], exchange, seed: int, max_passes: int) -> Fit | None:
+    """Train on this task's ``shards`` (holdout and training rows), in step with all other tasks.
+
+    ``exchange`` hands the other tasks a text and returns those of all.  Every
+    task averages all shards in the same order, so all hold the same weights
+    and stop at the same pass, however the shards are dealt to tasks.  None
+    when no task has a row to train on.
     """
-    theta = np.asarray(theta)
-    m = np.asarray(m)
-    v = np.asarray(v)
+    state = np.stack([glorot_init(seed), np.zeros(n_params()), np.zeros(n_params())])
+    best, best_theta, stale, done, t = math.inf, state[0], 0, 0, 0
+    while True:
+        passes = min(PASSES_PER_ROUND, max_passes - done) if stale <= PATIENCE else 0
+        own = [_shard_round(k, hold, fit, state, t, passes, np.random.default_rng([seed, done, k])) for k, (hold, fit) in shards.items()]
+        texts = exchange(" ".join(r.pack() for r in own))
+        rounds = sorted((Round.unpack(x) for text in texts for x in text.split()), key=lambda r: r.shard)
+        weight = np.array([r.rows for r in rounds], dtype=float)
+        if not weight.sum():
+            return None
+        if done:
+            error = _holdout_error(rounds)
+            stale = 0 if error < best - TOLERANCE else stale + PASSES_PER_ROUND
+            if error < best:
+                best, best_theta = error, state[0]
+        if not passes or stale > PATIENCE:
+            return Fit(best_theta, done, best)
+        done, weight = done + passes, weight / weight.sum()
+        state = sum(w * r.values for w, r in zip(weight, rounds))
+        t += round(sum(w * r.steps for w, r in zip(weight, rounds)))
+
+
+def _barrier_task(seed: int, max_passes: int):
+    """``mapInPandas`` body of the training stage; the first task returns the fit."""
 
     def run(batches):
-        frames = [b for b in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        for shard, part in pdf.groupby("shard", sort=True):
-            part = part.sort_values("_order")
-            hold = part["hold"].to_numpy()
-            zh = part.loc[hold, "z"]
-            herr = float(scores(theta, np.stack(zh.to_numpy())).sum()) if len(zh) else 0.0
-            zt = part.loc[~hold, "z"]
-            th, mm, vv, tt = theta, m, v, int(t)
-            z = np.stack(zt.to_numpy()) if len(zt) else None
-            terr = float(scores(theta, z).sum()) if z is not None else 0.0
-            if train and z is not None:
-                rng = np.random.default_rng([int(seed), int(epoch), int(shard)])
-                th, mm, vv, tt = adam_pass(theta.copy(), m.copy(), v.copy(), int(t), z, rng)
-            yield pd.DataFrame(
-                {
-                    "shard": [int(shard)],
-                    "rows": [int(len(zt))],
-                    "steps": [tt - int(t)],
-                    "theta": [np.asarray(th).tolist()],
-                    "m": [np.asarray(mm).tolist()],
-                    "v": [np.asarray(vv).tolist()],
-                    "hold_rows": [int(len(zh))],
-                    "hold_err": [herr],
-                    "train_err": [terr],
-                }
-            )
+        pdf = pd.concat([pd.DataFrame({"shard": [], "hold": [], "order": [], "z": []}), *batches])
+        shards = {}
+        for shard, part in pdf.sort_values("order").groupby("shard"):
+            z, hold = np.stack(part["z"].to_numpy()), part["hold"].to_numpy().astype(bool)
+            shards[int(shard)] = z[hold], z[~hold]
+        context = BarrierTaskContext.get()
+        fit = fit_together(shards, context.allGather, seed, max_passes)
+        if fit is not None and context.partitionId() == 0:
+            yield pd.DataFrame({"theta": [fit.theta.tolist()], "epochs_run": [fit.epochs_run], "holdout_error": [fit.holdout_error]})
 
     return run
 
@@ -280,15 +311,6 @@ def standardized(vectors: DataFrame, mean: list[float], scale: list[float]) -> D
     )
 
 
-def _holdout_error(rows) -> float:
-    """Mean holdout score of the incoming weights; the training rows' when there is no holdout."""
-    n = sum(r["hold_rows"] for r in rows)
-    if n:
-        return sum(r["hold_err"] for r in rows) / n
-    n = sum(r["rows"] for r in rows)
-    return sum(r["train_err"] for r in rows) / n
-
-
 def train(
     vectors: DataFrame,
     mean: list[float],
@@ -296,61 +318,32 @@ def train(
     seed: int = 42,
     max_passes: int = MAX_PASSES,
     rows_per_shard: int = ROWS_PER_SHARD,
+    rows: int | None = None,
 ) -> Fit:
-    """Fit the autoencoder to standardised ``vectors`` (key and ``x``) across shards.
-
-    One Spark job per pass: it scores the holdout with the weights of the
-    previous pass and trains every shard from them.  Early stopping keeps
-    the best holdout weights; a pass without improvement by more than the
-    tolerance counts toward the patience.
+    """Fit the autoencoder to standardised ``vectors`` (key and ``x``) across shards, in one job.
+
+    All passes run in one barrier stage: its tasks hold their rows and
+    exchange weights after every few passes.  The stage needs a free core per task;
+    there are never more tasks than cores, and the weights do not depend on
+    their number.  ``rows`` is the number of vectors, counted if not given.
+    Early stopping keeps the best holdout weights; passes without improvement
+    by more than the tolerance count toward the patience.
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    key_hash = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in KEY])
-    z = standardized(vectors, mean, scale).select(
+    seed = int(seed)
+    shards = max(1, round((1 - HOLDOUT_FRACTION) * (vectors.count() if rows is None else rows) / rows_per_shard))
+    tasks = min(shards, spark.sparkContext.defaultParallelism)
+    order = F.xxhash64(F.lit(seed + 1), *KEY)
+    data = standardized(vectors, mean, scale).select(
+        F.pmod(order, F.lit(shards)).cast("int").alias("shard"),
+        (F.pmod(F.xxhash64(F.lit(seed), *KEY), F.lit(1000)) < int(HOLDOUT_FRACTION * 1000)).alias("hold"),
+        order.alias("order"),
         "z",
-        (F.pmod(key_hash, F.lit(1000)) < int(HOLDOUT_FRACTION * 1000)).alias("hold"),
-        F.xxhash64(F.lit(int(seed) + 1), *KEY).alias("_order"),
     )
-    n_fit = z.where(~F.col("hold")).count()
-    if n_fit == 0:
+    fitted = data.repartition(tasks, "shard").mapInPandas(
+        _barrier_task(seed, max_passes), "theta array<double>, epochs_run int, holdout_error double", barrier=True
+    ).collect()
+    if not fitted:
         raise ValueError("no rows to train on")
-    shards = max(1, round(n_fit / rows_per_shard))
-    data = (
-        z.withColumn("shard", F.pmod(F.col("_order"), F.lit(shards)).cast("int"))
-        .repartition(shards, "shard")
-        .persist()
-    )
-    data.count()
-    theta = glorot_init(seed)
-    m = np.zeros_like(theta)
-    v = np.zeros_like(theta)
-    t = 0
-    best, best_theta, stale, epochs = math.inf, theta.copy(), 0, 0
-    previous = None
-    for epoch in range(1, max_passes + 2):
-        train_now = epoch <= max_passes and stale <= PATIENCE
-        rows = data.mapInPandas(
-            _local_pass(theta.tolist(), m.tolist(), v.tolist(), t, seed, epoch, train_now), _PASS_OUT
-        ).collect()
-        rows = sorted(rows, key=lambda r: r["shard"])
-        if previous is not None:
-            err = _holdout_error(rows)
-            if err < best - TOLERANCE:
-                best, best_theta, stale = err, previous.copy(), 0
-            else:
-                stale += 1
-                if err < best:
-                    best, best_theta = err, previous.copy()
-        if not train_now or stale > PATIENCE:
-            break
-        epochs = epoch
-        weight = np.array([r["rows"] for r in rows], dtype=float)
-        weight = weight / weight.sum()
-        theta = sum(w * np.asarray(r["theta"]) for w, r in zip(weight, rows))
-        m = sum(w * np.asarray(r["m"]) for w, r in zip(weight, rows))
-        v = sum(w * np.asarray(r["v"]) for w, r in zip(weight, rows))
-        t += int(round(sum(w * r["steps"] for w, r in zip(weight, rows))))
-        previous = theta.copy()
-    data.unpersist()
-    return Fit(best_theta, epochs, best)
+    return Fit(np.array(fitted[0]["theta"]), fitted[0]["epochs_run"], fitted[0]["holdout_error"])

@@ -13,6 +13,7 @@ from barlake.operators import training as TR
 from barlake.plans.hot_ingest import serve
 from barlake.plans.lake import apply_anomaly_model
 from barlake.schemas import KEY, MODEL, MODEL_FEATURES
+from barlake.session import stored
 from barlake.sources import store as S
 
 
@@ -72,12 +73,12 @@ def fit_anomaly_model(
     if not 0.0 < contamination < 1.0:
         raise ValueError("contamination must lie in (0, 1)")
     spark = curated.sparkSession
-    sample, _ = TR.sampled_rows(curated, sample_size, seed)
-    vectors = M.model_features(sample).persist()
+    sample, rows = TR.sampled_rows(curated, sample_size, seed)
+    vectors = stored(M.model_features(sample), "training-vectors")
     mean, scale = M.scaler_values(M.fit_scaler(vectors))
-    fit = TR.train(vectors, mean, scale, seed)
+    fit = TR.train(vectors, mean, scale, seed, rows=rows)
     weights, biases = fit.weights(), fit.biases()
-    errors = M.with_score(vectors, mean, scale, weights, biases).select("score").persist()
+    errors = stored(M.with_score(vectors, mean, scale, weights, biases).select("score"), "errors")
     fitted = errors.count()
     threshold = Q.interpolated_quantile(errors, "score", 1.0 - contamination, fitted)
     last = S.known_models(models, root).agg(F.max("version")).first()[0]

@@ -5,7 +5,8 @@ accepted).  Each micro-batch, in ``foreachBatch``:
 
 1. flattens and cleans its records (earliest arrival wins within the batch);
 2. appends staging rows for keys not yet staged (an anti join against the
-   staging seed plus everything appended so far), stamped with the batch time;
+   staging seed plus everything appended so far), stamped with the batch time
+   and the number of the micro-batch;
 3. recomputes indicators only for the series it touched, over the staging
    rows present then, and appends curated documents for its inserted keys;
 4. scores those new documents with the current model and appends the flags.
@@ -20,6 +21,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barlake.operators import cleaning as C
 from barlake.operators import indicators as I
@@ -54,9 +56,9 @@ class ApiRefresh:
         loaded_at = dt.datetime.now(dt.timezone.utc)
         clean = C.Cleaning(None, E.flatten_envelopes(batch.select("object_key", "body"))).clean
         rows = cut_lineage(S.staging_rows(clean, loaded_at))
-        S.append(cut_lineage(S.unseen(rows, self.staging())), self.staging_path, ["source"])
-        # A batch that was stopped half-way finds its rows staged: all rows of the batch that the stream staged go on.
-        inserted = cut_lineage(rows.join(self.inserted_rows().select(*KEY), KEY, "left_semi"))
+        S.append(cut_lineage(S.unseen(rows, self.staging()).withColumn("epoch", F.lit(epoch_id).cast("long"))), self.staging_path, ["source"])
+        # A micro-batch that was stopped half-way finds its rows staged: what was staged in its name goes on, and nothing else.
+        inserted = cut_lineage(self.inserted_rows(epoch_id))
         if inserted.isEmpty():
             return
         touched = inserted.select(*SERIES).distinct()
@@ -85,6 +87,7 @@ class ApiRefresh:
         query.awaitTermination()
         return query
 
-    def inserted_rows(self) -> DataFrame:
-        """Every staging row the stream inserted so far."""
-        return S.read_or_empty(self.spark, self.staging_path, STAGING).select(*STAGING.fieldNames())
+    def inserted_rows(self, epoch_id: int | None = None) -> DataFrame:
+        """Every staging row the stream inserted so far, or in one micro-batch."""
+        rows = S.read_or_empty(self.spark, self.staging_path, T.StructType([*STAGING.fields, T.StructField("epoch", T.LongType())]))
+        return (rows if epoch_id is None else rows.where(F.col("epoch") == epoch_id)).select(*STAGING.fieldNames())

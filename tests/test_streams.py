@@ -1,4 +1,5 @@
 import glob
+import json
 import os
 import shutil
 import time
@@ -53,6 +54,22 @@ def test_api_stream_inserts_the_batch_keys_and_restarts_cleanly(spark, sf001, tm
     assert job.inserted_rows().count() == before
 
 
+def test_a_key_sent_again_is_curated_only_by_the_batch_that_staged_it(spark, sf0001, tmp_path):
+    def envelope(key, days):
+        # Bars made up for the test: one share, rising by a cent a day.
+        bars = [{"date": f"2024-03-{d:02d} 00:00:00", "open": 10.0, "high": 11.0, "low": 9.0, "close": 10 + d / 100, "volume": 100 + d, "Name": "NEWX"} for d in days]
+        return key, json.dumps({"ingested_at": "2024-04-01T00:00:00+00:00", "source": "api", "params": {}, "record_count": len(bars), "records": bars})
+
+    job = ApiRefresh(spark, T.staged_quotes(spark, sf0001), M.select_model(T.model_versions(spark, sf0001)), str(tmp_path / "lake"))
+    job.process(spark.createDataFrame([envelope("a", range(2, 22))], "object_key string, body string"), 0)
+    assert job.inserted_rows().count() == 20 and job.curated().count() == 0
+    # The late first day completes the history of the 21st, which is staged already.
+    job.process(spark.createDataFrame([envelope("b", [1, 21])], "object_key string, body string"), 1)
+    assert job.inserted_rows().count() == 21 and job.curated().count() == 0
+    job.process(spark.createDataFrame([envelope("c", [21, 22])], "object_key string, body string"), 2)
+    assert [r["quote_date"].day for r in job.curated().collect()] == [22]
+
+
 def test_hot_stream_equals_batch_replay_and_restarts(spark, sf001, tmp_path):
     posts = T.read_table(spark, sf001, "hot_posts")
     glob = _split(posts, str(tmp_path / "posts"), 3, "request_id")
