@@ -28,6 +28,7 @@ from barlake.plans import hourly as hourly_plan
 from barlake.plans import lake as lake_plan
 from barlake.plans import models as model_plan
 from barlake.plans import restatement as restatement_plan
+from barlake.plans import upkeep as upkeep_plan
 from barlake.session import run_time, scratch_path, stored
 from barlake.sources import envelopes as E
 from barlake.sources import store as S
@@ -557,6 +558,21 @@ def hourly_api_refresh(spark, base, run_at=None, root=None) -> DataFrame:
     return hourly_plan.hourly_refresh(T.api_payloads(spark, base), T.staged_quotes(spark, base), model, root, run_time(run_at))
 
 
+def feature_repair(spark, base, run_at=None, root=None) -> DataFrame:
+    """The API envelopes as hourly loads; every feature row that a load added, revised or removed."""
+    root = root or scratch_path(spark, "feature-repair")
+    model = S.current_model(T.model_versions(spark, base), root)
+    return upkeep_plan.repair_hourly(T.api_payloads(spark, base), T.staged_quotes(spark, base), model, root, run_time(run_at))
+
+
+def feature_upkeep(spark, base, root=None) -> DataFrame:
+    """Features of staging kept up to date through a load of both feeds; the rows that the load changed."""
+    root = root or scratch_path(spark, "feature-upkeep")
+    staged, features = T.staged_quotes(spark, base), upkeep_plan.FeatureStore(spark, f"{root}/features")
+    features.build(staged)
+    return features.extend(_load(spark, base, root).output, staged)
+
+
 # ---------------------------------------------------------------- model jobs
 
 

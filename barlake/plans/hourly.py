@@ -26,7 +26,7 @@ SPAN = I.VOLATILITY_WINDOW + 1
 BEFORE, LAST = -(2**62), 2**62
 
 
-def _load_hour(load: Column) -> Column:
+def load_hour(load: Column) -> Column:
     return F.when(load < LAST, F.timestamp_seconds(load * 3600))
 
 
@@ -60,6 +60,16 @@ def completed_rows(rows: DataFrame) -> DataFrame:
     return early.unionByName(first.select(*KEY, "r.*"))
 
 
+def hourly_rows(api_payloads: DataFrame, staged_seed: DataFrame, root: str, run_at) -> tuple[DataFrame, DataFrame]:
+    """Staging as it stands under ``root``, and the rows that the loads add to it, each with its ``load``."""
+    cleaning = C.Cleaning(None, E.flatten_envelopes(api_payloads), parse_once=True)
+    arrived = C.first_arrivals(cleaning.valid)
+    staged = S.staging_table(staged_seed.sparkSession, staged_seed, root)
+    hour = F.coalesce(F.floor(F.unix_seconds("arrival") / 3600), F.lit(LAST)).alias("load")
+    loads = arrived.select(F.col("quote_date").cast("timestamp_ntz").alias("quote_date"), "ticker", "source", hour)
+    return staged, stored(S.unseen(S.staging_rows(arrived, run_at), staged).join(loads, KEY), "hourly-staging")
+
+
 def hourly_refresh(api_payloads: DataFrame, staged_seed: DataFrame, model: M.Model, root: str, run_at) -> DataFrame:
     """Stage and curate the envelopes load by load; the scored curated rows that each load added.
 
@@ -67,13 +77,7 @@ def hourly_refresh(api_payloads: DataFrame, staged_seed: DataFrame, model: M.Mod
     Running again on the same ``root`` adds and returns nothing.
     """
     spark = staged_seed.sparkSession
-    cleaning = C.Cleaning(None, E.flatten_envelopes(api_payloads), parse_once=True)
-    arrived = C.first_arrivals(cleaning.valid)
-    staged = S.staging_table(spark, staged_seed, root)
-    hour = F.coalesce(F.floor(F.unix_seconds("arrival") / 3600), F.lit(LAST)).alias("load")
-    loads = arrived.select(F.col("quote_date").cast("timestamp_ntz").alias("quote_date"), "ticker", "source", hour)
-    new = stored(S.unseen(S.staging_rows(arrived, run_at), staged).join(loads, KEY), "hourly-staging")
-
+    staged, new = hourly_rows(api_payloads, staged_seed, root, run_at)
     touched = new.select(*SERIES).distinct()
     rows = I.as_doubles(staged.join(touched, SERIES, "left_semi")).withColumn("load", F.lit(BEFORE))
     rows = rows.unionByName(I.as_doubles(new, "load"))
@@ -85,4 +89,4 @@ def hourly_refresh(api_payloads: DataFrame, staged_seed: DataFrame, model: M.Mod
     # Staging last: a run stopped in between finds its rows unstaged and goes on from there.
     S.append(S.curated_documents(scored, run_at, anomaly=block), f"{root.rstrip('/')}/curated", ["source"])
     S.append(new.drop("load"), f"{root.rstrip('/')}/staging", ["source"])
-    return scored.select(*KEY, _load_hour(F.col("load")).alias("load_hour"), "close", "volume", *FEATURES, "score", "is_anomaly", "threshold")
+    return scored.select(*KEY, load_hour(F.col("load")).alias("load_hour"), "close", "volume", *FEATURES, "score", "is_anomaly", "threshold")
