@@ -471,8 +471,9 @@ def load_raw_to_staging(spark, base, sources: str = "both", loaded_at=None, root
 def staging_insert_new(spark, base, root=None) -> DataFrame:
     """Per source: clean candidates, inserted and already staged; inserts appended."""
     root = root or scratch_path(spark, "staging-insert")
-    load = _load(spark, base, root)
-    return lake_plan.insert_counts(load.reports["cleaning"].clean, load.output, "already_present")
+    clean = stored(_cleaning(spark, base).clean, "clean-quotes")
+    inserted = lake_plan.insert_unseen(clean, T.staged_quotes(spark, base), root, run_time(None))
+    return lake_plan.insert_counts(clean, inserted, "already_present")
 
 
 def late_arrivals(spark, base) -> DataFrame:

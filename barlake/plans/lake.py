@@ -23,6 +23,7 @@ from barlake.schemas import ANOMALY, CURATED, FEATURES, KEY, SERIES, STAGING
 from barlake.session import cut_lineage, stored
 from barlake.sources import envelopes as E
 from barlake.sources import store as S
+from barlake.sources.keyed import KeyedTable
 
 
 @dataclass
@@ -86,6 +87,23 @@ def load_raw_to_staging(
     return JobResult(inserted.select(*STAGING.fieldNames()), reports, paths)
 
 
+def insert_unseen(clean: DataFrame, staged_seed: DataFrame, root: str, loaded_at) -> DataFrame:
+    """Append the clean quotes whose key is not staged yet; returns them.
+
+    Staged rows lie in tables bucketed by key: ``staging`` under ``root``, and
+    a copy of the rows staged before, made by the first load.  Only the
+    incoming rows are shuffled.  ``root`` is to hold this job's tables alone,
+    as other loads lay their staging out by source.
+    """
+    spark = staged_seed.sparkSession
+    earlier, staging = (KeyedTable(spark, f"{root.rstrip('/')}/{name}", STAGING, KEY) for name in ("staged_before", "staging"))
+    if earlier.read().isEmpty():
+        earlier.append(staged_seed)
+    inserted = stored(staging.unseen(earlier.unseen(S.staging_rows(clean, loaded_at))), "inserted")
+    staging.append(inserted)
+    return inserted
+
+
 def insert_counts(candidates: DataFrame, inserted: DataFrame, rest: str) -> DataFrame:
     """Per source: candidates, those just inserted, and the others under the name ``rest``."""
     marked = candidates.select(*KEY).join(inserted.select(*KEY).withColumn("_new", F.lit(True)), KEY, "left")
