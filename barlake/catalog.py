@@ -100,8 +100,17 @@ def dedup_quotes(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def clean_quotes(spark: SparkSession, base: str) -> DataFrame:
-    return _cleaning(spark, base).clean
+def _audited(spark: SparkSession, base: str, root: str) -> C.Cleaning:
+    """Both feeds cleaned, with the funnel and every rejected row kept under ``root``."""
+    cleaning = C.Cleaning(T.csv_quotes(spark, base), E.flatten_envelopes(T.api_payloads(spark, base)), parse_once=True)
+    lake_plan.keep_reports({"funnel": cleaning.funnel()}, root, ["funnel"])
+    S.append(cleaning.quarantine(), f"{root.rstrip('/')}/quarantine", ["source", "rule"])
+    return cleaning
+
+
+def clean_quotes(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Typed, deduplicated quotes; the funnel and the rejected rows are kept under ``root``."""
+    return _audited(spark, base, root or scratch_path(spark, "cleaning")).clean
 
 
 def union_sources(spark: SparkSession, base: str, sources: str = "both") -> DataFrame:
@@ -121,8 +130,11 @@ def normalize_tickers(spark: SparkSession, base: str) -> DataFrame:
     return C.normalized_names(T.csv_quotes(spark, base))
 
 
-def rejected_rows_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    return _cleaning(spark, base).quarantine()
+def rejected_rows_quarantine(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Every rejected raw row with the first rule it failed, as kept under ``root`` beside staging."""
+    root = root or scratch_path(spark, "cleaning")
+    layout = _audited(spark, base, root).quarantine().schema
+    return spark.read.schema(layout).parquet(f"{root.rstrip('/')}/quarantine").select(*layout.fieldNames())
 
 
 def staging_quarantine_profile(spark: SparkSession, base: str, profiled_at=None, root=None) -> DataFrame:
@@ -341,8 +353,8 @@ def top_anomalous_tickers(spark: SparkSession, base: str, k: int = 10, version=N
 
 
 def curated_stats(spark: SparkSession, base: str, tickers_scored=None) -> DataFrame:
-    flags, _ = _flags(spark, base, None, tickers_scored)
-    return R.curated_stats(_curated(spark, base), flags)
+    model = M.select_model(T.model_versions(spark, base))
+    return R.curated_stats(M.score_in_place(_curated(spark, base), model, None, lake_plan.selected_tickers(tickers_scored)))
 
 
 def curated_page(spark, base, ticker=None, anomalies_only: bool = False, limit: int = 50) -> DataFrame:
@@ -350,11 +362,11 @@ def curated_page(spark, base, ticker=None, anomalies_only: bool = False, limit:
     return R.curated_page(rows, ticker, anomalies_only, limit)
 
 
-def curated_set_anomaly(spark, base, tickers=None, scored_at=None) -> DataFrame:
-    """Curated documents after writing the anomaly block of the scored ones."""
+def curated_set_anomaly(spark, base, tickers=None, scored_at=None, root=None) -> DataFrame:
+    """Curated documents with the anomaly block of the scored ones replaced, as stored under ``root``."""
     docs = S.curated_documents(_curated(spark, base), run_time(None))
-    flags, _ = _flags(spark, base, None, tickers, scored_at)
-    return S.set_anomaly(docs, flags).select(*KEY, "anomaly")
+    model, root = M.select_model(T.model_versions(spark, base)), root or scratch_path(spark, "scoring")
+    return lake_plan.apply_anomaly_model(docs, model, run_time(scored_at), root, tickers).reports["patched"].select(*KEY, "anomaly")
 
 
 def market_stress_days(spark: SparkSession, base: str) -> DataFrame:

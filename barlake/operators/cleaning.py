@@ -17,7 +17,9 @@ shuffle instead of landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barlake.functions.text import (
@@ -191,6 +193,18 @@ def first_arrivals(valid: DataFrame) -> DataFrame:
     )
 
 
+def _left_after() -> dict[str, Column]:
+    """Which labelled rows are left at each stage before deduplication."""
+    r = F.col("rule")
+    return {
+        "raw_rows": F.lit(True),
+        "after_missing": r.isNull() | (r != "missing"),
+        "after_typing": r.isNull() | ~r.isin("missing", "typing"),
+        "after_price": r.isNull() | (r == "ohlc"),
+        "after_ohlc": r.isNull(),
+    }
+
+
 CLEAN_COLUMNS = [
     "ticker",
     "quote_date",
@@ -212,16 +226,30 @@ class Cleaning:
     failed rule among rules 1-4; ``clean`` the surviving quotes.  The audit
     views (funnel, quarantine, per-file counts) derive from these two plans,
     so no rule is evaluated twice in different ways.  With ``parse_once``
-    the labelled rows are stored first: jobs that take several views then
-    parse the raw feeds a single time.
+    the labelled and the clean rows are stored first: jobs that take several
+    views then parse the raw feeds a single time, and the funnel is what was
+    counted while these rows were written.
     """
 
     def __init__(self, csv_rows: DataFrame | None, api_records: DataFrame | None, parse_once: bool = False):
         self.conformed = conformed(csv_rows, api_records)
-        labelled = label_rows(self.conformed)
-        self.labelled = stored(labelled, "labelled-rows") if parse_once else labelled
+        self._seen: dict[str, int] | None = {} if parse_once else None
+        self.labelled = self._kept(label_rows(self.conformed), "labelled-rows", _left_after())
         self.valid = valid_rows(self.labelled)
-        self.clean = first_arrivals(self.valid).select(*CLEAN_COLUMNS)
+
+    def _kept(self, rows: DataFrame, name: str, counts: dict[str, Column]) -> DataFrame:
+        """``rows``, stored and counted per source in one go where the feeds are to be parsed once."""
+        if self._seen is None:
+            return rows
+        seen = Observation(name)
+        each = [F.count_if((F.col("source") == s) & c).alias(f"{s}.{n}") for s in SOURCES for n, c in counts.items()]
+        rows = stored(rows.observe(seen, *each), name)
+        self._seen |= seen.get
+        return rows
+
+    @cached_property
+    def clean(self) -> DataFrame:
+        return self._kept(first_arrivals(self.valid).select(*CLEAN_COLUMNS), "clean-rows", {"after_duplicate": F.lit(True)})
 
     def funnel(self) -> DataFrame:
         """Per source: raw rows and rows left after each rule.
@@ -230,17 +258,15 @@ class Cleaning:
         partial aggregation, then rolled up per source.  Deduplication keeps
         exactly one row per key that has a valid row, so the rows left after
         it are the keys with a valid count above zero; the raw feeds are
-        parsed once, not again for the clean table.
+        parsed once, not again for the clean table.  Counts taken while the
+        rows were stored need no pass at all.
         """
-        r = F.col("rule")
-        per_key = self.labelled.groupBy("source", "ticker", "quote_date").agg(
-            F.count(F.lit(1)).alias("raw_rows"),
-            F.count_if(r.isNull() | (r != "missing")).alias("after_missing"),
-            F.count_if(r.isNull() | ~r.isin("missing", "typing")).alias("after_typing"),
-            F.count_if(r.isNull() | (r == "ohlc")).alias("after_price"),
-            F.count_if(r.isNull()).alias("after_ohlc"),
-        )
-        stages = ["raw_rows", "after_missing", "after_typing", "after_price", "after_ohlc"]
+        stages = list(_left_after())
+        if self._seen is not None:
+            spark, names = self.clean.sparkSession, [*stages, "after_duplicate"]
+            rows = [(s, *[self._seen[f"{s}.{n}"] for n in names]) for s in SOURCES]
+            return spark.createDataFrame([r for r in rows if r[1]], "source string, " + ", ".join(f"{n} bigint" for n in names))
+        per_key = self.labelled.groupBy("source", "ticker", "quote_date").agg(*[F.count_if(c).alias(n) for n, c in _left_after().items()])
         return per_key.groupBy("source").agg(
             *[F.sum(c).cast("long").alias(c) for c in stages],
             F.count_if(F.col("after_ohlc") > 0).cast("long").alias("after_duplicate"),

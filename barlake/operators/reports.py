@@ -215,10 +215,12 @@ def scoring_summary(flags: DataFrame) -> DataFrame:
     )
 
 
-def curated_stats(features: DataFrame, flags: DataFrame) -> DataFrame:
-    """Documents, tickers, anomalies and anomalies over all documents (4 places, half to even)."""
-    marked = features.select(*KEY).join(flags.select(*KEY, "is_anomaly"), KEY, "left")
-    s = marked.agg(
+def curated_stats(scored: DataFrame) -> DataFrame:
+    """Documents, tickers, anomalies and anomalies over all documents (4 places, half to even).
+
+    ``scored`` holds every document's ticker and ``is_anomaly``, null for those without a score.
+    """
+    s = scored.agg(
         F.count(F.lit(1)).alias("documents"),
         F.count_distinct("ticker").alias("tickers"),
         F.count_if(F.coalesce(F.col("is_anomaly"), F.lit(False))).alias("anomalies"),

@@ -132,7 +132,8 @@ def staging_to_curated(staged: DataFrame, existing: DataFrame | None, root: str
     return JobResult(added, keep_reports(reports, root, list(reports)) if root else reports, paths)
 
 
-def _selected(tickers) -> Column | None:
+def selected_tickers(tickers) -> Column | None:
+    """Whether a row's ticker is among those asked for; None when all are."""
     wanted = normalize_ticker_list(tickers)
     if wanted is None:
         return None
@@ -141,7 +142,7 @@ def _selected(tickers) -> Column | None:
 
 def score_documents(features: DataFrame, model: M.Model, scored_at, tickers=None) -> DataFrame:
     """Flags (key, score, is_anomaly, threshold, scored_at) for feature rows of chosen tickers."""
-    scored = M.score_in_place(features, model, scored_at, _selected(tickers))
+    scored = M.score_in_place(features, model, scored_at, selected_tickers(tickers))
     return scored.where(F.col("score").isNotNull()).select(*KEY, "score", "is_anomaly", "threshold", "scored_at")
 
 
@@ -153,7 +154,7 @@ def apply_anomaly_model(docs: DataFrame, model: M.Model, scored_at, root: str |
     needs no join.  The patched table is written as a new snapshot folder,
     never over the table being read.
     """
-    selected = _selected(tickers)
+    selected = selected_tickers(tickers)
     scored = M.score_in_place(S.with_flat_columns(docs), model, scored_at, selected)
     block = F.struct("score", "is_anomaly", "threshold", "scored_at").cast(ANOMALY)
     patched = scored.select(
