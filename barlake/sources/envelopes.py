@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,6 +79,16 @@ def records_layout(quotes: DataFrame) -> DataFrame:
     )
 
 
+def _written(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds envelopes already."""
+    try:
+        return not spark.read.schema("ingested_at string").json(folder).isEmpty()
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
 def write_envelopes(
     records: DataFrame,
     root: str,
@@ -86,20 +97,26 @@ def write_envelopes(
     records_per_envelope: int = 5000,
     period: str = "5d",
     interval: str = "1d",
+    name: str | None = None,
 ) -> str | None:
     """Wrap records into JSON envelopes under ``<root>/source_api/`` and write them.
 
     Records are split into envelopes of at most ``records_per_envelope`` by a
     hash of their name and date, so no single object or task holds an
     unbounded list.  The folder is named by the ingestion time to the
-    microsecond, so a run never overwrites an earlier one.  Returns the folder
-    written, or ``None`` when there were no records (nothing is written).
+    microsecond, so a run never overwrites an earlier one.  Envelopes become
+    visible all at once when the write ends; a failed one leaves none.  A
+    repeated write under a given ``name`` that is complete changes nothing.
+    Returns the folder written, or ``None`` when there were no records
+    (nothing is written).
     """
     if records.isEmpty():
         return None
     stamp = ingested_at.astimezone(dt.timezone.utc)
     iso = stamp.isoformat()
-    folder = f"{root.rstrip('/')}/source_api/bars_{stamp.strftime('%Y%m%dT%H%M%S%fZ')}"
+    folder = f"{root.rstrip('/')}/source_api/{name or 'bars_' + stamp.strftime('%Y%m%dT%H%M%S%fZ')}"
+    if name and _written(records.sparkSession, folder):
+        return folder
     n = records.count()
     shards = max(1, -(-n // records_per_envelope))
     rec = F.struct(*[F.col(c) for c in ["date", "open", "high", "low", "close", "volume", "Name"]])
@@ -119,7 +136,8 @@ def write_envelopes(
             F.col("records"),
         )
     )
-    envelopes.repartition(shards).write.mode("errorifexists").json(folder)
+    # Under a given name, a write that failed may have left an empty folder.
+    envelopes.repartition(shards).write.mode("append" if name else "errorifexists").json(folder)
     return folder
 
 

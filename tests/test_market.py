@@ -1,6 +1,8 @@
 import datetime as dt
+import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from barlake.sources import envelopes as E
@@ -58,3 +60,38 @@ def test_fetch_to_raw_writes_nothing_without_bars(spark, tmp_path):
     when = dt.datetime(2024, 1, 5, tzinfo=dt.timezone.utc)
     assert market.fetch_to_raw(spark, ["BAD", "NONE"], _service(), str(tmp_path), when) is None
     assert list(tmp_path.iterdir()) == []
+
+
+def test_hourly_polls_go_on_where_they_stopped(spark, tmp_path):
+    now = tmp_path / "now"
+
+    def clock():
+        return float(now.read_text())
+
+    def poll(hours):
+        now.write_text(str(hours * 3600 + 59))
+        market.poll_to_raw(spark, "AAA,BBB,BAD", _service(), str(tmp_path), clock).awaitTermination()
+        return sorted(os.listdir(tmp_path / "source_api"))
+
+    assert len(poll(1000)) == 1
+    # A restart within the hour asks nothing; the next hour is asked once.
+    assert len(poll(1000.5)) == 1
+    polls = poll(1003)
+    assert len(polls) == 2
+    for name in polls:
+        flat = E.read_written_envelopes(spark, str(tmp_path / "source_api" / name))
+        assert flat.count() == 5 and flat.select(F.count_distinct("Name", "date")).first()[0] == 5
+
+
+def test_a_failed_write_leaves_no_envelope(spark, tmp_path):
+    records = market.fetch_bars(spark, "AAA,BBB", _service()).repartition(4, "date")
+    when = dt.datetime(2024, 1, 5, tzinfo=dt.timezone.utc)
+    # Made up for the test: one record fails only when it is written, after others are.
+    late = F.when(F.col("date").startswith("2024-01-04") & (F.col("close") > 0), F.raise_error(F.lit("stopped")).cast("double")).otherwise(F.col("high"))
+    for name in (None, "poll_1"):
+        with pytest.raises(Exception, match="stopped"):
+            E.write_envelopes(records.withColumn("high", late), str(tmp_path), ["AAA"], when, records_per_envelope=1, name=name)
+    assert spark.read.option("recursiveFileLookup", "true").schema("ingested_at string").json(str(tmp_path)).count() == 0
+    for _ in range(2):
+        folder = E.write_envelopes(records, str(tmp_path), ["AAA"], when, records_per_envelope=1, name="poll_1")
+        assert E.read_written_envelopes(spark, folder).count() == 5
