@@ -28,6 +28,7 @@ from barlake.plans import hourly as hourly_plan
 from barlake.plans import lake as lake_plan
 from barlake.plans import models as model_plan
 from barlake.plans import restatement as restatement_plan
+from barlake.plans import thresholds as threshold_plan
 from barlake.plans import upkeep as upkeep_plan
 from barlake.session import run_time, scratch_path, stored
 from barlake.sources import envelopes as E
@@ -571,6 +572,19 @@ def hourly_api_refresh(spark, base, run_at=None, root=None) -> DataFrame:
     return hourly_plan.hourly_refresh(T.api_payloads(spark, base), T.staged_quotes(spark, base), model, root, run_time(run_at))
 
 
+def threshold_history(spark, base, contamination: float = 0.01, run_at=None, root=None) -> DataFrame:
+    """The anomaly threshold after every hourly load, estimated from the loads' sketches, and exactly after the last."""
+    root = root or scratch_path(spark, "thresholds")
+    before = _scored(spark, base)[0].select(F.lit(None).cast("timestamp").alias("load"), "score")
+    added = hourly_api_refresh(spark, base, run_at, root).select(F.col("load_hour").alias("load"), "score")
+    errors = stored(before.unionByName(added).where(F.col("score").isNotNull()), "load-errors")
+    sketches = threshold_plan.keep_sketches(errors, root)
+    exact = threshold_plan.exact_threshold(sketches, errors, contamination)
+    rows = stored(threshold_plan.running_thresholds(sketches, contamination), "running-thresholds")
+    last = F.col("all_errors") == rows.agg(F.max("all_errors")).first()[0]
+    return rows.withColumn("exact_threshold", F.when(last, F.lit(exact).cast("double")))
+
+
 def feature_repair(spark, base, run_at=None, root=None) -> DataFrame:
     """The API envelopes as hourly loads; every feature row that a load added, revised or removed."""
     root = root or scratch_path(spark, "feature-repair")
