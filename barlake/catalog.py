@@ -34,6 +34,7 @@ from barlake.session import run_time, scratch_path, stored
 from barlake.sources import envelopes as E
 from barlake.sources import store as S
 from barlake.sources import tables as T
+from barlake.sources.pages import PagedStaging
 from barlake.streaming.api_refresh import ApiRefresh
 from barlake.streaming.hot_stream import HotStream
 
@@ -257,6 +258,12 @@ def staging_page(spark, base, ticker=None, source=None, limit: int = 50, offset:
     return R.staging_page(T.staged_quotes(spark, base), ticker, source, limit, offset)
 
 
+def staging_first_days(spark, base, limit: int = 50, root=None) -> DataFrame:
+    """The last page of staging, which holds its oldest rows, read from a copy laid out for paging."""
+    pages = PagedStaging(spark, root or scratch_path(spark, "staging-pages")).build(T.staged_quotes(spark, base))
+    return pages.page(limit=limit, offset=max(pages.count() - limit, 0))
+
+
 def curated_documents(spark: SparkSession, base: str, computed_at=None) -> DataFrame:
     return S.curated_documents(_curated(spark, base), run_time(computed_at))
 
