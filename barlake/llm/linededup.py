@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.llm.storage import free_name, likely, prefix, stored
+from barlake.llm.storage import free_name, marked, stored
 
 
 def _once(value: Column) -> Column:
@@ -62,8 +62,8 @@ def repeated_chunks(rows: DataFrame) -> DataFrame:
     """Chunks of two or more lines that occur earlier: ``removed`` (``begin``, ``end``) by ``key`` and ``text_hash``."""
     chunks = line_chunks(rows).where("end - begin > 1")
     again = stored(chunks.groupBy("hash").count().where("count > 1").select("hash"), "repeated-hashes")
-    found = chunks.join(likely(again, "hash"), prefix("hash") == F.col("_prefix"), "left_semi")
-    found = found.select("key", "text_hash", "begin", "end", "hash", _passage(F.col("begin"), F.col("end") - F.col("begin")))
+    found, likely = marked(chunks, F.col("hash"), again, "hash")
+    found = found.where(likely).select("key", "text_hash", "begin", "end", "hash", _passage(F.col("begin"), F.col("end") - F.col("begin")))
     return _later(found.join(again, "hash", "left_semi").drop("hash"), "repeated-chunks")
 
 
@@ -87,13 +87,17 @@ def repeated_pairs(rows: DataFrame, chunks: DataFrame) -> DataFrame:
     gone = F.transform("between", lambda i: F.struct(i.alias("begin"), F.lit(True).alias("gone")))
     pairs = lined.select("key", "text_hash", "hashes", F.explode(F.concat(kept, gone)).alias("p")).select("key", "text_hash", "hashes", "p.*")
     pair = F.xxhash64(F.get("hashes", F.col("begin")), F.get("hashes", F.col("begin") + 1))
-    pairs = stored(pairs.select("key", "text_hash", "begin", "gone", pair.alias("hash")), "line-pairs")
-    again = pairs.join(pairs.groupBy("hash").count().where("count > 1").select("hash"), "hash", "left_semi")
+    pairs = pairs.select("key", "text_hash", "begin", "gone", _once(pair).alias("hash"))
+    # Most pairs occur once: only their hashes are shuffled, and they are never stored.
+    repeated = stored(pairs.groupBy("hash").count().where("count > 1").select("hash"), "repeated-pair-hashes")
+    again, likely = marked(pairs, F.col("hash"), repeated, "hash")
+    again = stored(again.where(likely).select(*pairs.columns).join(repeated, "hash", "left_semi"), "line-pairs")
     place = F.struct("key", "text_hash", "begin")
     open_ = again.groupBy("hash").agg(F.min(place).alias("first"), F.max(F.when(~F.col("gone"), place)).alias("last")).where("last > first")
     places = again.join(open_.select("hash"), "hash", "left_semi").groupBy("key", "text_hash").agg(F.collect_set("begin").alias("begins"))
     places = stored(places, "repeated-pair-places")
-    texts = rows.select("key", "text_hash", "text").join(likely(places, "text_hash"), prefix("text_hash") == F.col("_prefix"), "left_semi")
+    texts, likely = marked(rows.select("key", "text_hash", "text"), F.col("text_hash"), places, "text_hash")
+    texts = texts.where(likely).select("key", "text_hash", "text")
     found = texts.join(places, _same(texts, places)).select(texts["key"], texts["text_hash"], _once(F.split("text", "\n")).alias("lines"), "begins")
     found = found.select("key", "text_hash", "lines", F.explode("begins").alias("begin"))
     return _later(found.select("key", "text_hash", "begin", (F.col("begin") + 2).alias("end"), _passage(F.col("begin"), 2)), "repeated-pairs")
@@ -126,12 +130,12 @@ def dedup_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> tup
     """
     names = {n: free_name(docs, n) for n in ("n_lines", "n_removed")}
     removed = stored(repeated_passages(docs, text, key), "removed-lines")
-    maybe = likely(removed, "text_hash"), prefix(F.xxhash64(text)) == F.col("_prefix")
+    docs_, likely = marked(docs, F.xxhash64(text), removed, "text_hash")
     removed = removed.select(F.struct("*").alias(gone := free_name(docs, "gone")))
     same = F.col(key).eqNullSafe(F.col(gone)["key"]) & (F.xxhash64(text) == F.col(gone)["text_hash"])
     drop = F.array_distinct(F.flatten(F.transform(F.col(gone)["removed"], lambda r: F.sequence(r["begin"], r["end"] - 1))))
-    whole = docs.join(*maybe, "left_anti").withColumn(gone, F.lit(None).cast(removed.schema[gone].dataType))
-    rows = docs.join(*maybe, "left_semi").join(removed, same, "left").unionByName(whole).withColumn(all_lines := free_name(docs, "all_lines"), _once(F.split(text, "\n")))
+    whole = docs_.where(~likely).select(*docs.columns).withColumn(gone, F.lit(None).cast(removed.schema[gone].dataType))
+    rows = docs_.where(likely).select(*docs.columns).join(removed, same, "left").unionByName(whole).withColumn(all_lines := free_name(docs, "all_lines"), _once(F.split(text, "\n")))
     keep = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), drop)
     rest = F.array_join(F.transform(keep, lambda i: F.coalesce(F.get(all_lines, i), F.lit(""))), "\n")
     cut = F.col(gone).isNotNull()

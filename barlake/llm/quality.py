@@ -36,6 +36,8 @@ _KIND = np.array([
 LAGS = (1, 2, 3, 5)
 #: Kinds of a word's last byte that count: upper case, digits and the marks . , | ! $ %
 ENDS = (1, 2, *(3 + MARKS.index(c) for c in b".,|!$%"))
+#: Bytes of text looked at together: every byte takes some tens of bytes of memory.
+SLICE = 1 << 18
 FEATURES = 1 + _KINDS + len(LAGS) + 5 + len(ENDS) + 1 + 4
 
 
@@ -73,7 +75,7 @@ def features_column(text: Column | str) -> Column:
     """The features of a text column as an array of floats."""
 
     def compute(texts: pa.Array) -> pa.Array:
-        found = [text_features(data, offsets) for _, data, offsets in slices(texts)]
+        found = [text_features(data, offsets) for _, data, offsets in slices(texts, SLICE)]
         flat = np.concatenate([np.zeros((0, FEATURES)), *found]).astype(np.float32)
         return pa.ListArray.from_arrays(pa.array(np.arange(0, flat.size + 1, FEATURES, dtype=np.int32)), pa.array(flat.ravel()))
 
@@ -145,7 +147,7 @@ def score_column(text: Column | str, weights: np.ndarray) -> Column:
     """Quality from 0 to 1 of a text column, 0.5 where the score changes sign."""
 
     def score(texts: pa.Array) -> pa.Array:
-        found = [text_features(data, offsets) @ weights for _, data, offsets in slices(texts)]
+        found = [text_features(data, offsets) @ weights for _, data, offsets in slices(texts, SLICE)]
         return pa.array(1 / (1 + np.exp(-4 * np.concatenate([np.zeros(0), *found]))), pa.float64())
 
     return F.arrow_udf(score, "double")(text)

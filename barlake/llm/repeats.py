@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.bytetext import mix, powers, slices, text_bytes
-from barlake.llm.storage import free_name, likely, prefix, stored
+from barlake.llm.storage import free_name, marked, stored
 from barlake.llm.suffixes import suffix_array
 from barlake.session import ship_package
 
@@ -273,7 +273,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, text: str = "text", key:
     mixed = stored(mixed.select("anchor", "kinds"), "mixed-anchors")
     lists = kinds.join(mixed, "anchor", "left_semi").withColumns(spot)
     lists = stored(lists.groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "last", "at", "n")).alias("wanted")), "wanted")
-    pieces = texts.join(likely(lists, "key"), prefix("key") == F.col("_prefix"), "left_semi").join(lists, "key")
+    pieces, likely = marked(texts, F.col("key"), lists, "key")
+    pieces = pieces.where(likely).select(*texts.columns).join(lists, "key")
     pieces = pieces.select("key", F.explode(_pieces_column("text", "wanted", length)).alias("p")).select("key", "p.*")
     pieces = stored(pieces.join(mixed, "anchor"), "pieces")
     few = pieces.where(F.col("kinds") <= group).groupBy("anchor").agg(F.collect_list(F.struct("key", "first", "last", "n", "left", "right")).alias("g"))
