@@ -146,13 +146,14 @@ def near_duplicates(
     groups = connected_components(fingerprint_links(prints, radius, bucket)).withColumnRenamed("node", "print")
     labels = prints.join(groups, "print", "left").withColumn("component", F.coalesce("component", "print"))
     heads = labels.groupBy("component").agg(F.min("first").alias("head"))
-    labels = labels.join(heads, "component").select(F.col("print").alias("_print"), "head")
-    joined = rows.join(labels, F.col(names["fingerprint"]) == F.col("_print"))
+    label = free_name(rows, "label")
+    labels = labels.join(heads, "component").select(F.struct("print", "head").alias(label))
+    joined, head = rows.join(labels, F.col(names["fingerprint"]) == F.col(label)["print"]), F.col(label)["head"]
     return joined.select(
         *docs.columns,
         names["fingerprint"],
-        F.col("head.key").alias(names["component"]),
-        (F.col("head.row") == F.col(row)).alias(names["keep"]),
+        head["key"].alias(names["component"]),
+        (head["row"] == F.col(row)).alias(names["keep"]),
     ), names
 
 

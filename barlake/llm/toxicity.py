@@ -107,7 +107,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text:
 
     known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.max(label).alias("grade"))
     known = F.broadcast(known.orderBy(F.xxhash64("key"), "key").limit(SAMPLE))
-    sample = docs.join(known, F.col(key) == F.col("key")).select("key", "grade", F.col(text).alias("text")).orderBy(F.xxhash64("key"), F.xxhash64("text")).limit(SAMPLE)
+    sample = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(known, "key").orderBy(F.xxhash64("key"), F.xxhash64("text")).limit(SAMPLE)
     sample = sample.select("grade", F.arrow_udf(compute, "array<bigint>")("text").alias("words")).toArrow().combine_chunks()
     given = sample["grade"].to_numpy().astype(int)
     if len(np.unique(given)) < 2:
