@@ -7,6 +7,19 @@ from pyspark.sql import functions as F
 
 from barlake.session import scratch_path
 
+#: Leading bits of a hash that a broadcast set of prefixes may tell apart: it has at most 2^20 rows.
+PREFIX_BITS = 20
+
+
+def prefix(hashed: Column | str) -> Column:
+    return F.shiftrightunsigned(hashed, 64 - PREFIX_BITS).cast("int")
+
+
+def likely(hashes: DataFrame, column: str) -> DataFrame:
+    """The hash prefixes that occur, to broadcast: rows with others need not be shuffled to be ruled out."""
+    return F.broadcast(hashes.select(prefix(column).alias("_prefix")).distinct())
+
+
 #: Size of a broadcast set of marks, as a power of two: 16 MB, however many hashes are marked.
 MARK_BITS = 27
 
