@@ -40,7 +40,8 @@ def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or cut the sources to their target weights: a row for each time a document is taken."""
-    return mixing.mixture(docs)
+    # Documents taken in part are shorter than they were.
+    return mixing.mixture(docs).withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.coalesce(F.length("text").cast("long"), "n_chars")))
 
 
 STAGES = [
