@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from html.parser import HTMLParser
 from itertools import zip_longest
 
@@ -38,7 +40,11 @@ CLOSES = {
 }
 #: An end tag does not close elements outside these.
 WALLS = frozenset("table td th caption".split())
-_HIDDEN_STYLE = re.compile(r"(display\s*:\s*none|visibility\s*:\s*(hidden|collapse))", re.I)
+#: Table columns are padded within so many characters of a line, and cells of several lines laid out in so many columns.
+PADDED, COLUMNS = 200, 100
+#: List items and cells nested deeper than this are plain lines in the text around them.
+LAYERS = 12
+_STYLE = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -80,10 +86,13 @@ class Box:
 
 
 class Element:
-    __slots__ = ("tag", "box", "hidden", "rows", "number", "down", "spans")
+    __slots__ = ("tag", "box", "gone", "unseen", "closed", "layers", "rows", "number", "down", "spans")
 
-    def __init__(self, tag: str, box: Box, hidden: bool) -> None:
-        self.tag, self.box, self.hidden = tag, box, hidden
+    def __init__(self, tag: str, box: Box, gone: bool = False, unseen: bool = False, layers: int = 0) -> None:
+        #: ``gone`` takes all content out of the page; what is in an ``unseen`` element may be shown again.
+        self.tag, self.box, self.gone, self.unseen, self.layers = tag, box, gone, unseen, layers
+        #: Only a summary is shown.
+        self.closed = False
         self.rows: list[list[str]] = []
         self.number = 0
         #: Rows below that a cell reaches into; of a table, the last row that each column is taken in from above.
@@ -91,10 +100,25 @@ class Element:
 
 
 def aligned(rows: list[list[str]]) -> str:
-    """Rows of cells in columns two spaces apart; cells of several lines go on below within their row."""
-    lines = [line for row in rows for line in zip_longest(*(cell.split("\n") for cell in row), fillvalue="")]
-    widths = [max(len(line[i]) for line in lines if i < len(line)) for i in range(max(map(len, lines), default=0))]
-    return "\n".join("  ".join(c.ljust(w) for c, w in zip(line, widths)).rstrip() for line in lines)
+    """Rows of cells in columns two spaces apart; cells of several lines go on below within their row.
+
+    Longer cells than ``PADDED``, and what stands to the right of it, are not padded.
+    """
+    lines: list[list[str]] = []
+    for row in rows:
+        first, *more = map(list, zip_longest(*(cell.split("\n") for cell in row[:COLUMNS]), fillvalue=""))
+        lines += [first + [cell.replace("\n", " ") for cell in row[COLUMNS:]], *more]
+    widths: dict[int, int] = defaultdict(int)
+    for line in lines:
+        for i, cell in enumerate(line):
+            if widths[i] < len(cell) <= PADDED:
+                widths[i] = len(cell)
+    edge = 0
+    for i in sorted(widths):
+        edge += widths[i] + 2
+        if edge > PADDED + 2:
+            widths[i] = 0
+    return "\n".join("  ".join(cell.ljust(widths[i]) for i, cell in enumerate(line)).rstrip() for line in lines)
 
 
 class Renderer(HTMLParser):
@@ -103,21 +127,31 @@ class Renderer(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.page = Box()
-        self.open = [Element("", self.page, False)]
+        self.open = [Element("", self.page)]
+        #: Where elements of each tag stand among the open ones, so that no search goes through all of them.
+        self.places: dict[str, list[int]] = defaultdict(list)
 
-    def inside(self, tag: str) -> bool:
-        return any(e.tag == tag for e in self.open)
+    def innermost(self, tags: Iterable[str]) -> int:
+        """The place of the innermost open element of these tags, 0 if there is none."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+
+    def nearest(self, *tags: str) -> Element | None:
+        place = self.innermost(tags)
+        return self.open[place] if place else None
 
     def close_to(self, depth: int) -> None:
         while len(self.open) > depth:
-            self.finish(self.open.pop())
+            element = self.open.pop()
+            self.places[element.tag].pop()
+            self.finish(element)
 
     def close_nearest(self, tags: set[str], walls: frozenset[str] | set[str]) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                return self.close_to(depth)
-            if self.open[depth].tag in walls:
-                return None
+        place = self.innermost(tags)
+        if place and place >= self.innermost(walls):
+            self.close_to(place)
+
+    def gap(self, tag: str) -> int:
+        return 2 if tag in SPACED and not (tag in ("ul", "ol") and self.places["li"]) else 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open[-1].tag == "head" and tag not in HEAD_ONLY:
@@ -127,12 +161,22 @@ class Renderer(HTMLParser):
         elif tag in BLOCKS:
             self.close_nearest({"p"}, WALLS | {"button", "li"})
         parent, given = self.open[-1], dict(attrs)
-        hidden = parent.hidden or tag in UNSEEN or "hidden" in given or bool(_HIDDEN_STYLE.search(given.get("style") or ""))
-        if not hidden and (tag in BLOCKS or tag == "br"):
-            parent.box.pieces.append(2 if tag in SPACED and not (tag in ("ul", "ol") and self.inside("li")) else 1)
+        style = {name.lower(): value.lower() for name, value in _STYLE.findall(given.get("style") or "")}
+        folded = "hidden" in given or (tag == "dialog" and "open" not in given)
+        gone = parent.gone or tag in UNSEEN or style.get("display", "none" if folded else "") == "none"
+        if parent.closed:
+            gone = gone or tag != "summary" or parent.number > 0
+            parent.number += tag == "summary"
+        unseen = style["visibility"] in ("hidden", "collapse") if style.get("visibility", "inherit") != "inherit" else parent.unseen
+        if not gone and (tag in BLOCKS or tag == "br"):
+            parent.box.pieces.append(self.gap(tag))
         if tag in VOID:
             return
-        element = Element(tag, Box() if hidden or tag in AS_TYPED | {"li", "td", "th"} else parent.box, hidden)
+        own = tag in AS_TYPED | {"li", "td", "th"} and parent.layers < LAYERS
+        if not gone and not own and tag in ("li", "tr", "td", "th") and parent.layers >= LAYERS:
+            parent.box.pieces.append(" " if tag in ("td", "th") else 1)
+        element = Element(tag, Box() if gone or own else parent.box, gone, unseen, parent.layers + own)
+        element.closed = tag == "details" and "open" not in given
         if tag == "ol" and re.fullmatch(r"-?\d{1,9}", given.get("start") or ""):
             element.number = int(given["start"]) - 1
         if tag in ("td", "th") and re.fullmatch(r"\d{1,3}", given.get("colspan") or ""):
@@ -142,8 +186,9 @@ class Renderer(HTMLParser):
             element.down = (int(given["rowspan"]) or 1 << 16) - 1
         if tag in SECTIONS and (table := self.nearest("table")):
             table.spans.clear()
-        if tag == "tr" and not hidden and (table := self.nearest("table")):
+        if tag == "tr" and not gone and (table := self.nearest("table")):
             table.rows.append([])
+        self.places[tag].append(len(self.open))
         self.open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
@@ -152,17 +197,17 @@ class Renderer(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip():
             self.close_to(len(self.open) - 1)
-        if not self.open[-1].hidden:
-            self.open[-1].box.pieces.append(Verbatim(data) if self.open[-1].tag in AS_TYPED else data)
-
-    def nearest(self, *tags: str) -> Element | None:
-        return next((e for e in reversed(self.open) if e.tag in tags), None)
+        element = self.open[-1]
+        if not (element.gone or element.unseen or element.closed):
+            element.box.pieces.append(Verbatim(data) if element.tag in AS_TYPED else data)
 
     def finish(self, element: Element) -> None:
-        if element.hidden:
+        if element.gone:
             return
         tag, around = element.tag, self.open[-1].box
-        if tag == "li":
+        if element.box is around and tag in AS_TYPED | {"li", "td", "th"}:
+            around.pieces.append(" " if tag in ("td", "th") else 1)
+        elif tag == "li":
             kind = self.nearest("ol", "ul", "menu")
             mark = "- "
             if kind is not None and kind.tag == "ol":
@@ -180,9 +225,11 @@ class Renderer(HTMLParser):
                 row, at = table.rows[-1], len(table.rows) - 1
                 while table.spans.get(len(row), -1) >= at:
                     row.append("")
-                if element.down:
-                    table.spans |= dict.fromkeys(range(len(row), len(row) + element.number + 1), at + element.down)
-                row += [element.box.text(), *[""] * element.number]
+                # Cells far to the right do not reach into others' columns.
+                wide = min(element.number, max(COLUMNS - len(row) - 1, 0))
+                if element.down and len(row) < COLUMNS:
+                    table.spans |= dict.fromkeys(range(len(row), len(row) + wide + 1), at + element.down)
+                row += [element.box.text(), *[""] * wide]
         elif tag == "table":
             around.pieces.append(Verbatim(aligned([r for r in element.rows if any(r)])))
         elif tag in SECTIONS and (table := self.nearest("table")):
@@ -190,7 +237,7 @@ class Renderer(HTMLParser):
         elif tag in AS_TYPED:
             around.pieces.append(Verbatim("".join(p if isinstance(p, str) else "\n" for p in element.box.pieces)))
         if tag in BLOCKS:
-            around.pieces.append(2 if tag in SPACED and not (tag in ("ul", "ol") and self.inside("li")) else 1)
+            around.pieces.append(self.gap(tag))
 
 
 def render(html: str | None) -> str:

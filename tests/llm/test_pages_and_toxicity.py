@@ -1,6 +1,7 @@
 """Page rendering and toxicity grades; all texts are made up for the tests."""
 
 import random
+import time
 
 import numpy as np
 
@@ -28,6 +29,34 @@ def test_tables_keep_rows_and_columns():
     assert R.render("Note: <textarea>one &amp;\n  two</textarea> end") == "Note:\none &\n  two\nend"
 
 
+def test_visibility():
+    assert R.render("a<dialog>no</dialog><dialog open>b</dialog>") == "a\nb"
+    page = "<details>no<summary>more</summary><summary>no</summary><p>no</details><details open><summary>c</summary>d</details>"
+    assert R.render(page) == "more\nc\nd"
+    page = "<div style='color:red; visibility:hidden'>no<p>no <b style='visibility: visible'>b <i>i</i></b> no</p></div>c"
+    assert R.render(page) == "b i\n\nc"
+    assert R.render("<div style='display:none'>no<p style='display:block;visibility:visible'>no</div>c") == "c"
+    assert R.render("<p hidden style='display:block'>a<p style='display:none;display:inline'>b") == "a\n\nb"
+
+
+def test_time_and_size_keep_in_step_with_the_page():
+    pages = {
+        "<div>": "<div>" * 40_000 + "x",
+        "button": "<p><button>" + "<div>" * 40_000 + "x",
+        "items": "<ul><li>x" * 20_000,
+        "tables": "<table><tr><td>x" * 20_000,
+        "typed": "<pre>x" * 20_000,
+        "long cell": "<table><tr><td>" + "x" * 20_000 + "<td>y" + "<tr><td>x<td>y" * 2_000 + "</table>",
+        "columns": "<table><tr>" + "<td rowspan=0>x" * 5_000 + "<tr><td>x" * 5_000 + "</table>",
+        "lines": "<table><tr>" + "<td>x" * 5_000 + "<td>" + "x<br>" * 5_000 + "</table>",
+    }
+    for name, page in pages.items():
+        start = time.process_time()
+        text = R.render(page)
+        assert time.process_time() - start < 5, name
+        assert text.count("x") == page.count("x") and len(text) < 45 * len(page), name
+
+
 def test_odd_markup():
     assert R.render(None) == R.render("") == R.render("<!-- only -->") == ""
     assert R.render("</div>a</p><td>b</td> c") == "a b c"
