@@ -2,10 +2,12 @@
 
 The filter holds each n-gram once for every step of its quantised count:
 ``level`` entries for a count from 2^(level - 1) on.  A count is read back by
-asking for step after step until one is missing.  The filter has as many
-segments as the counts need.  The cluster builds them; up to ``FILTER_BYTES``
-at a time are broadcast, and each such group takes one pass over the texts.  A word's probability mixes its share after the word before with
-its share among all words.
+asking for step after step until one is missing.  The filter is in parts, each
+for a range of hashes, as many as the texts need: n-grams are shuffled once, to
+the task that adds them up and fills their part.  Parts of up to
+``FILTER_BYTES`` at a time are broadcast, and each such group takes one pass
+over the texts.  A word's probability mixes its share after the word before
+with its share among all words.
 """
 
 from __future__ import annotations
@@ -24,8 +26,10 @@ from barlake.session import ship_package
 
 #: Largest part of the filter that is broadcast at once.
 FILTER_BYTES = 256 << 20
-#: Bits per entry, and 64-bit words in a segment.
-ENTRY_BITS, SEGMENT = 12, 1 << 16
+#: Bits per entry, and bytes of text for each part of the filter.
+ENTRY_BITS, PART_TEXT = 12, 8 << 20
+#: N-grams that a task adds up before it sends them on.
+BUFFER = 1 << 22
 #: Most frequent words whose exact counts are broadcast, at most; the others' are joined.
 FREQUENT = 1_000_000
 #: Shares of the word pair in a probability; each text is scored with all, and these scores are averaged.
@@ -50,50 +54,99 @@ def token_stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return tokens & ~_ONE, mix(before * _PAIR + tokens) | _ONE, begins
 
 
-def count_ngrams(texts: DataFrame, text: str = "text") -> DataFrame:
-    """Counts ``n`` of all tokens and token pairs by ``key``."""
+def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each key; smaller keys are in earlier parts."""
+    return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
+def packed_counts(keys: np.ndarray, parts: int) -> pa.RecordBatch:
+    """How often each key occurs: a row per part, with its keys and their counts as bytes."""
+    found, n = np.unique(keys, return_counts=True)
+    part = part_of(found, parts)
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    ends = np.append(first, len(found))
+
+    def cut(values: np.ndarray) -> pa.Array:
+        offsets = pa.py_buffer((ends * values.itemsize).astype(np.int64).tobytes())
+        return pa.Array.from_buffers(pa.large_binary(), len(first), [None, offsets, pa.py_buffer(values.tobytes())]).cast(pa.binary())
+
+    return pa.RecordBatch.from_arrays([pa.array(part[first].astype(np.int32)), cut(found), cut(n.astype(np.int32))], ["part", "keys", "n"])
+
+
+def count_ngrams(texts: DataFrame, text: str = "text") -> tuple[DataFrame, int]:
+    """Count all tokens and token pairs; returns a row per part that has any, and the number of parts.
+
+    A row has the ``part``, its piece of the filter (``bits``), and its single
+    tokens with their exact counts (``keys``, ``n``).
+    """
+    size = texts.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1)).first()[0] or 1
+    parts = -(-size // PART_TEXT)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for batch in batches:
             for _, data, offsets in slices(batch.column(0), SLICE):
-                for keys in token_stream(data, offsets)[:2]:
-                    found, n = np.unique(keys, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
+                held += token_stream(data, offsets)[:2]
+                if sum(map(len, held)) >= BUFFER:
+                    keys, held = np.concatenate(held), []
+                    yield packed_counts(keys, parts)
+        if held:
+            yield packed_counts(np.concatenate(held), parts)
 
-    return texts.select(text).mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    def add_up(rows: pa.Table) -> pa.Table:
+        keys, n = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("n", np.int32)))
+        keys, back = np.unique(keys, return_inverse=True)
+        n = np.bincount(back, n).astype(np.int64)
+        alone = keys & _ONE == 0
+        lists = [pa.array([x[alone]], pa.list_(pa.int64())) for x in (keys.view(np.int64), n)]
+        return pa.table([rows["part"][:1], pa.array([filter_bits(keys, n).tobytes()], pa.binary()), *lists], ["part", "bits", "keys", "n"])
+
+    counted = texts.select(text).mapInArrow(count, "part int, keys binary, n binary")
+    return counted.groupBy("part").applyInArrow(add_up, "part int, bits binary, keys array<bigint>, n array<bigint>"), parts
 
 
 def _level(n: str) -> Column:
     return (F.floor(F.log2(F.col(n) + 0.5)) + 1).cast("int")
 
 
+def filter_entry(keys: np.ndarray, step: int, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """The word (of ``size``) and the four bits in it that stand for a step of each key."""
+    x = mix(keys + np.uint64(step * int(_STEP) % 2**64))
+    bits = _ONE << (x & np.uint64(63))
+    for k in (6, 12, 18):
+        bits |= _ONE << (x >> np.uint64(k) & np.uint64(63))
+    return ((x >> np.uint64(32)) * np.asarray(size, np.uint64) >> np.uint64(32)).astype(np.int64), bits
+
+
+def filter_bits(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """A piece of the filter that holds the counts ``n`` of different keys."""
+    levels = np.floor(np.log2(n + 0.5)).astype(np.int64) + 1
+    bits = np.zeros(int(levels.sum()) * ENTRY_BITS // 64 + 1, np.uint64)
+    for step in range(1, int(levels.max(initial=0)) + 1):
+        np.bitwise_or.at(bits, *filter_entry(keys[levels >= step], step, len(bits)))
+    return bits
+
+
 class CountFilter:
     """Quantised counts by key; a missing n-gram has count 0, or rarely more.
 
-    Holds some of all ``segments``, from ``first`` on.
+    Holds the ``pieces`` of some of all ``parts``, from ``first`` on.
     """
 
-    def __init__(self, bits: np.ndarray, segments: int, first: int = 0):
-        self.bits, self.segments, self.first = bits, segments, first
-
-    @staticmethod
-    def entry(keys: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
-        """The word inside its segment, and the four bits in it, that stand for a step of each key."""
-        x = mix(keys + np.uint64(step * int(_STEP) % 2**64))
-        bits = _ONE << (x & np.uint64(63))
-        for k in (6, 12, 18):
-            bits |= _ONE << (x >> np.uint64(k) & np.uint64(63))
-        return (x >> np.uint64(48)).astype(np.int64), bits
+    def __init__(self, pieces: list[np.ndarray], parts: int = 1, first: int = 0):
+        self.starts, self.bits = np.cumsum([0, *map(len, pieces)]), np.concatenate(pieces)
+        self.parts, self.first = parts, first
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """The level of each key, 0 for those of segments that are not held."""
+        """The level of each key, 0 for those of parts that are not held."""
         level = np.zeros(len(keys), np.int8)
-        base = (((keys >> _ONE) % np.uint64(self.segments)).astype(np.int64) - self.first) * SEGMENT
-        open_ = np.flatnonzero((base >= 0) & (base < len(self.bits)))
+        part = part_of(keys, self.parts) - self.first
+        open_ = np.flatnonzero((part >= 0) & (part < len(self.starts) - 1))
         step = 1
         while len(open_) and step < 64:
-            place, bits = self.entry(keys[open_], step)
-            open_ = open_[self.bits[base[open_] + place] & bits == bits]
+            start, end = self.starts[part[open_]], self.starts[part[open_] + 1]
+            place, bits = filter_entry(keys[open_], step, end - start)
+            open_ = open_[self.bits[start + place] & bits == bits]
             level[open_] = step
             step += 1
         return level
@@ -107,38 +160,16 @@ def level_counts(level: np.ndarray) -> np.ndarray:
     return np.where(level < 2, level, 1.35 * 2.0 ** (level.astype(float) - 1))
 
 
-def segments_needed(counts: DataFrame) -> int:
-    entries = counts.agg(F.sum(_level("n").cast("long"))).first()[0] or 0
-    return max(1, -(-entries * ENTRY_BITS // (SEGMENT * 64)))
-
-
-def build_filter(counts: DataFrame, segments: int | None = None, first: int = 0) -> CountFilter:
-    """Put the counts (``key``, ``n``) into a filter: its segments from ``first`` on, up to ``FILTER_BYTES``."""
-    segments = segments or segments_needed(counts)
-    held = min(segments_at_once(), segments - first)
-
-    def fill(rows: pa.Table) -> pa.Table:
-        keys, levels = rows["key"].to_numpy().view(np.uint64), rows["level"].to_numpy()
-        bits = np.zeros(SEGMENT, np.uint64)
-        for step in range(1, int(levels.max()) + 1):
-            np.bitwise_or.at(bits, *CountFilter.entry(keys[levels >= step], step))
-        return pa.table({"segment": rows["segment"][:1], "bits": pa.array([bits.tobytes()], pa.binary())})
-
-    rows = counts.select("key", _level("n").alias("level"), (F.shiftrightunsigned("key", 1) % segments).cast("int").alias("segment"))
-    parts = rows.where(F.col("segment").between(first, first + held - 1)).groupBy("segment").applyInArrow(fill, "segment int, bits binary")
-    whole = np.zeros(held * SEGMENT, np.uint64)
-    for r in parts.toLocalIterator():
-        at = (r["segment"] - first) * SEGMENT
-        whole[at : at + SEGMENT] = np.frombuffer(r["bits"], np.uint64)
-    return CountFilter(whole, segments, first)
-
-
-def segments_at_once() -> int:
-    return max(FILTER_BYTES // (SEGMENT * 8), 1)
+def read_filter(counts: DataFrame, parts: int, first: int, held: int) -> CountFilter:
+    """The filter's parts from ``first`` on, at most ``held``."""
+    pieces = [np.zeros(1, np.uint64)] * min(held, parts - first)
+    for r in counts.where(F.col("part").between(first, first + held - 1)).select("part", "bits").toLocalIterator():
+        pieces[r["part"] - first] = np.frombuffer(r["bits"], np.uint64)
+    return CountFilter(pieces, parts, first)
 
 
 def find_levels(model: CountFilter, tokens: np.ndarray, pairs: np.ndarray, earlier: pa.Array) -> np.ndarray:
-    """Levels of each token and of the pair it ends, side by side; ``earlier`` has those of other segments by text."""
+    """Levels of each token and of the pair it ends, side by side; ``earlier`` has those of other parts by text."""
     different, back = np.unique(tokens, return_inverse=True)
     levels = np.stack([model.levels(different)[back], model.levels(pairs)], 1)
     if earlier.null_count < len(earlier):
@@ -147,7 +178,7 @@ def find_levels(model: CountFilter, tokens: np.ndarray, pairs: np.ndarray, earli
 
 
 def add_levels(rows: DataFrame, text: str, levels: str, model: CountFilter) -> DataFrame:
-    """Note in column ``levels`` what one group of segments knows about each text."""
+    """Note in column ``levels`` what one group of parts knows about each text."""
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def probe(texts: pa.Array, earlier: pa.Array) -> pa.Array:
@@ -162,9 +193,12 @@ def add_levels(rows: DataFrame, text: str, levels: str, model: CountFilter) -> D
     return rows.withColumn(levels, F.arrow_udf(probe, "binary")(text, levels))
 
 
-def score_texts(docs: DataFrame, training: Column | None = None, text: str = "text") -> tuple[DataFrame, dict[str, str]]:
+def score_texts(
+    docs: DataFrame, training: Column | None = None, text: str = "text", keep: list[str] | None = None
+) -> tuple[DataFrame, dict[str, str]]:
     """Add token counts and log10 probabilities to every row; also returns the names of the added columns.
 
+    ``keep`` names the columns of ``docs`` to return, all if not given: what is left out need not be stored.
     Learns from the rows where ``training`` holds (all if not given).
     ``n_tokens`` counts a text's words and its end, ``n_known`` those seen in
     training, ``train_tokens`` all tokens of the training.  ``base_score``
@@ -175,9 +209,10 @@ def score_texts(docs: DataFrame, training: Column | None = None, text: str = "te
     spark = docs.sparkSession
     ship_package(spark)
     names = {n: free_name(docs, n) for n in ("n_tokens", "n_known", "train_tokens", "base_score", "score")}
-    counts = count_ngrams(docs if training is None else docs.where(training), text)
+    keep = docs.columns if keep is None else keep
+    counts, parts = count_ngrams(docs if training is None else docs.where(training), text)
     counts = stored(counts, "ngram-counts")
-    single = counts.where("key & 1 = 0")
+    single = counts.select(F.inline(F.arrays_zip(F.col("keys").alias("key"), "n")))
     levels = {r["level"]: r for r in single.groupBy(_level("n").alias("level")).agg(F.count("*").alias("v"), F.sum("n").alias("n")).collect()}
     total, distinct = sum(r["n"] for r in levels.values()), sum(r["v"] for r in levels.values())
     least, held = 65, 0
@@ -189,14 +224,15 @@ def score_texts(docs: DataFrame, training: Column | None = None, text: str = "te
     keys = frequent["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     known = spark.sparkContext.broadcast((keys[order], frequent["n"].to_numpy()[order]))
-    smooth, segments, levels_ = total + distinct + 1, segments_needed(counts), free_name(docs, "levels")
+    smooth, levels_ = total + distinct + 1, free_name(docs, "levels")
+    held = max(FILTER_BYTES // (counts.agg(F.max(F.octet_length("bits"))).first()[0] or 1), 1)
     noted = docs.withColumn(levels_, F.lit(None).cast("binary"))
-    *groups, last = range(0, segments, segments_at_once())
+    *groups, last = range(0, parts, held)
     for first in groups:
-        before, noted = noted, add_levels(noted, text, levels_, build_filter(counts, segments, first)).persist(StorageLevel.DISK_ONLY)
+        before, noted = noted, add_levels(noted, text, levels_, read_filter(counts, parts, first, held)).persist(StorageLevel.DISK_ONLY)
         noted.count()
         before.unpersist()
-    shared = spark.sparkContext.broadcast(build_filter(counts, segments, last))
+    shared = spark.sparkContext.broadcast(read_filter(counts, parts, last, held))
 
     def score(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         (common, common_n), model, out = known.value, shared.value, []
@@ -224,7 +260,7 @@ def score_texts(docs: DataFrame, training: Column | None = None, text: str = "te
     found, row = free_name(docs, "found"), free_name(docs, "row_number")
     kind = "struct<n:bigint,known:bigint,base:double,score:double,rare:array<bigint>>"
     scored = noted.withColumns({found: F.arrow_udf(score, kind)(text, levels_), row: F.monotonically_increasing_id()})
-    rows = stored(scored.drop(levels_), "scores")
+    rows = stored(scored.select(*keep, found, row), "scores")
     noted.unpersist()
     rare = rows.select(F.col(row).alias("row"), F.explode(F.col(found)["rare"]).alias("key"))
     rare = rare.join(single.where(_level("n") < least), "key", "left")
@@ -233,7 +269,7 @@ def score_texts(docs: DataFrame, training: Column | None = None, text: str = "te
     rare = rare.select(F.struct("*").alias(late := free_name(docs, "late")))
     joined = rows.join(rare, F.col(row) == F.col(late)["row"], "left")
     return joined.select(
-        *docs.columns,
+        *keep,
         F.col(found)["n"].alias(names["n_tokens"]),
         (F.col(found)["known"] + F.coalesce(F.col(late)["more"], F.lit(0))).alias(names["n_known"]),
         F.lit(total).cast("long").alias(names["train_tokens"]),

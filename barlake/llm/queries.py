@@ -85,7 +85,7 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     """Log10 probability of every document; a seventh of the rows is held out of the counts."""
     docs, held_out = table(spark, base, "documents").select("doc_id", "text"), F.coalesce(in_fold("doc_id", 7, 2), F.lit(False))
-    rows, names = language_model.score_texts(docs, training=~held_out)
+    rows, names = language_model.score_texts(docs, training=~held_out, keep=["doc_id"])
     return rows.select("doc_id", held_out.alias("held_out"), *(F.col(c).alias(n) for n, c in names.items()))
 
 

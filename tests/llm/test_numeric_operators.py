@@ -39,10 +39,9 @@ def test_scores_use_exact_counts_and_pairs(spark, monkeypatch, frequent):
     assert empty.count() == 0
 
 
-def test_filter_returns_quantised_counts(spark):
-    counts = spark.range(1, 40_001).selectExpr("id * 7919 AS key", "id % 9 * (id % 9) + 1 AS n")
-    model = L.build_filter(counts)
+def test_filter_returns_quantised_counts():
     keys = np.arange(1, 40_001, dtype=np.uint64)
+    model = L.CountFilter([L.filter_bits(keys * np.uint64(7919), ((keys % 9) ** 2 + 1).astype(np.int64))])
     got, want = model.counts(keys * np.uint64(7919)), (keys % 9) ** 2 + 1.0
     assert (got >= want / 2).all() and (got <= want * 1.5).mean() > 0.97
     assert (model.counts(np.arange(1, 40_001, dtype=np.uint64) * np.uint64(7919) + np.uint64(3)) > 0).mean() < 0.1
@@ -57,11 +56,14 @@ def test_all_counts_are_used_at_every_size(spark, monkeypatch):
         rows, names = L.score_texts(docs, training=F.col("doc_id") < 400)
         return {r["doc_id"]: (r[names["score"]], r[names["base_score"]]) for r in rows.collect()}
 
+    monkeypatch.setattr(L, "PART_TEXT", 100_000)
+    monkeypatch.setattr(L, "BUFFER", 50_000)
     whole = scores()
     # Pairs seen once tell a copy of a training text from chance.
     assert whole[400][0] > 0.5 * whole[400][1]
     monkeypatch.setattr(L, "FILTER_BYTES", 1)
-    assert L.segments_needed(L.count_ngrams(docs)) > 1
+    counts, parts = L.count_ngrams(docs)
+    assert counts.count() == parts > 9
     assert scores() == whole
 
 
