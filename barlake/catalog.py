@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.operators import anomalies as A
 from barlake.operators import cleaning as C
+from barlake.operators import histories as HI
 from barlake.operators import hot as H
 from barlake.operators import indicators as I
 from barlake.operators import model as M
@@ -399,6 +401,42 @@ def split_adjusted_refresh(spark: SparkSession, base: str, scored_at=None) -> Da
     return ST.split_adjusted(T.staged_quotes(spark, base), model, run_time(scored_at))
 
 
+def anomaly_causes(spark: SparkSession, base: str) -> DataFrame:
+    """Which indicators make up the score of each flagged day, and what the model expected."""
+    return A.anomaly_causes(_curated(spark, base), M.select_model(T.model_versions(spark, base)))
+
+
+def anomaly_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Flagged days grouped by the shock they stem from."""
+    return A.anomaly_episodes(T.staged_quotes(spark, base), M.select_model(T.model_versions(spark, base)))
+
+
+def model_shock_test(spark: SparkSession, base: str) -> DataFrame:
+    """How often each saved model would flag a one-day price move, by its size."""
+    models = [M.Model.from_row(r) for r in T.model_versions(spark, base).collect()]
+    return A.model_shock_test(T.staged_quotes(spark, base), models)
+
+
+def period_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly and monthly bars on split-adjusted prices."""
+    return HI.period_bars(T.staged_quotes(spark, base))
+
+
+def ticker_peers(spark: SparkSession, base: str, k: int = 10, min_days: int = 60) -> DataFrame:
+    """The shares whose daily returns move most closely with each share's own."""
+    return HI.ticker_peers(T.staged_quotes(spark, base), k, min_days)
+
+
+def api_bar_history(spark: SparkSession, base: str) -> DataFrame:
+    """What the API said about each bar, from when until when."""
+    return HI.bar_versions(_cleaning(spark, base, "api").valid)
+
+
+def staging_lineage(spark: SparkSession, base: str) -> DataFrame:
+    """The raw row that each staged quote came from, and quotes that no raw row bears out."""
+    return HI.staging_lineage(T.staged_quotes(spark, base), _cleaning(spark, base).valid)
+
+
 def S_cached(df: DataFrame) -> DataFrame:
     """Persist an intermediate that several passes read (recomputed on executor loss)."""
     return df.persist()

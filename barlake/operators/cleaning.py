@@ -157,7 +157,7 @@ def valid_rows(labelled: DataFrame) -> DataFrame:
 _FAR_FUTURE = "9999-12-31 23:59:59"
 
 
-def _arrival_order():
+def arrival_order():
     return F.struct(
         F.coalesce(F.col("_arrival"), F.lit(_FAR_FUTURE).cast("timestamp")).alias("a"),
         F.col("origin_key").alias("k"),
@@ -174,7 +174,7 @@ def first_arrivals(valid: DataFrame) -> DataFrame:
     whole.
     """
     payload = F.struct(
-        _arrival_order().alias("o"),
+        arrival_order().alias("o"),
         *[F.col(c) for c in ["open", "high", "low", "close", "volume"]],
     )
     w = valid.groupBy("source", "ticker", "quote_date").agg(F.min(payload).alias("w"))

@@ -150,9 +150,13 @@ def with_score(
     biases: list,
     x: str = "x",
     out: str = "score",
+    detail: str | None = None,
 ) -> DataFrame:
     """Add the reconstruction score of vector column ``x``.
 
+    ``detail`` names a column for what the score compares: the standardised
+    vector ``z`` and the network's ``output``.
+
     z = (x - mean) / scale; each hidden layer is max(0, a W + b), the output
     layer linear; the score is the mean of (z - output)^2 over the eight
     positions.  Each layer is its own projection over the previous layer's
@@ -177,12 +181,13 @@ def with_score(
         d = F.col(zcols[i]) - F.col(prev[i])
         sq = d * d
         err = sq if err is None else err + sq
-    scored = df.select(*base, (err / F.lit(8.0)).alias(out))
+    compared = [F.struct(F.array(*zcols).alias("z"), F.array(*prev).alias("output")).alias(detail)] if detail else []
+    scored = df.select(*base, (err / F.lit(8.0)).alias(out), *compared)
     return scored.select(F.inline(F.array(F.struct(*scored.columns))))
 
 
-def score_with_model(vectors: DataFrame, model: Model, x: str = "x", out: str = "score") -> DataFrame:
-    return with_score(vectors, model.mean, model.scale, model.weights, model.biases, x=x, out=out)
+def score_with_model(vectors: DataFrame, model: Model, x: str = "x", out: str = "score", detail: str | None = None) -> DataFrame:
+    return with_score(vectors, model.mean, model.scale, model.weights, model.biases, x=x, out=out, detail=detail)
 
 
 def flag(scored: DataFrame, model: Model, scored_at) -> DataFrame:

@@ -114,6 +114,12 @@ def split_factors(staged: DataFrame) -> DataFrame:
     return marked.withColumn("factor", F.coalesce(F.product("split").over(later), F.lit(1)).cast("long")).drop("before", "split")
 
 
+def adjusted_quotes(staged: DataFrame) -> DataFrame:
+    """Every staged row with prices divided by its split factor, and volume multiplied by it."""
+    rows = I.as_doubles(split_factors(staged), "factor")
+    return rows.select(*KEY, *[(F.col(p) / F.col("factor")).alias(p) for p in PRICES], (F.col("volume") * F.col("factor")).alias("volume"))
+
+
 def split_adjusted(staged: DataFrame, model: M.Model, scored_at) -> DataFrame:
     """Feature rows of the split-adjusted series with their flags, beside the flags of the series as quoted."""
     raw = I.completeness(I.with_indicators(I.as_doubles(split_factors(staged), "factor")))
