@@ -27,6 +27,8 @@ SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 hr ol p pre table ul"
 #: Elements whose spaces and line breaks stand as they are.
 AS_TYPED = frozenset("pre textarea".split())
 SECTIONS = frozenset("thead tbody tfoot".split())
+#: Elements laid out on their own before they join the text around them.
+LAYERED = AS_TYPED | {"li", "td", "th"}
 #: What a start tag closes, and the elements beyond which it does not look.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -40,6 +42,7 @@ CLOSES = {
 }
 #: An end tag does not close elements outside these.
 WALLS = frozenset("table td th caption".split())
+P_WALLS = WALLS | {"button", "li"}
 #: Table columns are padded within so many characters of a line, and cells of several lines laid out in so many columns.
 PADDED, COLUMNS = 200, 100
 #: List items and cells nested deeper than this are plain lines in the text around them.
@@ -133,7 +136,11 @@ class Renderer(HTMLParser):
 
     def innermost(self, tags: Iterable[str]) -> int:
         """The place of the innermost open element of these tags, 0 if there is none."""
-        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+        place = 0
+        for tag in tags:
+            if (found := self.places[tag]) and found[-1] > place:
+                place = found[-1]
+        return place
 
     def nearest(self, *tags: str) -> Element | None:
         place = self.innermost(tags)
@@ -159,9 +166,9 @@ class Renderer(HTMLParser):
         if tag in CLOSES:
             self.close_nearest(*CLOSES[tag])
         elif tag in BLOCKS:
-            self.close_nearest({"p"}, WALLS | {"button", "li"})
+            self.close_nearest({"p"}, P_WALLS)
         parent, given = self.open[-1], dict(attrs)
-        style = {name.lower(): value.lower() for name, value in _STYLE.findall(given.get("style") or "")}
+        style = {name.lower(): value.lower() for name, value in _STYLE.findall(given["style"] or "")} if "style" in given else {}
         folded = "hidden" in given or (tag == "dialog" and "open" not in given)
         gone = parent.gone or tag in UNSEEN or style.get("display", "none" if folded else "") == "none"
         if parent.closed:
@@ -172,7 +179,7 @@ class Renderer(HTMLParser):
             parent.box.pieces.append(self.gap(tag))
         if tag in VOID:
             return
-        own = tag in AS_TYPED | {"li", "td", "th"} and parent.layers < LAYERS
+        own = tag in LAYERED and parent.layers < LAYERS
         if not gone and not own and tag in ("li", "tr", "td", "th") and parent.layers >= LAYERS:
             parent.box.pieces.append(" " if tag in ("td", "th") else 1)
         element = Element(tag, Box() if gone or own else parent.box, gone, unseen, parent.layers + own)
@@ -205,7 +212,7 @@ class Renderer(HTMLParser):
         if element.gone:
             return
         tag, around = element.tag, self.open[-1].box
-        if element.box is around and tag in AS_TYPED | {"li", "td", "th"}:
+        if element.box is around and tag in LAYERED:
             around.pieces.append(" " if tag in ("td", "th") else 1)
         elif tag == "li":
             kind = self.nearest("ol", "ul", "menu")
