@@ -95,3 +95,15 @@ def test_a_failed_write_leaves_no_envelope(spark, tmp_path):
     for _ in range(2):
         folder = E.write_envelopes(records, str(tmp_path), ["AAA"], when, records_per_envelope=1, name="poll_1")
         assert E.read_written_envelopes(spark, folder).count() == 5
+
+
+def test_long_ticker_lists_are_not_repeated_in_every_envelope(spark, tmp_path):
+    # Made up for the test: 2,500 shares with one bar each.
+    names = [f"S{i}" for i in range(2500)]
+    bars = spark.range(2500).selectExpr("'2024-01-02 00:00:00' date", "1D open", "1D high", "1D low", "1D close", "id volume", "concat('S', id) Name")
+    when = dt.datetime(2024, 1, 5, tzinfo=dt.timezone.utc)
+    folder = E.write_envelopes(bars, str(tmp_path), names, when)
+    found = spark.read.json(folder).select("params.tickers", "records.Name").collect()
+    assert sorted(t for r in found for t in r["tickers"]) == sorted(names)
+    assert all(set(r["Name"]) <= set(r["tickers"]) for r in found)
+    assert E.read_written_envelopes(spark, folder).count() == 2500
