@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from barlake.operators.cleaning import Cleaning, select_sources
 from barlake.sources.envelopes import flatten_envelopes
 from barlake.functions.text import split_ticker_argument
+from barlake.session import COMPILED_BYTES, HUGE_METHOD
+from barlake.sources.tables import read_table
 
 CSV_COLS = "file_key string, line_no bigint, date string, open string, high string, low string, close string, volume string, Name string"
 
@@ -151,3 +153,24 @@ def test_clean_does_not_depend_on_partitioning(spark):
     many = sorted(map(tuple, Cleaning(base.repartition(7), None).clean.collect()))
     assert one == many
     _ = F
+
+
+def test_texts_of_duplicates_are_shuffled_once(spark):
+    # A line of the made-up file that won, twice more; each copy beyond the first is a duplicate.
+    rows = dirty_csv(spark)
+    again = rows.where("line_no = 2")
+    found = Cleaning(rows.unionByName(again).unionByName(again), None, parse_once=True).duplicates()
+    assert sorted(r["position"] for r in found.collect()) == [2, 2, 3]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1
+
+
+def test_reading_a_table_keeps_generated_code_compilable(spark, sf0001):
+    spark.conf.unset(HUGE_METHOD)
+    read_table(spark, sf0001, "csv_quotes")
+    assert int(spark.conf.get(HUGE_METHOD)) <= COMPILED_BYTES
+    # A limit that the session chose itself stays.
+    spark.conf.set(HUGE_METHOD, "5000")
+    read_table(spark, sf0001, "csv_quotes")
+    assert spark.conf.get(HUGE_METHOD) == "5000"
+    spark.conf.unset(HUGE_METHOD)
