@@ -66,3 +66,19 @@ def test_ticker_filter_commutes(spark, sf0001):
     a = sorted(map(tuple, technical_features(staged).where(f"ticker = '{t}'").collect()))
     b = sorted(map(tuple, technical_features(staged.where(f"ticker = '{t}'")).collect()))
     assert a == b and a
+
+
+def test_long_series_go_through_in_batches_without_windows(spark):
+    # A window over rows would go through its whole frame again for every row.
+    staged = spark.createDataFrame(golden() + golden(30, ticker="OTH") + golden(25, ticker=None), COLS)
+    whole = sorted(map(repr, technical_features(staged).collect()))
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "7")
+    try:
+        features = technical_features(staged)
+        assert "Window" not in features._jdf.queryExecution().optimizedPlan().toString()
+        assert sorted(map(repr, features.collect())) == whole
+    finally:
+        spark.conf.set(batch, before)
+    assert len(whole) == 21 + 10 + 5
