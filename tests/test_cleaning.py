@@ -174,3 +174,15 @@ def test_reading_a_table_keeps_generated_code_compilable(spark, sf0001):
     read_table(spark, sf0001, "csv_quotes")
     assert spark.conf.get(HUGE_METHOD) == "5000"
     spark.conf.unset(HUGE_METHOD)
+
+
+def test_each_text_is_parsed_once(spark):
+    fields = "spark.sql.debug.maxToStringFields"
+    before = spark.conf.get(fields)
+    spark.conf.set(fields, "1000")
+    try:
+        plan = Cleaning(dirty_csv(spark), None).valid._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set(fields, before)
+    # One pattern for the date and one for each price and the volume.
+    assert plan.count("RLIKE") == 6
