@@ -175,3 +175,17 @@ def test_served_batches_are_stored(spark, tmp_path):
     assert [tuple(r)[:4] for r in stored["batch_summary"]] == [(1, 2, 1, 1)]
     assert [(r["request_id"], r["reason"]) for r in stored["posts_rejected"]] == [(2, "empty_batch")]
     assert [r["request_id"] for r in hot_ingest.read_archives(spark, f"{root}/source_api/ingest_archives").collect()] == [1]
+
+
+def test_a_filter_on_the_vector_does_not_work_it_out_again(spark):
+    posts = spark.createDataFrame([post(1, [quote("GLD", "2020-02-10")])], POSTS)
+    rows = H.with_hot_vector(H.history_join(H.accepted_quotes(posts), golden_history(spark))).where("x IS NOT NULL")
+    fields = "spark.sql.debug.maxToStringFields"
+    before = spark.conf.get(fields)
+    spark.conf.set(fields, "1000")
+    try:
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set(fields, before)
+    assert plan.count("forall(") == 1
+    assert rows.count() == 1
