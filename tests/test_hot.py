@@ -189,3 +189,11 @@ def test_a_filter_on_the_vector_does_not_work_it_out_again(spark):
         spark.conf.set(fields, before)
     assert plan.count("forall(") == 1
     assert rows.count() == 1
+
+
+def test_archives_are_created_by_several_tasks(spark, tmp_path):
+    posts = spark.createDataFrame([post(rid, [quote("GLD", "2020-02-10")]) for rid in range(30)], POSTS)
+    path = hot_ingest.write_archives(H.judge_posts(posts), str(tmp_path))
+    names = [r[0].rsplit("/", 1)[1] for r in spark.read.text(path).selectExpr("input_file_name()").collect()]
+    assert len(names) == 30
+    assert len({name.split("-")[1] for name in names}) > 1
