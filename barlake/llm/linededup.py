@@ -45,30 +45,40 @@ def line_chunks(rows: DataFrame) -> DataFrame:
     return rows.select(*kept, "c.begin", "c.end", F.xxhash64(chunk).alias("hash"))
 
 
-def _later(found: DataFrame, name: str) -> DataFrame:
-    """Of runs of lines (``passage``) that are not all blank, those that occur earlier: ``removed`` by document."""
-    found = stored(found.where(F.trim(F.regexp_replace("passage", r"\s+", " ")) != ""), name)
+def _lined(rows: DataFrame) -> DataFrame:
+    """Add the ``lines`` of each ``text`` and their ``hashes``."""
+    rows = rows.select("*", _once(F.split("text", "\n")).alias("lines"))
+    return rows.select("*", _once(F.transform("lines", lambda x: F.xxhash64(x))).alias("hashes"))
+
+
+def _later(runs: DataFrame, name: str) -> DataFrame:
+    """Of runs of ``lines`` that are not all blank, those that occur earlier: ``removed`` by document.
+
+    Only digests of the passages are stored and shuffled, never their texts.
+    """
+    passage = F.array_join(F.slice("lines", F.col("begin") + 1, F.col("end") - F.col("begin")), "\n")
+    found = runs.select("key", "text_hash", "begin", "end", _once(passage).alias("passage")).where(F.col("passage").rlike(r"\S"))
+    found = stored(found.withColumn("passage", F.unhex(F.sha2("passage", 256))), name)
     place = F.struct("key", "text_hash", "begin")
     first = found.groupBy("passage").agg(F.min(place).alias("first"))
     later = found.join(first, "passage").where(place > F.col("first"))
     return later.groupBy("key", "text_hash").agg(F.collect_set(F.struct("begin", "end")).alias("removed"))
 
 
-def _passage(begin: Column | str, length: Column | int) -> Column:
-    return F.array_join(F.slice("lines", begin + 1, length), "\n").alias("passage")
-
-
 def repeated_chunks(rows: DataFrame) -> DataFrame:
     """Chunks of two or more lines that occur earlier: ``removed`` (``begin``, ``end``) by ``key`` and ``text_hash``."""
-    chunks = line_chunks(rows).where("end - begin > 1")
+    chunks = line_chunks(_lined(rows).drop("text")).where("end - begin > 1")
     again = stored(chunks.groupBy("hash").count().where("count > 1").select("hash"), "repeated-hashes")
     found, likely = marked(chunks, F.col("hash"), again, "hash")
-    found = found.where(likely).select("key", "text_hash", "begin", "end", "hash", _passage(F.col("begin"), F.col("end") - F.col("begin")))
-    return _later(found.join(again, "hash", "left_semi").drop("hash"), "repeated-chunks")
+    return _later(found.where(likely), "repeated-chunks")
+
+
+def _pair_hash(begin: Column) -> Column:
+    return F.xxhash64(F.get("hashes", begin), F.get("hashes", begin + 1))
 
 
 def repeated_pairs(rows: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Pairs of neighbouring lines that occur earlier, without those inside the repeated ``chunks``; same columns.
+    """Pairs of neighbouring lines that occur earlier, but for those inside the repeated ``chunks``; same columns.
 
     A pair inside a repeated chunk goes with it, and is never the first of
     its kind, since the chunk's first occurrence has it too.  One between two
@@ -78,29 +88,32 @@ def repeated_pairs(rows: DataFrame, chunks: DataFrame) -> DataFrame:
     inside = F.flatten(F.transform("removed", lambda r: F.sequence(r["begin"], r["end"] - 2)))
     between = F.transform(F.array_intersect("removed.begin", "removed.end"), lambda i: i - 1)
     none = F.array().cast("array<int>")
-    lined = rows.select("key", "text_hash", "hashes").where(F.size("hashes") > 1)
-    lined = lined.join(chunks, _same(lined, chunks), "left").select(
-        lined["key"], lined["text_hash"], "hashes", F.coalesce(inside, none).alias("inside"), F.coalesce(between, none).alias("between")
+    # Only documents with repeated chunks are shuffled to meet them.
+    split, likely = marked(rows, F.col("text_hash"), chunks, "text_hash")
+    cut, whole = (_lined(split.where(c).select(*rows.columns)).select("key", "text_hash", "hashes").where(F.size("hashes") > 1) for c in (likely, ~likely))
+    cut = cut.join(chunks, _same(cut, chunks), "left").select(
+        cut["key"], cut["text_hash"], "hashes", F.coalesce(inside, none).alias("inside"), F.coalesce(between, none).alias("between")
     )
+    lined = cut.unionByName(whole.select("*", none.alias("inside"), none.alias("between")))
     begins = F.array_except(F.array_except(F.sequence(F.lit(0), F.size("hashes") - 2), "inside"), "between")
     kept = F.transform(begins, lambda i: F.struct(i.alias("begin"), F.lit(False).alias("gone")))
     gone = F.transform("between", lambda i: F.struct(i.alias("begin"), F.lit(True).alias("gone")))
     pairs = lined.select("key", "text_hash", "hashes", F.explode(F.concat(kept, gone)).alias("p")).select("key", "text_hash", "hashes", "p.*")
-    pair = F.xxhash64(F.get("hashes", F.col("begin")), F.get("hashes", F.col("begin") + 1))
-    pairs = pairs.select("key", "text_hash", "begin", "gone", _once(pair).alias("hash"))
+    pairs = pairs.select("key", "text_hash", "begin", "gone", _once(_pair_hash(F.col("begin"))).alias("hash"))
     # Most pairs occur once: only their hashes are shuffled, and they are never stored.
     repeated = stored(pairs.groupBy("hash").count().where("count > 1").select("hash"), "repeated-pair-hashes")
     again, likely = marked(pairs, F.col("hash"), repeated, "hash")
-    again = stored(again.where(likely).select(*pairs.columns).join(repeated, "hash", "left_semi"), "line-pairs")
+    again = stored(again.where(likely).select(*pairs.columns), "line-pairs")
     place = F.struct("key", "text_hash", "begin")
     open_ = again.groupBy("hash").agg(F.min(place).alias("first"), F.max(F.when(~F.col("gone"), place)).alias("last")).where("last > first")
-    places = again.join(open_.select("hash"), "hash", "left_semi").groupBy("key", "text_hash").agg(F.collect_set("begin").alias("begins"))
-    places = stored(places, "repeated-pair-places")
-    texts, likely = marked(rows.select("key", "text_hash", "text"), F.col("text_hash"), places, "text_hash")
-    texts = texts.where(likely).select("key", "text_hash", "text")
-    found = texts.join(places, _same(texts, places)).select(texts["key"], texts["text_hash"], _once(F.split("text", "\n")).alias("lines"), "begins")
-    found = found.select("key", "text_hash", "lines", F.explode("begins").alias("begin"))
-    return _later(found.select("key", "text_hash", "begin", (F.col("begin") + 2).alias("end"), _passage(F.col("begin"), 2)), "repeated-pairs")
+    places = stored(again.join(open_.select("hash"), "hash", "left_semi").select("text_hash", "hash"), "repeated-pair-places")
+    # The marks may let through pairs inside repeated chunks; these are removed anyway.
+    texts, likely = marked(rows, F.col("text_hash"), places, "text_hash")
+    found = _lined(texts.where(likely).select(*rows.columns)).where(F.size("hashes") > 1)
+    found = found.select("key", "text_hash", "lines", "hashes", F.explode(F.sequence(F.lit(0), F.size("hashes") - 2)).alias("begin"))
+    found = found.select("key", "text_hash", "lines", "begin", (F.col("begin") + 2).alias("end"), _once(_pair_hash(F.col("begin"))).alias("hash"))
+    found, likely = marked(found, F.col("hash"), places, "hash")
+    return _later(found.where(likely), "repeated-pairs")
 
 
 def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -112,10 +125,8 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id")
     Of three or more blank lines in a row, inner ones may stay.
     """
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text")).where("text IS NOT NULL")
-    lined = rows.select("*", _once(F.split("text", "\n")).alias("lines"))
-    lined = lined.select("*", _once(F.transform("lines", lambda x: F.xxhash64(x))).alias("hashes"))
-    chunks = stored(repeated_chunks(lined.drop("text")), "removed-chunks")
-    both = chunks.unionByName(repeated_pairs(lined, chunks))
+    chunks = stored(repeated_chunks(rows), "removed-chunks")
+    both = chunks.unionByName(repeated_pairs(rows, chunks))
     return both.groupBy("key", "text_hash").agg(F.flatten(F.collect_list("removed")).alias("removed"))
 
 
@@ -125,8 +136,8 @@ def dedup_lines(docs: DataFrame, text: str = "text", key: str = "doc_id") -> tup
     The remaining lines are joined again as they were; a text of which
     nothing remains is empty.  A null text stays null and has no lines; an
     empty one has one empty line.  Rows with the same key and text are one
-    document listed twice and get the same result.  Hashes only choose
-    candidates: passages are compared by their full text.
+    document listed twice and get the same result.  64-bit hashes only choose
+    candidates: passages are the same when their SHA-256 digests are.
     """
     names = {n: free_name(docs, n) for n in ("n_lines", "n_removed")}
     removed = stored(repeated_passages(docs, text, key), "removed-lines")

@@ -158,6 +158,15 @@ def test_short_passages_go_whole(spark):
     assert {r["doc_id"]: (r["text"], r[names["n_removed"]]) for r in out.collect()} == want
 
 
+def test_repeated_passages_are_compared_without_storing_texts(spark, monkeypatch):
+    kept, store = {}, L.stored
+    monkeypatch.setattr(L, "stored", lambda df, name: kept.setdefault(name, store(df, name)))
+    passage = [f"line {i}" for i in range(9)]
+    out, names = L.dedup_lines(frame(spark, [(i, "\n".join([f"own {i}", *passage]), "s") for i in range(3)]))
+    assert {r["doc_id"]: r[names["n_removed"]] for r in out.collect()} == {0: 0, 1: 9, 2: 9}
+    assert "repeated-chunks" in kept and not [n for n, df in kept.items() if "string" in df.schema.simpleString()]
+
+
 def test_quality_is_learnt_from_good_and_unlabelled_texts(spark):
     rng = random.Random(4)
     good = [(i, " ".join(rng.choice(["apple", "river", "stone", "walks", "over,", "the"]) for _ in range(rng.randint(20, 200))) + ".", "s") for i in range(400)]
