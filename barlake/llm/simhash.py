@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from barlake.llm.bytetext import text_bytes
 from barlake.llm.components import connected_components
-from barlake.llm.storage import free_name, stored
+from barlake.llm.storage import free_name, marked, stored
 from barlake.session import cut_lineage, ship_package
 
 BITS = 64
@@ -132,7 +132,8 @@ def near_duplicates(
     like any other.  Rows with a null key take part; a component whose keys
     are all null has a null label.  Repeated rows are separate members of one
     component.  Copies never meet in a group: links join distinct
-    fingerprints only.
+    fingerprints only.  Rows that are alone in their component are told by a
+    broadcast set of marks, and their texts are not shuffled.
     """
     ship_package(docs.sparkSession)
     names = {n: free_name(docs, n) for n in ("fingerprint", "component", "keep")}
@@ -142,18 +143,22 @@ def near_duplicates(
         "fingerprints",
     )
     first = F.min(F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), F.col(row).alias("row")))
-    prints = cut_lineage(rows.groupBy(F.col(names["fingerprint"]).alias("print")).agg(first.alias("first")))
+    prints = cut_lineage(rows.groupBy(F.col(names["fingerprint"]).alias("print")).agg(first.alias("first"), F.count("*").alias("rows")))
     groups = connected_components(fingerprint_links(prints, radius, bucket)).withColumnRenamed("node", "print")
-    labels = prints.join(groups, "print", "left").withColumn("component", F.coalesce("component", "print"))
-    heads = labels.groupBy("component").agg(F.min("first").alias("head"))
+    shared = prints.join(groups, "print", "left").where("component IS NOT NULL OR rows > 1").withColumn("component", F.coalesce("component", "print"))
+    heads = shared.groupBy("component").agg(F.min("first").alias("head"))
+    labels = cut_lineage(shared.join(heads, "component").select("print", "head", F.xxhash64("print").alias("hash")))
     label = free_name(rows, "label")
-    labels = labels.join(heads, "component").select(F.struct("print", "head").alias(label))
-    joined, head = rows.join(labels, F.col(names["fingerprint"]) == F.col(label)["print"]), F.col(label)["head"]
+    rows_, likely = marked(rows, F.xxhash64(names["fingerprint"]), labels, "hash")
+    labels = labels.select(F.struct("print", "head").alias(label))
+    alone = rows_.where(~likely).select(*rows.columns).withColumn(label, F.lit(None).cast(labels.schema[label].dataType))
+    joined = rows_.where(likely).select(*rows.columns).join(labels, F.col(names["fingerprint"]) == F.col(label)["print"], "left").unionByName(alone)
+    head, single = F.col(label)["head"], F.col(label).isNull()
     return joined.select(
         *docs.columns,
         names["fingerprint"],
-        head["key"].alias(names["component"]),
-        (head["row"] == F.col(row)).alias(names["keep"]),
+        F.when(single, F.col(key)).otherwise(head["key"]).alias(names["component"]),
+        (single | (head["row"] == F.col(row))).alias(names["keep"]),
     ), names
 
 

@@ -71,3 +71,29 @@ def test_repeated_rows_null_keys_and_empty_tables(spark):
     assert kept.columns == docs.columns
     assert sorted(map(str, (r["doc_id"] for r in kept.collect()))) == ["7", "None"]
     assert S.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def shuffled_rows(plan):
+    """Rows that the exchanges of an executed plan have written."""
+    kind = plan.nodeName()
+    if kind == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "Exchange" else 0
+    return own + sum(shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_texts_without_near_duplicates_are_not_shuffled(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices("abcdefghijklmnop", k=40)), None, 0) for i in range(400)]
+    rows += [(400 + i, rows[i][1], None, 0) for i in range(5)]
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        kept = S.drop_near_duplicates(spark.createDataFrame(rows, DOCS))
+        assert {r["doc_id"] for r in kept.collect()} == set(range(400))
+        assert shuffled_rows(kept._jdf.queryExecution().executedPlan()) < 100
+    finally:
+        spark.conf.set(limit, before)
