@@ -20,6 +20,8 @@ from barlake.session import ship_package
 
 #: Benchmark windows in one broadcast; more are searched in further passes.
 BLOCK = 200_000
+#: Bytes of text looked at together: every byte takes some tens of bytes of memory.
+SLICE = 1 << 18
 _FILTER_BITS = 22
 
 _SPAN = pa.struct([(n, pa.int64()) for n in ("first_word", "end_word", "first_byte", "end_byte")])
@@ -44,7 +46,7 @@ def benchmark_windows(benchmark: DataFrame, window: int = 13, item: str = "item_
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, items = [], batch.column(0).to_pylist()
-            for row, data, offsets in slices(batch.column(1)):
+            for row, data, offsets in slices(batch.column(1), SLICE):
                 s, e, first = words(data, offsets, WORD_BYTES)
                 hashes = word_hashes(data, s, e)
                 for doc, (a, b) in enumerate(zip(first[:-1], first[1:])):
@@ -91,7 +93,7 @@ class WindowSet:
 def _scan(texts: pa.Array, before: pa.Array | None, windows: WindowSet) -> pa.Array:
     known = before.to_pylist() if before is not None else None
     out = []
-    for row, data, offsets in slices(texts):
+    for row, data, offsets in slices(texts, SLICE):
         s, e, first = words(data, offsets, WORD_BYTES)
         doc = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
         change = np.zeros(len(s) + 1, np.int64)

@@ -133,33 +133,38 @@ def near_duplicates(
     are all null has a null label.  Repeated rows are separate members of one
     component.  Copies never meet in a group: links join distinct
     fingerprints only.  Rows that are alone in their component are told by a
-    broadcast set of marks, and their texts are not shuffled.
+    broadcast set of marks, and their texts are neither stored nor shuffled:
+    ``docs`` is read again for the result.
     """
     ship_package(docs.sparkSession)
     names = {n: free_name(docs, n) for n in ("fingerprint", "component", "keep")}
-    row = free_name(docs, "row_number")
-    rows = stored(
-        docs.withColumns({names["fingerprint"]: fingerprint_column(text, shingle), row: F.monotonically_increasing_id()}),
-        "fingerprints",
-    )
-    first = F.min(F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), F.col(row).alias("row")))
-    prints = cut_lineage(rows.groupBy(F.col(names["fingerprint"]).alias("print")).agg(first.alias("first"), F.count("*").alias("rows")))
+    fingerprints, row = fingerprint_column(text, shingle), free_name(docs, "row_number")
+    found = stored(docs.select(F.xxhash64(text).alias("text_hash"), fingerprints.alias("print")), "fingerprints")
+    prints = cut_lineage(found.groupBy("print").agg(F.count("*").alias("rows")))
     groups = connected_components(fingerprint_links(prints, radius, bucket)).withColumnRenamed("node", "print")
-    shared = prints.join(groups, "print", "left").where("component IS NOT NULL OR rows > 1").withColumn("component", F.coalesce("component", "print"))
-    heads = shared.groupBy("component").agg(F.min("first").alias("head"))
-    labels = cut_lineage(shared.join(heads, "component").select("print", "head", F.xxhash64("print").alias("hash")))
-    label = free_name(rows, "label")
-    rows_, likely = marked(rows, F.xxhash64(names["fingerprint"]), labels, "hash")
-    labels = labels.select(F.struct("print", "head").alias(label))
-    alone = rows_.where(~likely).select(*rows.columns).withColumn(label, F.lit(None).cast(labels.schema[label].dataType))
-    joined = rows_.where(likely).select(*rows.columns).join(labels, F.col(names["fingerprint"]) == F.col(label)["print"], "left").unionByName(alone)
+    shared = prints.join(groups, "print", "left").where("component IS NOT NULL OR rows > 1")
+    shared = cut_lineage(shared.select("print", F.coalesce("component", "print").alias("component"), F.xxhash64("print").alias("hash")))
+    found, likely = marked(found, F.xxhash64("print"), shared, "hash")
+    hashes = stored(found.where(likely).select("text_hash").distinct(), "near-duplicate-hashes")
+    docs_, likely = marked(docs, F.xxhash64(text), hashes, "text_hash")
+    # Row numbers are fixed by storing the rows.
+    near = docs_.where(likely).select(*docs.columns).withColumns({names["fingerprint"]: fingerprints, row: F.monotonically_increasing_id()})
+    near = stored(near, "near-duplicates")
+    first = F.min(F.struct(F.col("key").isNull().alias("none"), "key", "row"))
+    members = near.select(F.col(names["fingerprint"]).alias("print"), F.col(key).alias("key"), F.col(row).alias("row"))
+    firsts = members.groupBy("print").agg(first.alias("first"))
+    heads = firsts.join(shared, "print").groupBy("component").agg(F.min("first").alias("head"))
+    label = free_name(near, "label")
+    labels = cut_lineage(shared.join(heads, "component").select(F.struct("print", "head").alias(label)))
+    near = near.join(labels, F.col(names["fingerprint"]) == F.col(label)["print"], "left")
     head, single = F.col(label)["head"], F.col(label).isNull()
-    return joined.select(
+    alone = docs_.where(~likely).select(*docs.columns, fingerprints.alias(names["fingerprint"]), F.col(key).alias(names["component"]), F.lit(True).alias(names["keep"]))
+    return near.select(
         *docs.columns,
         names["fingerprint"],
         F.when(single, F.col(key)).otherwise(head["key"]).alias(names["component"]),
         (single | (head["row"] == F.col(row))).alias(names["keep"]),
-    ), names
+    ).unionByName(alone), names
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, radius: int = 3, text: str = "text", key: str = "doc_id") -> DataFrame:

@@ -1,11 +1,16 @@
 """SimHash near duplicates against a comparison of all pairs."""
 
 import random
+import uuid
 
+import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from barlake.llm import simhash as S
+from barlake.llm import storage
+from barlake.session import BATCH_BYTES, ship_package
 
 DOCS = "doc_id long, text string, component string, Keep int"
 
@@ -97,3 +102,30 @@ def test_texts_without_near_duplicates_are_not_shuffled(spark):
         assert shuffled_rows(kept._jdf.queryExecution().executedPlan()) < 100
     finally:
         spark.conf.set(limit, before)
+
+
+def test_texts_without_near_duplicates_are_not_stored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "scratch_path", lambda spark, name: str(tmp_path / f"{name}-{uuid.uuid4().hex}"))
+    rng = random.Random(5)
+    texts = [" ".join(f"{rng.getrandbits(64):x}" for _ in range(300)) for _ in range(100)]
+    rows = [(i, t, "x", 0) for i, t in enumerate([*texts, texts[0]])]
+    kept = S.drop_near_duplicates(spark.createDataFrame(rows, DOCS))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(100))
+    stored = sum(f.stat().st_size for f in tmp_path.rglob("*.parquet"))
+    assert 0 < stored < sum(map(len, texts)) / 4
+
+
+def test_long_texts_reach_workers_in_small_batches(spark):
+    before = spark.conf.get(BATCH_BYTES)
+    try:
+        spark.conf.unset(BATCH_BYTES)
+        ship_package(spark)
+        rows = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("long text "), 10_000).alias("text"))
+        sizes = rows.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long").collect()
+        assert sum(r.size for r in sizes) >= 30_000_000
+        assert max(r.size for r in sizes) < 5_000_000
+        spark.conf.set(BATCH_BYTES, "7000000")
+        ship_package(spark)
+        assert spark.conf.get(BATCH_BYTES) == "7000000"
+    finally:
+        spark.conf.set(BATCH_BYTES, before)
